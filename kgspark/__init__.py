@@ -14,7 +14,7 @@ try:
     from pyspark import cloudpickle as _cloudpickle
 
     _cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except Exception:  # pragma: no cover - older PySpark without this hook
+except Exception:
     pass
 
 __all__ = ["config", "terms"]

@@ -71,3 +71,59 @@ def dedupe(df: DataFrame, keys: list[str], sort_key: Column, keep: str = "first"
     packed = F.struct(*[F.col(c) for c in df.columns])
     pick = F.min_by if keep == "first" else F.max_by
     return df.groupBy(*keys).agg(pick(packed, sort_key).alias("_row")).select("_row.*")
+
+
+def _range_sorted(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, with the partition number in ``_pid``.
+    Checkpointed so that later passes see the same partitions even if a task is retried."""
+    cols = [F.col(c) for c in order]
+    local = df.repartitionByRange(_partitions(df), *cols).sortWithinPartitions(*cols).withColumn(
+        "_pid", F.spark_partition_id())
+    return cut_lineage(local)
+
+
+def fill_down(df: DataFrame, col: str, key: str, order: list[str], blank: Column) -> DataFrame:
+    """Replace ``col`` where ``blank`` holds by the last non-blank value above it with the same
+    ``key``, in ``order`` (which starts with ``key``); blanks before any value become NULL.
+
+    A key may hold a large share of all rows, so no window is partitioned by the key alone.
+    Rows are range-partitioned by ``order``; inside each partition a window per (partition,
+    key) carries values down, and for each (partition, key) the last value of the earlier
+    partitions comes from a small table of one row per partition and key.
+    """
+    local = _range_sorted(df.withColumn("_val", F.when(~F.coalesce(blank, F.lit(False)), F.col(col))), order)
+    w = Window.partitionBy("_pid", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = local.withColumn("_fill", F.last("_val", ignorenulls=True).over(w))
+    ends = local.filter(F.col("_val").isNotNull()).groupBy("_pid", key).agg(
+        F.max_by("_val", F.struct(*[F.col(c) for c in order])).alias("_end"))
+    # For every (partition, key), the latest value of any earlier partition.
+    carry_w = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pids = local.select("_pid", key).distinct()
+    carry = pids.join(ends, ["_pid", key], "left").withColumn(
+        "_carry", F.last("_end", ignorenulls=True).over(carry_w)).select("_pid", key, "_carry")
+    out = filled.join(carry, ["_pid", key], "left")
+    value = F.when(F.coalesce(blank, F.lit(False)), F.coalesce(F.col("_fill"), F.col("_carry"))).otherwise(F.col(col))
+    return out.withColumn(col, value).drop("_val", "_fill", "_carry", "_pid")
+
+
+def blank_down(df: DataFrame, col: str, key: str, order: list[str]) -> DataFrame:
+    """Set ``col`` to NULL where it equals the value of the row directly above with the same
+    ``key`` in ``order`` (which starts with ``key``). NULL never equals the value above.
+
+    As in :func:`fill_down`, rows are range-partitioned by the order; the row above the first
+    row of a partition is the last row of the nearest earlier non-empty partition, taken from
+    a table of one row per partition.
+    """
+    local = _range_sorted(df, order)
+    w = Window.partitionBy("_pid").orderBy(*order)
+    with_prev = local.withColumn("_prev_key", F.lag(key).over(w)).withColumn("_prev_val", F.lag(col).over(w)).withColumn(
+        "_first", F.row_number().over(w) == 1)
+    order_struct = F.struct(*[F.col(c) for c in order])
+    lasts = local.groupBy("_pid").agg(F.max_by(F.struct(F.col(key).alias("k"), F.col(col).alias("v")), order_struct).alias("_last"))
+    before = lasts.withColumn("_above", F.lag("_last").over(Window.orderBy("_pid"))).select("_pid", "_above")
+    out = with_prev.join(F.broadcast(before), "_pid", "left")
+    prev_key = F.when(F.col("_first"), F.col("_above.k")).otherwise(F.col("_prev_key"))
+    prev_val = F.when(F.col("_first"), F.col("_above.v")).otherwise(F.col("_prev_val"))
+    same = F.coalesce((prev_key == F.col(key)) & (prev_val == F.col(col)), F.lit(False))
+    return out.withColumn(col, F.when(same, F.lit(None)).otherwise(F.col(col))).drop(
+        "_prev_key", "_prev_val", "_first", "_above", "_pid")

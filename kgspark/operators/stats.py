@@ -49,7 +49,9 @@ def exact_median(df: DataFrame, group: list[str], value: str, out: str = "median
     groups = ranked.groupBy(*group).agg(F.sum("_w").alias("_n"), F.min("_start").alias("_g0"))
     groups = groups.withColumn("_k1", F.col("_g0") + F.floor((F.col("_n") - 1) / 2)).withColumn(
         "_k2", F.col("_g0") + F.floor(F.col("_n") / 2))
-    j = ranked.join(groups, group) if group else ranked.crossJoin(groups)
+    if not group:
+        ranked, groups, group = ranked.withColumn("_all", F.lit(0)), groups.withColumn("_all", F.lit(0)), ["_all"]
+    j = ranked.join(groups, group)
 
     def holds(k: str) -> Column:
         return (F.col("_start") <= F.col(k)) & (F.col(k) < F.col("_end"))
@@ -57,7 +59,8 @@ def exact_median(df: DataFrame, group: list[str], value: str, out: str = "median
     picked = j.filter(holds("_k1") | holds("_k2")).groupBy(*group).agg(
         F.max(F.when(holds("_k1"), F.col(value))).alias("_v1"),
         F.max(F.when(holds("_k2"), F.col(value))).alias("_v2"))
-    return picked.select(*group, ((F.col("_v1") + F.col("_v2")) / 2).cast("double").alias(out))
+    keep = [g for g in group if g != "_all"]
+    return picked.select(*keep, ((F.col("_v1") + F.col("_v2")) / 2).cast("double").alias(out))
 
 
 def pearson(x: str, y: str) -> Column:
