@@ -164,3 +164,22 @@ def accidents_per_district(spark: SparkSession, root: str) -> DataFrame:
     """People involved and distinct cases per recoded district (NULL is its own group)."""
     out = recode_districts(read_table(spark, root, "accidents"), kb(spark, root))
     return out.groupBy("district").agg(F.count("*").alias("people"), F.count_distinct("case_id").alias("cases"))
+
+
+def bus_stop_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue entities typed ``bus stop`` (id, name)."""
+    return kb(spark, root).filter(F.array_contains(F.col("types"), "bus stop")).select("id", "name")
+
+
+def reconcile_stop_names(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` catalogue bus stops most similar to each distinct stop name."""
+    from ..operators.reconcile import reconcile
+
+    return reconcile(stop_name_values(spark, root), bus_stop_candidates(spark, root), k)
+
+
+def match_best(spark: SparkSession, root: str, min_score: float = 80.0) -> DataFrame:
+    """Each stop name's top candidate, accepted when its score reaches ``min_score``."""
+    from ..operators.reconcile import match_best as accept
+
+    return accept(reconcile_stop_names(spark, root), min_score)
