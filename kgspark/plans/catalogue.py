@@ -183,3 +183,70 @@ def match_best(spark: SparkSession, root: str, min_score: float = 80.0) -> DataF
     from ..operators.reconcile import match_best as accept
 
     return accept(reconcile_stop_names(spark, root), min_score)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some of the jobs above return, over views named after the
+# input tables. Tests run them in DuckDB and compare with the Spark results.
+
+FOLD_SQL = "regexp_replace(strip_accents(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))), '\\s+', ' ', 'g')"
+
+STOP_VALUES_SQL = """
+SELECT DISTINCT regexp_replace(stop_name, '^\\s+|\\s+$', '', 'g') AS value FROM stops
+WHERE regexp_replace(stop_name, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+RECONCILE_STOP_NAMES_SQL = """
+WITH v AS (""" + STOP_VALUES_SQL + """),
+c AS (SELECT id, name FROM kb_entities WHERE list_contains(types, 'bus stop')),
+s AS (SELECT v.value, c.id, c.name, """ + FOLD_SQL.format(c="v.value") + """ AS a, """ + FOLD_SQL.format(c="c.name") + """ AS b
+      FROM v, c),
+sc AS (SELECT value, id, name,
+              CASE WHEN greatest(length(a), length(b)) = 0 THEN 100.0
+                   ELSE 100.0 * (1.0 - levenshtein(a, b) / greatest(length(a), length(b))) END AS score FROM s),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY value ORDER BY score DESC, id) AS INTEGER) AS rank FROM sc)
+SELECT value, rank, id, name, score FROM r WHERE rank <= 3
+"""
+
+MATCH_BEST_SQL = """
+WITH r AS (""" + RECONCILE_STOP_NAMES_SQL + """)
+SELECT value, CASE WHEN score >= 80 THEN id END, CASE WHEN score >= 80 THEN name END,
+       CASE WHEN score >= 80 THEN score END, coalesce(score >= 80, false)
+FROM r WHERE rank = 1
+"""
+
+LOOKUP_ENTITY_SQL = """
+WITH v AS (""" + STOP_VALUES_SQL + """),
+hits AS (SELECT v.value, k.id, k.name, CASE WHEN lower(k.name) = lower(v.value) THEN 0 ELSE 1 END AS kind
+         FROM v JOIN kb_entities k ON starts_with(lower(k.name), lower(v.value))),
+best AS (SELECT * FROM hits QUALIFY row_number() OVER (PARTITION BY value ORDER BY kind, id) = 1)
+SELECT v.value, best.id, best.name, CASE best.kind WHEN 0 THEN 'exact' WHEN 1 THEN 'prefix' END
+FROM v LEFT JOIN best ON v.value = best.value
+"""
+
+DISTRICT_EDITS_SQL = """
+SELECT """ + FOLD_SQL.format(c="name") + """ AS k, arg_min(name, id) AS canon FROM kb_entities
+WHERE list_contains(types, 'district') GROUP BY 1
+"""
+
+MASS_EDIT_DISTRICTS_SQL = """
+SELECT a.case_id, a.district AS district_raw, coalesce(e.canon, a.district) AS district
+FROM accidents a LEFT JOIN (""" + DISTRICT_EDITS_SQL + """) e ON """ + FOLD_SQL.format(c="a.district") + """ = e.k
+"""
+
+ACCIDENTS_PER_DISTRICT_SQL = """
+SELECT district, count(*) AS people, count(DISTINCT case_id) AS cases
+FROM (""" + MASS_EDIT_DISTRICTS_SQL + """) GROUP BY district
+"""
+
+CLASSIFY_ENTITIES_SQL = """
+WITH n AS (SELECT id, strip_accents(lower(name)) AS t FROM kb_entities)
+SELECT id, CASE
+  WHEN contains(t, 'colegio') OR contains(t, 'escuela') OR contains(t, 'instituto') THEN 'education'
+  WHEN contains(t, 'museo') OR contains(t, 'biblioteca') THEN 'culture'
+  WHEN contains(t, 'polideportivo') THEN 'sport'
+  WHEN contains(t, 'salud') THEN 'health'
+  WHEN contains(t, 'intercambiador') OR contains(t, 'estacion') OR contains(t, 'parada') THEN 'transport'
+  ELSE 'other' END AS category
+FROM n
+"""

@@ -244,3 +244,72 @@ def conform_tables(spark: SparkSession, root: str) -> DataFrame:
         reports.append(back.groupBy("source_table").agg(F.count("*").alias("n_rows")).select(
             F.lit(role).alias("role"), "source_table", "n_rows", F.lit(len(df.columns) - 1).alias("n_columns")))
     return reduce(DataFrame.unionByName, reports)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some of the jobs above return, over views named after the
+# input tables. Tests run them in DuckDB and compare with the Spark results.
+
+SEVERITY_BAND_SQL = """
+SELECT case_id, severity, CASE WHEN severity >= 6 THEN 'high' WHEN severity >= 4 THEN 'medium' ELSE 'low' END AS band
+FROM accidents
+"""
+
+TO_FLAG_SQL = """
+SELECT case_id,
+       CASE WHEN pedestrian IS NULL THEN NULL ELSE lower(regexp_replace(pedestrian, '^\\s+|\\s+$', '', 'g')) IN ('true', '1') END,
+       CASE WHEN alcohol IS NULL THEN NULL ELSE lower(regexp_replace(alcohol, '^\\s+|\\s+$', '', 'g')) IN ('true', '1') END
+FROM accidents
+"""
+
+FIXED_WIDTH_SPLIT_SQL = """
+SELECT case_id, substr(case_id, 1, 4), substr(case_id, 5, 1), substr(case_id, 6, 2), substr(case_id, 8, 7) FROM accidents
+"""
+
+RESHAPE_COLUMNS_SQL = """
+SELECT stop_id, stop_name, stop_lat AS latitude, stop_lon AS longitude, stop_code, wheelchair_boarding FROM stops
+"""
+
+PARSE_POINT_SQL = """
+SELECT case_id, wkt,
+  CASE WHEN regexp_replace(wkt, '^\\s+|\\s+$', '', 'g') ~ '(?i)^POINT\\s*\\(\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s+([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*\\)$'
+       THEN CAST(regexp_extract(regexp_replace(wkt, '^\\s+|\\s+$', '', 'g'), '(?i)^POINT\\s*\\(\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s+([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*\\)$', 1) AS DOUBLE) END AS lon,
+  CASE WHEN regexp_replace(wkt, '^\\s+|\\s+$', '', 'g') ~ '(?i)^POINT\\s*\\(\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s+([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*\\)$'
+       THEN CAST(regexp_extract(regexp_replace(wkt, '^\\s+|\\s+$', '', 'g'), '(?i)^POINT\\s*\\(\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s+([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*\\)$', 3) AS DOUBLE) END AS lat
+FROM accidents
+"""
+
+FACET_FILTER_ROWS_SQL = """
+SELECT *, coalesce(regexp_replace(weather, '^\\s+|\\s+$', '', 'g') IN ('rain', 'fog', 'snow')
+                   AND contains(lower(location), 'plaza'), false) AS starred
+FROM accidents WHERE NOT (weather IS NULL OR regexp_replace(weather, '^\\s+|\\s+$', '', 'g') = '')
+"""
+
+NORMALIZE_MISSING_SQL = """
+SELECT device_id, time, received_at,
+       CASE WHEN sensor_status IS NULL OR sensor_status = '<Null>' OR regexp_replace(sensor_status, '^\\s+|\\s+$', '', 'g') = ''
+            THEN 'unknown' ELSE sensor_status END AS sensor_status
+FROM weather_readings
+"""
+
+DROP_EMPTY_ROWS_SQL = """
+SELECT * FROM weather_readings
+WHERE NOT (lat_long IS NULL OR regexp_replace(lat_long, '^\\s+|\\s+$', '', 'g') = '' OR lat_long = '<Null>')
+  AND NOT (""" + " AND ".join(f"{m} IS NULL" for m in WEATHER_MEASURES) + """)
+"""
+
+HASH_KEYS_SQL = """
+SELECT stop_id, md5(translate(lower(regexp_replace(stop_name, '^\\s+|\\s+$', '', 'g')),
+                              'áàäâéèëêíìïîóòöôúùüû', 'aaaaeeeeiiiioooouuuu')) AS name_hash
+FROM stops
+"""
+
+PARSE_COUNT_DATES_SQL = """
+WITH d AS (SELECT id, hour, CASE
+  WHEN regexp_replace(date, '^\\s+|\\s+$', '', 'g') ~ '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'
+    THEN CAST(try_strptime(regexp_replace(date, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d') AS DATE)
+  WHEN regexp_replace(date, '^\\s+|\\s+$', '', 'g') ~ '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$'
+    THEN CAST(try_strptime(regexp_replace(date, '^\\s+|\\s+$', '', 'g'), '%d/%m/%Y') AS DATE) END AS date_iso
+  FROM sensor_counts)
+SELECT id, date_iso, CASE WHEN hour BETWEEN 0 AND 23 THEN CAST(date_iso AS TIMESTAMP) + to_hours(hour) END AS local_ts FROM d
+"""

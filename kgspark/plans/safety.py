@@ -113,3 +113,77 @@ def reverse_geocode_points(spark: SparkSession, root: str, metres: float = 1000.
         a["postcode"].alias("postcode"), F.coalesce(a["city"], a["district"], a["county"]).alias("city"),
         a["district"].alias("district"), a["country"].alias("country"))
     return points.join(found, ["lat", "lon"], "left").select("lat", "lon", *ADDRESS_FIELDS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Brute-force SQL statements of what some of the jobs above return, over views named after
+# the input tables: every pair is compared, which is the check on the grid joins.
+
+_POINT_RX = "(?i)^POINT\\s*\\(\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s+([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*\\)$"
+_TRIM = "regexp_replace(wkt, '^\\s+|\\s+$', '', 'g')"
+
+CASES_SQL = f"""
+cases_rows AS (
+  SELECT case_id, severity,
+         CASE WHEN {_TRIM} ~ '{_POINT_RX}' THEN CAST(regexp_extract({_TRIM}, '{_POINT_RX}', 1) AS DOUBLE) END AS lon,
+         CASE WHEN {_TRIM} ~ '{_POINT_RX}' THEN CAST(regexp_extract({_TRIM}, '{_POINT_RX}', 3) AS DOUBLE) END AS lat
+  FROM accidents),
+cases AS (
+  SELECT p.case_id, p.c_lon, p.c_lat, s.severity FROM
+    (SELECT case_id, min(struct_pack(lon := lon, lat := lat)).lon AS c_lon,
+            min(struct_pack(lon := lon, lat := lat)).lat AS c_lat FROM cases_rows
+     WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY case_id) p
+    JOIN (SELECT case_id, max(severity) AS severity FROM cases_rows GROUP BY case_id) s ON p.case_id = s.case_id)
+"""
+
+
+def _hav(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    from .timetable import HAVERSINE_SQL
+
+    return HAVERSINE_SQL.format(lat1=lat1, lon1=lon1, lat2=lat2, lon2=lon2)
+
+
+STOP_ACCIDENT_RADIUS_JOIN_SQL = "WITH " + CASES_SQL + f""",
+pairs AS (SELECT st.stop_id, c.case_id, {_hav('st.stop_lat', 'st.stop_lon', 'c.c_lat', 'c.c_lon')} AS distance_m
+          FROM stops st, cases c WHERE st.stop_lat IS NOT NULL AND st.stop_lon IS NOT NULL)
+SELECT stop_id, case_id, distance_m FROM pairs WHERE distance_m <= 200
+"""
+
+KNN_STOP_SITES_SQL = f"""
+WITH d AS (
+  SELECT st.stop_id, s.location_id, {_hav('st.stop_lat', 'st.stop_lon', 's.lat', 's.lon')} AS distance_m
+  FROM stops st, sensor_sites s
+  WHERE st.stop_lat IS NOT NULL AND st.stop_lon IS NOT NULL AND s.lat IS NOT NULL AND s.lon IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY stop_id ORDER BY distance_m, location_id) AS INTEGER) AS rank FROM d)
+SELECT stop_id, rank, location_id, distance_m FROM r WHERE rank <= 3
+"""
+
+STOP_RISK_RANKING_SQL = "WITH " + CASES_SQL + f""",
+st AS (SELECT * FROM stops WHERE stop_lat IS NOT NULL AND stop_lon IS NOT NULL),
+pairs AS (SELECT st.stop_id, c.severity FROM st, cases c
+          WHERE {_hav('st.stop_lat', 'st.stop_lon', 'c.c_lat', 'c.c_lon')} <= 500),
+agg AS (SELECT stop_id, count(*) AS incidents,
+               sum(CASE WHEN coalesce(severity, 0) = 0 THEN 1 ELSE severity END) AS sev FROM pairs GROUP BY stop_id),
+scored AS (SELECT st.stop_id, regexp_replace(st.stop_name, '^\\s+|\\s+$', '', 'g') AS stop_name, st.stop_lat, st.stop_lon,
+                  coalesce(agg.incidents, 0) AS incidents,
+                  CAST(round(5 * coalesce(agg.incidents, 0) + 2 * coalesce(agg.sev, 0)) AS BIGINT) AS score
+           FROM st LEFT JOIN agg ON st.stop_id = agg.stop_id),
+top AS (SELECT *, CAST(row_number() OVER (ORDER BY score DESC, stop_id) AS INTEGER) AS rank FROM scored
+        ORDER BY score DESC, stop_id LIMIT 10)
+SELECT rank, stop_id, stop_name, incidents, score,
+       CASE WHEN score >= 80 THEN 'Very High' WHEN score >= 50 THEN 'High' WHEN score >= 30 THEN 'Medium' ELSE 'Low' END,
+       (SELECT min({_hav('top.stop_lat', 'top.stop_lon', 's.lat', 's.lon')}) FROM sensor_sites s
+        WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL) AS nearest_device_m
+FROM top
+"""
+
+REVERSE_GEOCODE_POINTS_SQL = "WITH " + CASES_SQL + f""",
+pts AS (SELECT DISTINCT round(lat, 6) AS lat, round(lon, 6) AS lon FROM cases_rows WHERE lat IS NOT NULL AND lon IS NOT NULL),
+d AS (SELECT pts.lat, pts.lon, k.id, k.address, {_hav('pts.lat', 'pts.lon', 'k.lat', 'k.lon')} AS dist
+      FROM pts, kb_entities k WHERE k.lat IS NOT NULL AND k.lon IS NOT NULL AND k.address IS NOT NULL),
+best AS (SELECT * FROM d WHERE dist <= 1000 QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY dist, id) = 1)
+SELECT pts.lat, pts.lon, best.address.street, best.address.housenumber, best.address.postcode,
+       coalesce(best.address.city, best.address.district, best.address.county), best.address.district,
+       best.address.country
+FROM pts LEFT JOIN best ON pts.lat = best.lat AND pts.lon = best.lon
+"""

@@ -337,3 +337,130 @@ def sensor_eda(spark: SparkSession, root: str) -> DataFrame:
     daily = daily_correlation_of(spark.read.parquet(f"{out}/counts_weather"))
     daily.write.mode("overwrite").parquet(f"{out}/daily_correlation")
     return spark.read.parquet(f"{out}/daily_correlation")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some of the jobs above return, over views named after the
+# input tables. Tests run them in DuckDB and compare with the Spark results.
+
+COUNT_DATE_SQL = """CASE
+  WHEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') ~ '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$'
+    THEN CAST(try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d') AS DATE)
+  WHEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') ~ '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$'
+    THEN CAST(try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%d/%m/%Y') AS DATE) END"""
+
+HOURLY_SITE_PROFILE_SQL = """
+SELECT location_id, hour, count(*) AS n_records, CAST(sum(total) AS BIGINT) AS sum_total, avg(total) AS mean_total
+FROM sensor_counts WHERE total IS NOT NULL AND hour BETWEEN 0 AND 23
+GROUP BY location_id, hour
+"""
+
+COUNT_DEDUPE_LATEST_SQL = """
+SELECT id, location_id, sensor_name, date, hour, direction_1, direction_2, total FROM sensor_counts
+QUALIFY row_number() OVER (PARTITION BY location_id, date, hour ORDER BY id DESC) = 1
+"""
+
+COUNT_KEY_DUPLICATES_SQL = """
+SELECT id, location_id, date, hour, count(*) OVER (PARTITION BY location_id, date, hour) AS group_size
+FROM sensor_counts QUALIFY group_size > 1
+"""
+
+WEATHER_FULL_DUPLICATES_SQL = """
+SELECT device_id, time, received_at, count(*) AS copies FROM weather_readings
+GROUP BY ALL HAVING count(*) > 1
+""".replace("GROUP BY ALL", "GROUP BY device_id, time, received_at, lat_long, air_temperature, relative_humidity, "
+            "atmospheric_pressure, pm25, pm10, noise, wind_speed, wind_direction, sensor_status")
+
+COUNT_CLONES_SQL = """
+SELECT min(id) AS min_id, list_sort(list(DISTINCT id)) AS ids, count(DISTINCT id) AS n_ids
+FROM sensor_counts
+GROUP BY location_id, sensor_name, date, hour, direction_1, direction_2, total
+HAVING count(DISTINCT id) >= 2
+"""
+
+MISSING_BY_DEVICE_SQL = "SELECT device_id, count(*) AS n_rows, " + ", ".join(
+    f"count(*) FILTER (WHERE {m} IS NULL) AS null_{m}" for m in WEATHER_MEASURES
+) + " FROM weather_readings GROUP BY device_id"
+
+WEATHER_RANGE_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS variable, {lo} AS lo, {hi} AS hi, "
+    f"round(100.0 * count(*) FILTER (WHERE {m} < {lo} OR {m} > {hi}) / count(*), 2) AS pct_outside, "
+    f"count({m}) AS n FROM weather_readings"
+    for m, (lo, hi) in WEATHER_RANGES.items()
+)
+
+COUNT_CONSISTENCY_SQL = """
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE total IS NULL OR coalesce(direction_1, 0) + coalesce(direction_2, 0) <> total) AS sum_mismatches,
+       count(*) FILTER (WHERE hour IS NULL OR hour NOT BETWEEN 0 AND 23) AS invalid_hours
+FROM sensor_counts
+"""
+
+COUNT_OUTLIERS_SQL = """
+WITH s AS (SELECT count(*) AS n_rows, count(*) FILTER (WHERE total = 0) AS zeros, avg(total) AS mean,
+                  stddev_samp(total) AS std FROM sensor_counts)
+SELECT n_rows, 100.0 * zeros / n_rows AS zero_pct, mean, std,
+       (SELECT count(*) FROM sensor_counts
+        WHERE abs((total - s.mean) / CASE WHEN s.std IS NULL OR s.std = 0 THEN 1 ELSE s.std END) > 4) AS n_outliers
+FROM s
+"""
+
+WEATHER_MONTH_FILTER_SQL = """
+SELECT * FROM weather_readings
+WHERE year(timezone('Europe/Madrid', time)) = 2024 AND month(timezone('Europe/Madrid', time)) = 3
+"""
+
+HOLIDAY_COMPARISON_SQL = """
+WITH h AS (
+  SELECT DISTINCT CAST(try_strptime(regexp_replace(date, '^\\s+|\\s+$', '', 'g'), '%m/%d/%Y') AS DATE) AS day
+  FROM holidays
+  WHERE upper(regexp_replace(regional, '^\\s+|\\s+$', '', 'g')) IN ('1', 'TRUE', 'Y', 'YES')
+     OR upper(regexp_replace(national, '^\\s+|\\s+$', '', 'g')) IN ('1', 'TRUE', 'Y', 'YES')),
+c AS (SELECT total, """ + COUNT_DATE_SQL.format(c="date") + """ AS day FROM sensor_counts WHERE total IS NOT NULL),
+t AS (SELECT CASE WHEN c.day IN (SELECT day FROM h WHERE day IS NOT NULL) THEN 'Holiday' ELSE 'Weekday' END AS day_kind,
+             total FROM c)
+SELECT day_kind, avg(total) AS mean, median(total) AS median, stddev_samp(total) AS std, count(*) AS n
+FROM t GROUP BY day_kind
+"""
+
+SENSOR_SITES_CLEAN_SQL = """
+WITH k AS (
+  SELECT location_id, regexp_replace(sensor_name, '^\\s+|\\s+$', '', 'g') AS name,
+         CASE WHEN note IS NULL OR note = '<Null>' THEN '' ELSE note END AS note,
+         direction_1, direction_2, CASE WHEN status = '<Null>' THEN NULL ELSE status END AS status, lat, lon
+  FROM sensor_sites
+  WHERE NOT (coalesce(regexp_replace(direction_1, '^\\s+|\\s+$', '', 'g'), '') = ''
+             AND coalesce(regexp_replace(direction_2, '^\\s+|\\s+$', '', 'g'), '') = ''))
+SELECT location_id,
+       CASE WHEN name IS NOT NULL AND count(*) OVER (PARTITION BY name) > 1
+            THEN name || '_' || CAST(row_number() OVER (PARTITION BY name ORDER BY location_id) AS VARCHAR)
+            ELSE name END AS sensor_name,
+       note, direction_1, direction_2, status, lat, lon
+FROM k
+"""
+
+DEVICE_SITE_LINKS_SQL = """
+WITH r AS (
+  SELECT device_id,
+         TRY_CAST(regexp_extract(lat_long, '^\\s*\\(?\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*,\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*\\)?\\s*$', 1) AS DOUBLE) AS lat,
+         TRY_CAST(regexp_extract(lat_long, '^\\s*\\(?\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*,\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*\\)?\\s*$', 3) AS DOUBLE) AS lon
+  FROM weather_readings),
+d AS (SELECT device_id, median(lat) AS d_lat, median(lon) AS d_lon FROM r
+      WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY device_id),
+p AS (SELECT s.location_id, s.sensor_name, d.device_id,
+             """ + "{hav}" + """ AS distance_m
+      FROM sensor_sites s, d WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL)
+SELECT location_id, sensor_name, device_id, distance_m,
+       CASE WHEN distance_m <= 150 THEN 'high' WHEN distance_m <= 300 THEN 'medium'
+            WHEN distance_m <= 500 THEN 'low' ELSE 'very_low' END AS link_confidence
+FROM p WHERE distance_m <= 1000
+"""
+
+
+def _with_haversine(sql: str) -> str:
+    from .timetable import HAVERSINE_SQL
+
+    return sql.replace("{hav}", HAVERSINE_SQL.format(lat1="s.lat", lon1="s.lon", lat2="d.d_lat", lon2="d.d_lon"))
+
+
+DEVICE_SITE_LINKS_SQL = _with_haversine(DEVICE_SITE_LINKS_SQL)

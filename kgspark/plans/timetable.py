@@ -424,3 +424,156 @@ def within_radius(spark: SparkSession, root: str, lat: float = 40.4180, lon: flo
     w = Window.orderBy(F.col("distance_m"), F.col("stop_id"))
     # The candidates are the stops inside a disc of the given radius, a bounded set.
     return near.withColumn("rank", F.row_number().over(w).cast("int")).select("stop_id", "distance_m", "rank")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL statements of what some of the jobs above return, over views named after the
+# input tables. Tests run them in DuckDB and compare with the Spark results.
+
+TOP_BUSIEST_STOPS_SQL = """
+SELECT stop_id, calls, CAST(row_number() OVER (ORDER BY calls DESC, stop_id) AS INTEGER) AS rank
+FROM (SELECT stop_id, count(*) AS calls FROM stop_times GROUP BY stop_id)
+ORDER BY calls DESC, stop_id LIMIT 10
+"""
+
+ROUTE_DISTINCT_COUNTS_SQL = """
+SELECT t.route_id, count(DISTINCT st.trip_id) AS n_trips, count(DISTINCT st.stop_id) AS n_stops,
+       count(DISTINCT t.service_id) AS n_services
+FROM stop_times st JOIN trips t ON st.trip_id = t.trip_id
+GROUP BY t.route_id
+"""
+
+TERMINUS_FACETS_SQL = """
+SELECT facet_value, count(DISTINCT route_id) AS routes
+FROM (SELECT route_id, regexp_replace(unnest(string_split(route_long_name, '-')), '^\\s+|\\s+$', '', 'g') AS facet_value
+      FROM routes WHERE route_long_name IS NOT NULL)
+WHERE facet_value <> ''
+GROUP BY facet_value
+"""
+
+WITHIN_BBOX_SQL = """
+SELECT stop_id, stop_lat, stop_lon FROM stops
+WHERE stop_lat BETWEEN 40.40 AND 40.45 AND stop_lon BETWEEN -3.72 AND -3.68
+"""
+
+HAVERSINE_SQL = """2 * 6371000.0 * asin(sqrt(least(greatest(
+    pow(sin(radians({lat2} - {lat1}) / 2), 2)
+    + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2), 0), 1)))"""
+
+WITHIN_RADIUS_SQL = """
+SELECT stop_id, d AS distance_m, CAST(row_number() OVER (ORDER BY d, stop_id) AS INTEGER) AS rank
+FROM (SELECT stop_id, """ + HAVERSINE_SQL.format(lat1="stop_lat", lon1="stop_lon", lat2="40.4180", lon2="-3.7040") + """ AS d
+      FROM stops WHERE stop_lat IS NOT NULL AND stop_lon IS NOT NULL)
+WHERE d <= 500
+"""
+
+ROUTE_STOPS_SQL = """
+SELECT p.route_id, p.direction_id, p.stop_id, regexp_replace(s.stop_name, '^\\s+|\\s+$', '', 'g') AS stop_name,
+       p.position
+FROM (SELECT t.route_id, t.direction_id, st.stop_id, min(st.stop_sequence) AS position
+      FROM stop_times st JOIN trips t ON st.trip_id = t.trip_id
+      WHERE st.stop_sequence IS NOT NULL
+      GROUP BY t.route_id, t.direction_id, st.stop_id) p
+LEFT JOIN (SELECT DISTINCT stop_id, stop_name FROM stops) s ON p.stop_id = s.stop_id
+"""
+
+LINES_PER_STOP_SQL = """
+WITH calls AS (
+  SELECT st.stop_id, regexp_replace(r.route_short_name, '^\\s+|\\s+$', '', 'g') AS line
+  FROM stop_times st JOIN trips t ON st.trip_id = t.trip_id LEFT JOIN routes r ON t.route_id = r.route_id),
+per AS (
+  SELECT stop_id, list_sort(list_distinct(list(line) FILTER (WHERE line IS NOT NULL AND line <> ''))) AS lines
+  FROM calls GROUP BY stop_id)
+SELECT s.stop_id, regexp_replace(s.stop_name, '^\\s+|\\s+$', '', 'g') AS stop_name, coalesce(per.lines, []) AS lines,
+       CAST(len(coalesce(per.lines, [])) AS INTEGER) AS n_lines
+FROM stops s JOIN per ON s.stop_id = per.stop_id
+"""
+
+TRIP_OD_FLOWS_SQL = """
+WITH st AS (SELECT * FROM stop_times WHERE stop_sequence IS NOT NULL),
+ends AS (
+  SELECT trip_id, arg_min(stop_id, (stop_sequence, stop_id)) AS o,
+         arg_min(stop_id, (-stop_sequence, stop_id)) AS d
+  FROM st GROUP BY trip_id),
+flows AS (SELECT o AS origin_stop_id, d AS destination_stop_id, count(DISTINCT trip_id) AS trips
+          FROM ends WHERE o <> d GROUP BY o, d)
+SELECT origin_stop_id, destination_stop_id, trips,
+       CAST(row_number() OVER (ORDER BY trips DESC, origin_stop_id, destination_stop_id) AS INTEGER) AS rank
+FROM flows ORDER BY trips DESC, origin_stop_id, destination_stop_id LIMIT 20
+"""
+
+SEGMENT_STATS_SQL = """
+WITH d AS (SELECT DISTINCT trip_id, stop_id, stop_sequence, arrival_time FROM stop_times
+           WHERE stop_sequence IS NOT NULL),
+p AS (SELECT *, string_split(regexp_replace(arrival_time, '^\\s+|\\s+$', '', 'g'), ':') AS parts FROM d),
+t AS (SELECT trip_id, stop_id, stop_sequence,
+             TRY_CAST(parts[1] AS BIGINT) * 3600 + TRY_CAST(parts[2] AS BIGINT) * 60
+             + CASE WHEN len(parts) >= 3 THEN TRY_CAST(parts[3] AS BIGINT) ELSE 0 END AS sec
+      FROM p
+      WHERE len(parts) >= 2 AND parts[1] ~ '^[+-]?[0-9]+$' AND parts[2] ~ '^[+-]?[0-9]+$'
+        AND (len(parts) < 3 OR parts[3] ~ '^[+-]?[0-9]+$')),
+heads AS (SELECT trip_id, stop_sequence, arg_min(stop_id, stop_id) AS stop_id, arg_min(sec, stop_id) AS sec
+          FROM t GROUP BY trip_id, stop_sequence),
+nxt AS (SELECT trip_id, stop_sequence, lead(stop_id) OVER w AS n_stop, lead(sec) OVER w AS n_sec
+        FROM heads WINDOW w AS (PARTITION BY trip_id ORDER BY stop_sequence))
+SELECT t.stop_id AS from_stop_id, nxt.n_stop AS to_stop_id, count(*) AS trips, avg(nxt.n_sec - t.sec) AS mean_seconds
+FROM t JOIN nxt ON t.trip_id = nxt.trip_id AND t.stop_sequence = nxt.stop_sequence
+WHERE nxt.n_stop IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TIMETABLE_INTEGRITY_CHECK_SQL = """
+WITH c AS (
+  SELECT 'trips.route_id' AS check_name, count(*) AS total,
+         count(*) FILTER (WHERE route_id IN (SELECT route_id FROM routes)) AS valid,
+         count(DISTINCT route_id) FILTER (WHERE route_id NOT IN (SELECT route_id FROM routes WHERE route_id IS NOT NULL)) AS orphan_keys
+  FROM trips
+  UNION ALL
+  SELECT 'stop_times.trip_id', count(*), count(*) FILTER (WHERE trip_id IN (SELECT trip_id FROM trips)),
+         count(DISTINCT trip_id) FILTER (WHERE trip_id NOT IN (SELECT trip_id FROM trips WHERE trip_id IS NOT NULL))
+  FROM stop_times
+  UNION ALL
+  SELECT 'stop_times.stop_id', count(*), count(*) FILTER (WHERE stop_id IN (SELECT stop_id FROM stops)),
+         count(DISTINCT stop_id) FILTER (WHERE stop_id NOT IN (SELECT stop_id FROM stops WHERE stop_id IS NOT NULL))
+  FROM stop_times)
+SELECT check_name, total, valid, orphan_keys, bool_and(valid = total) OVER () AS all_valid FROM c
+"""
+
+CLOCK_SQL = """CASE WHEN {c} IS NULL THEN NULL
+  WHEN len(string_split({t}, ':')) >= 2
+   AND string_split({t}, ':')[1] ~ '^[+-]?[0-9]+$' AND string_split({t}, ':')[2] ~ '^[+-]?[0-9]+$'
+   AND (len(string_split({t}, ':')) < 3 OR string_split({t}, ':')[3] ~ '^[+-]?[0-9]+$')
+  THEN printf('%02d:%02d:%02d', CAST(string_split({t}, ':')[1] AS BIGINT) % 24, CAST(string_split({t}, ':')[2] AS BIGINT),
+              CASE WHEN len(string_split({t}, ':')) >= 3 THEN CAST(string_split({t}, ':')[3] AS BIGINT) ELSE 0 END)
+  ELSE {t} END"""
+
+CLOCK_OFFSET_SQL = """CASE WHEN {c} IS NOT NULL AND len(string_split({t}, ':')) >= 2
+   AND string_split({t}, ':')[1] ~ '^[+-]?[0-9]+$' AND string_split({t}, ':')[2] ~ '^[+-]?[0-9]+$'
+   AND (len(string_split({t}, ':')) < 3 OR string_split({t}, ':')[3] ~ '^[+-]?[0-9]+$')
+  THEN CAST(floor(CAST(string_split({t}, ':')[1] AS BIGINT) / 24) AS INTEGER) END"""
+
+
+def _clock_sql(col: str) -> tuple[str, str]:
+    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return CLOCK_SQL.format(c=col, t=t), CLOCK_OFFSET_SQL.format(c=col, t=t)
+
+
+CLOCK_NORMALIZATION_SQL = (
+    "SELECT trip_id, stop_sequence, "
+    + _clock_sql("arrival_time")[0] + " AS arrival_time, " + _clock_sql("arrival_time")[1] + " AS arrival_day_offset, "
+    + _clock_sql("departure_time")[0] + " AS departure_time, " + _clock_sql("departure_time")[1]
+    + " AS departure_day_offset FROM stop_times"
+)
+
+NEXT_ARRIVALS_SQL = """
+WITH c AS (
+  SELECT DISTINCT st.stop_id, """ + _clock_sql("st.arrival_time")[0] + """ AS arrival_time,
+         regexp_replace(r.route_short_name, '^\\s+|\\s+$', '', 'g') AS route_short_name,
+         regexp_replace(t.trip_headsign, '^\\s+|\\s+$', '', 'g') AS trip_headsign
+  FROM stop_times st JOIN trips t ON st.trip_id = t.trip_id LEFT JOIN routes r ON t.route_id = r.route_id
+  WHERE st.stop_id IN (SELECT stop_id FROM stops)),
+k AS (SELECT * FROM c WHERE arrival_time ~ '^[0-9]{2}:[0-9]{2}:[0-9]{2}$' AND arrival_time > '08:00:00'),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY stop_id ORDER BY arrival_time, route_short_name NULLS LAST,
+                                         trip_headsign NULLS LAST) AS INTEGER) AS rank FROM k)
+SELECT stop_id, rank, arrival_time, route_short_name, trip_headsign FROM r WHERE rank <= 10
+"""
