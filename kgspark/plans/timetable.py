@@ -342,7 +342,7 @@ def segment_stats(spark: SparkSession, root: str) -> DataFrame:
     st = st.withColumn("_sec", clock_seconds(F.col("arrival_time"))).filter(
         F.col("stop_sequence").isNotNull() & F.col("_sec").isNotNull())
     heads = st.groupBy("trip_id", "stop_sequence").agg(
-        F.min_by(F.struct("stop_id", "_sec"), F.col("stop_id")).alias("_head"))
+        F.min_by(F.struct("stop_id", "_sec"), F.struct("stop_id", "_sec")).alias("_head"))
     nxt = heads.withColumn("_next", F.lead("_head").over(Window.partitionBy("trip_id").orderBy("stop_sequence"))).filter(
         F.col("_next").isNotNull()).select("trip_id", "stop_sequence", "_next")
     pairs = st.join(nxt, ["trip_id", "stop_sequence"])
@@ -512,7 +512,7 @@ t AS (SELECT trip_id, stop_id, stop_sequence,
       FROM p
       WHERE len(parts) >= 2 AND parts[1] ~ '^[+-]?[0-9]+$' AND parts[2] ~ '^[+-]?[0-9]+$'
         AND (len(parts) < 3 OR parts[3] ~ '^[+-]?[0-9]+$')),
-heads AS (SELECT trip_id, stop_sequence, arg_min(stop_id, stop_id) AS stop_id, arg_min(sec, stop_id) AS sec
+heads AS (SELECT trip_id, stop_sequence, arg_min(stop_id, (stop_id, sec)) AS stop_id, arg_min(sec, (stop_id, sec)) AS sec
           FROM t GROUP BY trip_id, stop_sequence),
 nxt AS (SELECT trip_id, stop_sequence, lead(stop_id) OVER w AS n_stop, lead(sec) OVER w AS n_sec
         FROM heads WINDOW w AS (PARTITION BY trip_id ORDER BY stop_sequence))
