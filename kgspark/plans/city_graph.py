@@ -647,3 +647,39 @@ def facility_hierarchy_enrichment(spark: SparkSession, root: str) -> DataFrame:
         F.col("district_population").cast("bigint").alias("district_population"),
         "municipality", "municipality_label",
     )
+
+
+# ---------------------------------------------------------------- other serialisations
+
+
+def turtle_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write G as Turtle files (prefix lines at the top of every file, one block per
+    subject) and return the blocks (s, block)."""
+    from ..sources.rdf_text import turtle_blocks, write_turtle
+
+    out = job_dir(spark, "turtle_export")
+    g = city_graph(spark, root)
+    write_turtle(g, f"{out}/ttl")
+    return turtle_blocks(g)
+
+
+def rdfxml_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write G as RDF/XML documents (namespaces at the root, one description per subject)
+    and return the records (s, record)."""
+    from ..sources.rdf_text import rdfxml_records, write_rdfxml
+
+    out = job_dir(spark, "rdfxml_export")
+    g = city_graph(spark, root)
+    write_rdfxml(g, f"{out}/rdf")
+    return rdfxml_records(g)
+
+
+def jsonld_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write G as JSON-LD (one node object per subject under the default context) and
+    return the nodes (s, node)."""
+    from ..sources.rdf_text import jsonld_nodes, write_jsonld
+
+    out = job_dir(spark, "jsonld_export")
+    g = city_graph(spark, root)
+    write_jsonld(g, f"{out}/jsonld")
+    return jsonld_nodes(g)
