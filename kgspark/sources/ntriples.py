@@ -71,17 +71,20 @@ def parse_lines(lines: DataFrame, file_col: str = "file", line_col: str = "line"
     )
     good = base.filter(ok)
     fh = F.md5(F.col(file_col))
-    s_tok = F.regexp_extract(line, LINE_PATTERN, 1)
-    p_tok = F.regexp_extract(line, LINE_PATTERN, 2)
-    o_tok = F.regexp_extract(line, LINE_PATTERN, 3)
-    parsed = good.select(
-        s_tok.alias("_s"), p_tok.alias("_p"), o_tok.alias("_o"), fh.alias("_fh")
-    )
+    # One regular-expression pass splits a line into its three terms; the object comes last
+    # and the split is limited to three parts, so separators inside a literal are kept.
+    terms = F.split(F.regexp_replace(line, LINE_PATTERN, "$1\u0001$2\u0001$3"), "\u0001", 3)
+    parsed = good.select(terms.alias("_t"), fh.alias("_fh")).select(
+        F.get("_t", 0).alias("_s"), F.get("_t", 1).alias("_p"), F.get("_t", 2).alias("_o"), "_fh")
     o = F.col("_o")
     kind = F.when(o.startswith("<"), "iri").when(o.startswith("_:"), "bnode").otherwise("literal")
-    lex = F.regexp_extract(o, _LIT_PARTS, 1)
-    lang = F.regexp_extract(o, _LIT_PARTS, 2)
-    dt = F.regexp_extract(o, _LIT_PARTS, 3)
+    # Tag and datatype first, lexical form last, for the same reason.
+    lit = F.split(F.regexp_replace(o, _LIT_PARTS, "$2\u0001$3\u0001$1"), "\u0001", 3)
+    parsed = parsed.withColumn("_k", kind).withColumn("_lit", F.when(F.col("_k") == "literal", lit))
+    kind = F.col("_k")
+    lang = F.get("_lit", 0)
+    dt = F.get("_lit", 1)
+    lex = F.get("_lit", 2)
 
     def node(tok: Column) -> Column:
         return F.when(tok.startswith("<"), F.substring(tok, F.lit(2), F.length(tok) - 2)).otherwise(
