@@ -49,18 +49,19 @@ def parse_date(c: Column | str, formats: tuple[str, ...] = ("iso", "dmy")) -> Co
     return F.coalesce(*[_parse(t, *table[f]) for f in formats])
 
 
+# H:M, H:M:S, or H:M:S followed by more ':'-separated parts that are not read.
+_CLOCK = r"^([+-]?[0-9]+):([+-]?[0-9]+)(?::([+-]?[0-9]+)(?::.*)?)?$"
+
+
 def clock_parts(c: Column | str) -> Column:
     """Struct(h, m, s) of bigint from ``H:M[:S]`` text after trimming, NULL if it does not split
     into at least two integer parts (only the first three parts are read)."""
     t = trim_ws(c)
-    parts = F.split(t, ":")
-    n = F.size(parts)
-    p = [F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3)]
-    is_int = [x.rlike(r"^[+-]?[0-9]+$") for x in p]
-    ok = (n >= 2) & is_int[0] & is_int[1] & ((n < 3) | is_int[2])
-    h, m = try_cast(p[0], "bigint"), try_cast(p[1], "bigint")
-    s = F.when(n >= 3, try_cast(p[2], "bigint")).otherwise(F.lit(0).cast("bigint"))
-    ok = ok & h.isNotNull() & m.isNotNull() & s.isNotNull()
+    h = try_cast(F.regexp_extract(t, _CLOCK, 1), "bigint")
+    m = try_cast(F.regexp_extract(t, _CLOCK, 2), "bigint")
+    s_txt = F.regexp_extract(t, _CLOCK, 3)
+    s = F.when(s_txt == "", F.lit(0).cast("bigint")).otherwise(try_cast(s_txt, "bigint"))
+    ok = t.rlike(_CLOCK) & h.isNotNull() & m.isNotNull() & s.isNotNull()
     return F.when(F.coalesce(ok, F.lit(False)), F.struct(h.alias("h"), m.alias("m"), s.alias("s")))
 
 
@@ -119,3 +120,32 @@ def make_local_timestamp(d: Column | str, hour: Column | str) -> Column:
     d, hour = _col(d), _col(hour)
     ok = hour.between(0, 23)
     return F.when(ok & d.isNotNull(), F.timestamp_add("HOUR", hour, d.cast("timestamp_ntz")))
+
+
+def _two_digits(x: Column) -> Column:
+    """Decimal text of an integer, zero-padded to two digits (as ``%02d``)."""
+    return F.when(x.between(0, 9), F.concat(F.lit("0"), x.cast("string"))).otherwise(x.cast("string"))
+
+
+def with_clock(df, col: str, text: str, offset: str | None = None, seconds: str | None = None):
+    """``df`` with the clock text of ``col`` normalised (see :func:`normalize_clock`) into
+    column ``text``, and optionally its day offset and its seconds since the start of the
+    service day (not wrapped). The text is trimmed and matched once per row in a projection
+    of its own, and the parts are read from that single match."""
+    tmp_t, tmp_p = f"_{text}_trim", f"_{text}_parts"
+    out = df.withColumn(tmp_t, trim_ws(F.col(col)))
+    t = F.col(tmp_t)
+    out = out.withColumn(tmp_p, F.when(t.rlike(_CLOCK), F.split(F.regexp_replace(t, _CLOCK, "$1:$2:$3"), ":")))
+    p = F.col(tmp_p)
+    h, m = try_cast(F.get(p, 0), "bigint"), try_cast(F.get(p, 1), "bigint")
+    s = F.when(F.get(p, 2) == "", F.lit(0).cast("bigint")).otherwise(try_cast(F.get(p, 2), "bigint"))
+    ok = F.coalesce(h.isNotNull() & m.isNotNull() & s.isNotNull(), F.lit(False))
+    out = out.withColumn(tmp_p, F.when(ok, F.struct(h.alias("h"), m.alias("m"), s.alias("s"))))
+    p = F.col(tmp_p)
+    out = out.withColumn(text, F.when(p.isNull(), t).otherwise(
+        F.concat_ws(":", _two_digits(F.pmod(p["h"], F.lit(24))), _two_digits(p["m"]), _two_digits(p["s"]))))
+    if offset:
+        out = out.withColumn(offset, F.when(p.isNotNull(), F.floor(p["h"] / F.lit(24)).cast("int")))
+    if seconds:
+        out = out.withColumn(seconds, p["h"] * 3600 + p["m"] * 60 + p["s"])
+    return out.drop(tmp_t, tmp_p)

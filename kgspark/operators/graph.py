@@ -61,7 +61,7 @@ def closure(edge_df: DataFrame, start: str | None = None) -> DataFrame:
     first reached in k hops. A node on a cycle reaches itself with the cycle length.
     Returns (from_node, to_node, hops int).
     """
-    e = edge_df.select("src", "dst").distinct()
+    e = cut_lineage(edge_df.select("src", "dst").distinct())
     if start is not None:
         e_start = e.filter(F.col("src") == start)
     else:
@@ -123,6 +123,7 @@ def typed_instances(g: DataFrame, cls: str) -> DataFrame:
 def infer(g: DataFrame) -> DataFrame:
     """G plus every triple implied by subclass, subproperty, inverse, domain and range axioms,
     until nothing new follows. The axioms are read from G and not closed themselves."""
+    g = cut_lineage(g.select(*TRIPLE_COLUMNS).distinct())
     sub = edges(g, RDFS_SUBCLASS).select(F.col("src").alias("c"), F.col("dst").alias("d"))
     subp = edges(g, RDFS_SUBPROPERTY).select(F.col("src").alias("ip"), F.col("dst").alias("q"))
     inv0 = edges(g, OWL_INVERSE)
@@ -150,7 +151,9 @@ def infer(g: DataFrame) -> DataFrame:
         r5 = nonlit.join(rng, nonlit["p"] == rng["ip"]).select(*type_triple(F.col("o"), F.col("c")))
         return reduce(DataFrame.unionByName, [r1, r2, r3, r4, r5])
 
-    total = cut_lineage(g.select(*TRIPLE_COLUMNS).distinct())
+    # The axioms are few; materialise them once so no round derives them from G again.
+    sub, subp, inv, dom, rng = (cut_lineage(x) for x in (sub, subp, inv, dom, rng))
+    total = g
     delta = total
     while True:
         new = step(delta).distinct().join(total, TRIPLE_COLUMNS, "left_anti")

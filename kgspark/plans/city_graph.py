@@ -57,8 +57,14 @@ def graph_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_graph(spark: SparkSession, root: str) -> DataFrame:
-    """G: the distinct triples of every dump line, blank nodes scoped per file."""
-    return load_graph(graph_lines(spark, root))
+    """G: the distinct triples of every dump line, blank nodes scoped per file.
+
+    The lines are parsed once and G is stored in the job's shared folder partitioned by
+    predicate, so that a job using G several times neither parses the text again nor reads
+    predicates it does not ask for (a filter on ``p`` prunes whole folders).
+    """
+    g = load_graph(graph_lines(spark, root))
+    return _write_graph(g, f"{job_dir(spark, 'graph')}/triples", by_predicate=True)
 
 
 def _write_graph(g: DataFrame, path: str, by_predicate: bool = False) -> DataFrame:

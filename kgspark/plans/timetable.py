@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import job_dir, read_table
-from ..functions.dates import clock_seconds, normalize_clock, parse_date
+from ..functions.dates import parse_date, with_clock
 from ..functions.geo import haversine_m
 from ..functions.iri import double_text, iri_encode
 from ..functions.text import trim_ws
@@ -118,10 +118,13 @@ def timetable_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalized_clocks(stop_times: DataFrame) -> DataFrame:
-    """stop_times with arrival and departure normalised to HH:MM:SS plus day offsets."""
-    arr = normalize_clock(F.col("arrival_time"))
-    dep = normalize_clock(F.col("departure_time"))
-    return stop_times.withColumn("_arr", arr).withColumn("_dep", dep)
+    """stop_times with arrival and departure normalised to HH:MM:SS plus day offsets, as
+    structs ``_arr`` and ``_dep`` (text, day_offset)."""
+    out = with_clock(stop_times, "arrival_time", "_arr_text", "_arr_off")
+    out = with_clock(out, "departure_time", "_dep_text", "_dep_off")
+    return out.withColumn("_arr", F.struct(F.col("_arr_text").alias("text"), F.col("_arr_off").alias("day_offset"))).withColumn(
+        "_dep", F.struct(F.col("_dep_text").alias("text"), F.col("_dep_off").alias("day_offset"))).drop(
+        "_arr_text", "_arr_off", "_dep_text", "_dep_off")
 
 
 def clock_normalization(spark: SparkSession, root: str) -> DataFrame:
@@ -272,15 +275,17 @@ def timetable_triples(stops: DataFrame, routes: DataFrame, trips: DataFrame, sto
         literal_triple(t_iri, ONT + "headsign", v("trip_headsign")),
         literal_triple(t_iri, ONT + "service", v("service_id")),
     ])
-    st = stop_times.filter(F.col("stop_sequence").isNotNull())
-    tid = v("trip_id")
-    st_iri = F.when(tid.isNotNull(), F.concat(F.lit(RES + "stoptime/"), iri_encode(tid), F.lit("-"),
-                                              F.col("stop_sequence").cast("string")))
-    arr = normalize_clock(F.col("arrival_time"))["text"]
+    # The largest table: each derived term is computed once per row in its own projection
+    # and then shared by the five triples of the row.
+    st = with_clock(stop_times.filter(F.col("stop_sequence").isNotNull()), "arrival_time", "_arr")
+    st = st.withColumn("_tid", v("trip_id")).withColumn("_sid", v("stop_id"))
+    st = st.withColumn("_iri", F.when(F.col("_tid").isNotNull(), F.concat(
+        F.lit(RES + "stoptime/"), iri_encode(F.col("_tid")), F.lit("-"), F.col("stop_sequence").cast("string"))))
+    tid, arr, st_iri = F.col("_tid"), F.col("_arr"), F.col("_iri")
     st_t = explode_triples(st, [
         iri_triple(st_iri, RDF_TYPE, F.lit(ONT + "StopTime")),
         iri_triple(st_iri, ONT + "trip", iri("trip", tid)),
-        iri_triple(st_iri, ONT + "stop", iri("stop", v("stop_id"))),
+        iri_triple(st_iri, ONT + "stop", iri("stop", F.col("_sid"))),
         literal_triple(st_iri, ONT + "arrival", F.when(arr != "", arr)),
         literal_triple(st_iri, ONT + "sequence", F.col("stop_sequence").cast("string"), XSD_INTEGER),
     ])
@@ -304,9 +309,8 @@ def timetable_to_graph(spark: SparkSession, root: str) -> DataFrame:
 def next_arrivals(spark: SparkSession, root: str, after: str = "08:00:00", k: int = 10) -> DataFrame:
     """For each stop, the next ``k`` distinct (arrival, line, destination) strictly after
     ``after``; arrivals are compared as normalised HH:MM:SS text."""
-    st = _t(spark, root, "stop_times")
-    arr = normalize_clock(F.col("arrival_time"))["text"]
-    cand = st.select("stop_id", "trip_id", arr.alias("arrival_time")).filter(
+    st = _t(spark, root, "stop_times").select("stop_id", "trip_id", "arrival_time")
+    cand = with_clock(st, "arrival_time", "_arr").select("stop_id", "trip_id", F.col("_arr").alias("arrival_time")).filter(
         F.col("arrival_time").rlike(r"^\d{2}:\d{2}:\d{2}$") & (F.col("arrival_time") > after))
     trips = _t(spark, root, "trips").select("trip_id", "route_id", "trip_headsign")
     routes = _t(spark, root, "routes").select("route_id", "route_short_name")
@@ -336,18 +340,23 @@ def route_stops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Trip count and mean scheduled running time between consecutive stops."""
-    st = _t(spark, root, "stop_times").select(
-        "trip_id", "stop_id", "stop_sequence", "arrival_time").distinct()
-    st = st.withColumn("_sec", clock_seconds(F.col("arrival_time"))).filter(
-        F.col("stop_sequence").isNotNull() & F.col("_sec").isNotNull())
-    heads = st.groupBy("trip_id", "stop_sequence").agg(
-        F.min_by(F.struct("stop_id", "_sec"), F.struct("stop_id", "_sec")).alias("_head"))
-    nxt = heads.withColumn("_next", F.lead("_head").over(Window.partitionBy("trip_id").orderBy("stop_sequence"))).filter(
-        F.col("_next").isNotNull()).select("trip_id", "stop_sequence", "_next")
-    pairs = st.join(nxt, ["trip_id", "stop_sequence"])
-    return pairs.groupBy(F.col("stop_id").alias("from_stop_id"), F.col("_next.stop_id").alias("to_stop_id")).agg(
-        F.count("*").alias("trips"), F.avg(F.col("_next._sec") - F.col("_sec")).alias("mean_seconds"))
+    """Trip count and mean scheduled running time between consecutive stops.
+
+    Stop times are grouped once by (trip, sequence): the group's distinct rows and its head
+    (smallest stop, then earliest time) come from one aggregate; a window over each trip's
+    groups gives the next head, and every row of a group pairs with it.
+    """
+    st = _t(spark, root, "stop_times").select("trip_id", "stop_id", "stop_sequence", "arrival_time").filter(
+        F.col("stop_sequence").isNotNull())
+    st = with_clock(st, "arrival_time", "_arr_text", seconds="_sec").drop("_arr_text").filter(F.col("_sec").isNotNull())
+    row = F.struct("stop_id", "_sec", "arrival_time")
+    groups = st.groupBy("trip_id", "stop_sequence").agg(
+        F.collect_set(row).alias("_rows"), F.min(F.struct("stop_id", "_sec")).alias("_head"))
+    nxt = groups.withColumn("_next", F.lead("_head").over(Window.partitionBy("trip_id").orderBy("stop_sequence"))).filter(
+        F.col("_next").isNotNull())
+    pairs = nxt.select(F.explode("_rows").alias("_r"), "_next")
+    return pairs.groupBy(F.col("_r.stop_id").alias("from_stop_id"), F.col("_next.stop_id").alias("to_stop_id")).agg(
+        F.count("*").alias("trips"), F.avg(F.col("_next._sec") - F.col("_r._sec")).alias("mean_seconds"))
 
 
 def trip_od_flows(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
