@@ -255,7 +255,7 @@ def star_chain_match(spark: SparkSession, root: str, district: str = "http://dat
     g = city_graph(spark, root)
     works = gops.triples(g, p=ONT + "worksAt").select(F.col("s").alias("person"), F.col("o").alias("facility"))
     fac_in = gops.triples(g, p=PART_OF).select(F.col("s").alias("facility"), F.col("o").alias("neighbourhood"))
-    nb_in = gops.triples(g, p=PART_OF, o=district).select(F.col("s").alias("neighbourhood"))
+    nb_in = gops.triples(g, p=PART_OF, o=district, o_kind="iri").select(F.col("s").alias("neighbourhood"))
     given = gops.triples(g, p=FOAF + "givenName").select(F.col("s").alias("person"), F.col("o").alias("given"))
     return (
         nb_in.join(fac_in, "neighbourhood")
@@ -272,7 +272,8 @@ def optional_properties(spark: SparkSession, root: str) -> DataFrame:
     people = gops.instances_of(g, PERSON).select(F.col("s").alias("person"))
 
     def prop(p: str, name: str) -> DataFrame:
-        return gops.triples(g, p=p).select(F.col("s").alias("person"), F.col("o").alias(name)).distinct()
+        # G is a set, so each row here is one value (one term) of the property.
+        return gops.triples(g, p=p).select(F.col("s").alias("person"), F.col("o").alias(name))
 
     return (
         people.join(prop(FOAF + "givenName", "given"), "person", "left")
@@ -449,7 +450,7 @@ def link_audit(spark: SparkSession, root: str) -> DataFrame:
     per_s = same.groupBy("s").agg(
         F.max(is_iri.cast("int")).alias("_linked"),
         F.count("*").alias("_links"),
-        F.sum((~(is_iri & web)).cast("int")).alias("_bad"),
+        F.sum(((F.col("o_kind") == "literal") | (is_iri & ~web)).cast("int")).alias("_bad"),
     )
     return types.join(per_s, "s", "left").groupBy("class_iri").agg(
         F.count("*").alias("n_instances"),
@@ -473,8 +474,11 @@ def default_shapes() -> list[dict]:
 
 def validate_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Every shape violation of the graph; no rows means it conforms."""
-    g = city_graph(spark, root)
-    report = run_shapes(g, default_shapes())
+    out = job_dir(spark, "validate_shapes")
+    report = run_shapes(city_graph(spark, root), default_shapes())
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    log.warning("city graph %s the shapes", "conforms to" if report.isEmpty() else "violates")
     return report
 
 

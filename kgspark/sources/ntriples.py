@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import trim_ws
 from ..terms import TRIPLE_COLUMNS, XSD_STRING
 
 _IRI = r'<[^<>"{}|^`\\\x00-\x20]*>'
@@ -50,8 +51,8 @@ def unescape_literal(s: pd.Series) -> pd.Series:
 
 
 def _is_skipped(line: Column) -> Column:
-    t = F.trim(line)
-    return line.isNull() | F.regexp_like(line, F.lit(r"^\s*$")) | t.startswith("#")
+    t = trim_ws(line)
+    return line.isNull() | (t == "") | t.startswith("#")
 
 
 def parse_lines(lines: DataFrame, file_col: str = "file", line_col: str = "line",
