@@ -1,18 +1,14 @@
 """Bulk N-Triples reading and writing.
 
 Lines are parsed with one Java regular expression per line on the executors, so loading is
-a map-only job that splits like any text input. Only literals that contain a backslash
-escape go through a small vectorised Python helper; every other line stays in the JVM.
+a map-only job that splits like any text input. Escapes are decoded with native string
+functions, so no row leaves the JVM.
 """
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.text import trim_ws
 from ..terms import TRIPLE_COLUMNS, XSD_STRING
@@ -26,28 +22,32 @@ LINE_PATTERN = (
 )
 _LIT_PARTS = r'^"(.*)"(?:@([A-Za-z0-9-]+)|\^\^<([^>]*)>)?$'
 
-_ESC = re.compile(r"\\(?:([tbnrf\"'\\])|u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8}))")
-_SIMPLE = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
-
-
-def _unescape_one(s: str | None) -> str | None:
-    if s is None or "\\" not in s:
-        return s
+# An escape sequence, a surrogate pair written as two \u escapes, or a run of other text.
+_ESC_TOKEN = (r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+              r"|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\.|[^\\]+|\\")
+# The one-character escapes of N-Triples and Turtle strings and the characters they stand for.
+_SIMPLE_ESCAPES = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
 
-    def sub(m: re.Match) -> str:
-        if m.group(1):
-            return _SIMPLE[m.group(1)]
-        return chr(int(m.group(2) or m.group(3), 16))
 
-    out = _ESC.sub(sub, s)
-    # Join UTF-16 surrogate pairs written as two \u escapes.
-    return out.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+def _decode_token(tok: Column) -> Column:
+    simple = F.lit(None).cast("string")
+    for ch, out in _SIMPLE_ESCAPES.items():
+        simple = F.when(tok == "\\" + ch, F.lit(out)).otherwise(simple)
+    return (
+        F.when(~tok.startswith("\\"), tok)
+        .when(F.length(tok) == 12, F.decode(F.unhex(F.concat(F.substring(tok, 3, 4), F.substring(tok, 9, 4))), "UTF-16BE"))
+        .when(tok.startswith("\\u") & (F.length(tok) == 6), F.decode(F.unhex(F.substring(tok, 3, 4)), "UTF-16BE"))
+        .when(tok.startswith("\\U") & (F.length(tok) == 10), F.decode(F.unhex(F.substring(tok, 3, 8)), "UTF-32"))
+        .otherwise(F.coalesce(simple, tok))
+    )
 
 
-@F.pandas_udf(T.StringType())
-def unescape_literal(s: pd.Series) -> pd.Series:
-    """Decode N-Triples string escapes (\\t \\b \\n \\r \\f \\" \\' \\\\ \\uXXXX \\UXXXXXXXX)."""
-    return s.map(_unescape_one)
+def unescape_literal(c: Column) -> Column:
+    """Decode string escapes (\\t \\b \\n \\r \\f \\" \\' \\\\ \\uXXXX \\UXXXXXXXX, surrogate pairs
+    joined) with native functions: the text is cut into escape and plain tokens, each escape
+    is decoded from its hexadecimal code, and the tokens are joined again."""
+    toks = F.regexp_extract_all(c, F.lit(_ESC_TOKEN), 0)
+    return F.when(c.contains("\\"), F.array_join(F.transform(toks, _decode_token), "")).otherwise(c)
 
 
 def _is_skipped(line: Column) -> Column:
@@ -108,11 +108,10 @@ def parse_lines(lines: DataFrame, file_col: str = "file", line_col: str = "line"
 
 
 def _decode_escapes(triples: DataFrame) -> DataFrame:
-    """Decode escapes only in literals that hold a backslash; the rest never leaves the JVM."""
-    has_esc = (F.col("o_kind") == "literal") & F.col("o").contains("\\")
-    plain = triples.filter(~has_esc)
-    escaped = triples.filter(has_esc).withColumn("o", unescape_literal(F.col("o")))
-    return plain.unionByName(escaped).select(*TRIPLE_COLUMNS)
+    """Decode escapes in literals; only literals holding a backslash do any work."""
+    is_lit = F.col("o_kind") == "literal"
+    return triples.withColumn("o", F.when(is_lit, unescape_literal(F.col("o"))).otherwise(F.col("o"))).select(
+        *TRIPLE_COLUMNS)
 
 
 def load_graph(lines: DataFrame) -> DataFrame:

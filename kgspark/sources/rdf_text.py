@@ -195,9 +195,8 @@ def parse_turtle_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(kind == "literal", F.lower(lang)).otherwise(F.lit("")).alias("o_lang"),
     )
     complete = F.col("s").isNotNull() & F.col("p").isNotNull() & F.col("o").isNotNull() & F.col("o_dt").isNotNull()
-    has_esc = (F.col("o_kind") == "literal") & F.col("o").contains("\\")
-    ok = triples.filter(complete)
-    decoded = ok.filter(~has_esc).unionByName(ok.filter(has_esc).withColumn("o", unescape_literal(F.col("o"))))
+    lit = F.col("o_kind") == "literal"
+    decoded = triples.filter(complete).withColumn("o", F.when(lit, unescape_literal(F.col("o"))).otherwise(F.col("o")))
     return decoded.select(*TRIPLE_COLUMNS), rejects
 
 

@@ -125,3 +125,48 @@ def test_rdfs_inference(spark):
                    ("x", "q", "lit")]:
         assert triple in got
     assert ("lit", t, "R") not in got and ("A", t, "C") not in got
+
+
+def _python_parse(lines):
+    """Brute-force N-Triples parse of (file, line) pairs with Python regular expressions."""
+    import re
+
+    iri = r'<[^<>"{}|^`\\\x00-\x20]*>'
+    bn = r"_:[A-Za-z0-9_](?:[A-Za-z0-9_.\-]*[A-Za-z0-9_\-])?"
+    st = r'"(?:[^"\\\r\n]|\\[tbnrf"\'\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*"'
+    lit = st + r"(?:@([A-Za-z]+(?:-[A-Za-z0-9]+)*)|\^\^(" + iri + "))?"
+    pat = re.compile(rf"^\s*({iri}|{bn})[ \t]*({iri})[ \t]*({iri}|{bn}|{lit})[ \t]*\.\s*(?:#.*)?$")
+    esc = re.compile(r"\\(?:([tbnrf\"'\\])|u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8}))")
+    simple = {"t": "\t", "b": "\b", "n": "\n", "r": "\r", "f": "\f", '"': '"', "'": "'", "\\": "\\"}
+
+    def unesc(s):
+        out = esc.sub(lambda m: simple[m.group(1)] if m.group(1) else chr(int(m.group(2) or m.group(3), 16)), s)
+        return out.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+    out = set()
+    for f, line in lines:
+        t = line.strip()
+        m = pat.match(line)
+        if t == "" or t.startswith("#") or not m:
+            continue
+        h = hashlib.md5(f.encode()).hexdigest()
+
+        def node(x):
+            return x[1:-1] if x.startswith("<") else f"{x}_{h}"
+
+        s, p, o = m.group(1), m.group(2), m.group(3)
+        if o.startswith('"'):
+            lm = re.match(r'^"(.*)"(?:@([A-Za-z0-9-]+)|\^\^<([^>]*)>)?$', o, re.S)
+            lang, dt = lm.group(2) or "", lm.group(3) or ""
+            out.add((node(s), p[1:-1], unesc(lm.group(1)), "literal",
+                     "" if lang else (dt or "http://www.w3.org/2001/XMLSchema#string"), lang.lower()))
+        else:
+            out.add((node(s), p[1:-1], node(o), "iri" if o.startswith("<") else "bnode", "", ""))
+    return out
+
+
+def test_graph_load_equals_python_parse(spark, small_dir):
+    from kgspark.plans.city_graph import city_graph
+
+    raw = spark.read.parquet(f"{small_dir}/graph_lines.parquet").select("file", "line").collect()
+    assert {tuple(r) for r in city_graph(spark, small_dir).collect()} == _python_parse([tuple(r) for r in raw])
