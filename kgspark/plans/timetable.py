@@ -275,21 +275,29 @@ def timetable_triples(stops: DataFrame, routes: DataFrame, trips: DataFrame, sto
         literal_triple(t_iri, ONT + "headsign", v("trip_headsign")),
         literal_triple(t_iri, ONT + "service", v("service_id")),
     ])
-    # The largest table: each derived term is computed once per row in its own projection
-    # and then shared by the five triples of the row.
+    # The largest table. Its triples depend on (trip, sequence) alone or on (trip, sequence)
+    # and one stop or one arrival, so the rows are grouped once by (trip, sequence), with the
+    # distinct stops and arrivals collected, and every triple is emitted exactly once: the
+    # shuffle moves compact keys and no distinct runs over the triple strings.
     st = with_clock(stop_times.filter(F.col("stop_sequence").isNotNull()), "arrival_time", "_arr")
-    st = st.withColumn("_tid", v("trip_id")).withColumn("_sid", v("stop_id"))
-    st = st.withColumn("_iri", F.when(F.col("_tid").isNotNull(), F.concat(
-        F.lit(RES + "stoptime/"), iri_encode(F.col("_tid")), F.lit("-"), F.col("stop_sequence").cast("string"))))
-    tid, arr, st_iri = F.col("_tid"), F.col("_arr"), F.col("_iri")
-    st_t = explode_triples(st, [
+    st = st.select(v("trip_id").alias("_tid"), "stop_sequence", v("stop_id").alias("_sid"),
+                   F.when(F.col("_arr") != "", F.col("_arr")).alias("_arr")).filter(F.col("_tid").isNotNull())
+    groups = st.groupBy("_tid", "stop_sequence").agg(F.collect_set("_sid").alias("_sids"),
+                                                     F.collect_set("_arr").alias("_arrs"))
+    groups = groups.withColumn("_iri", F.concat(
+        F.lit(RES + "stoptime/"), iri_encode(F.col("_tid")), F.lit("-"), F.col("stop_sequence").cast("string")))
+    st_iri = F.col("_iri")
+    st_head = explode_triples(groups, [
         iri_triple(st_iri, RDF_TYPE, F.lit(ONT + "StopTime")),
-        iri_triple(st_iri, ONT + "trip", iri("trip", tid)),
-        iri_triple(st_iri, ONT + "stop", iri("stop", F.col("_sid"))),
-        literal_triple(st_iri, ONT + "arrival", F.when(arr != "", arr)),
+        iri_triple(st_iri, ONT + "trip", iri("trip", F.col("_tid"))),
         literal_triple(st_iri, ONT + "sequence", F.col("stop_sequence").cast("string"), XSD_INTEGER),
     ])
-    return reduce(DataFrame.unionByName, [stop_t, route_t, trip_t, st_t]).distinct()
+    st_stops = explode_triples(groups.select("_iri", F.explode("_sids").alias("_sid")),
+                               [iri_triple(st_iri, ONT + "stop", iri("stop", F.col("_sid")))])
+    st_arrs = explode_triples(groups.select("_iri", F.explode("_arrs").alias("_a")),
+                              [literal_triple(st_iri, ONT + "arrival", F.col("_a"))])
+    small = reduce(DataFrame.unionByName, [stop_t, route_t, trip_t]).distinct()
+    return reduce(DataFrame.unionByName, [small, st_head, st_stops, st_arrs])
 
 
 def timetable_to_graph(spark: SparkSession, root: str) -> DataFrame:
