@@ -130,8 +130,12 @@ def _two_digits(x: Column) -> Column:
 def with_clock(df, col: str, text: str, offset: str | None = None, seconds: str | None = None):
     """``df`` with the clock text of ``col`` normalised (see :func:`normalize_clock`) into
     column ``text``, and optionally its day offset and its seconds since the start of the
-    service day (not wrapped). The text is trimmed and matched once per row in a projection
-    of its own, and the parts are read from that single match."""
+    service day (not wrapped).
+
+    The text is trimmed and matched once per row in a projection of its own, and the parts
+    are read from that single match. The results come out of a one-row generator, so a later
+    filter on them stays above it instead of being pushed down with the whole parse inlined.
+    """
     tmp_t, tmp_p = f"_{text}_trim", f"_{text}_parts"
     out = df.withColumn(tmp_t, trim_ws(F.col(col)))
     t = F.col(tmp_t)
@@ -142,10 +146,11 @@ def with_clock(df, col: str, text: str, offset: str | None = None, seconds: str
     ok = F.coalesce(h.isNotNull() & m.isNotNull() & s.isNotNull(), F.lit(False))
     out = out.withColumn(tmp_p, F.when(ok, F.struct(h.alias("h"), m.alias("m"), s.alias("s"))))
     p = F.col(tmp_p)
-    out = out.withColumn(text, F.when(p.isNull(), t).otherwise(
-        F.concat_ws(":", _two_digits(F.pmod(p["h"], F.lit(24))), _two_digits(p["m"]), _two_digits(p["s"]))))
+    fields = [F.when(p.isNull(), t).otherwise(
+        F.concat_ws(":", _two_digits(F.pmod(p["h"], F.lit(24))), _two_digits(p["m"]), _two_digits(p["s"]))).alias(text)]
     if offset:
-        out = out.withColumn(offset, F.when(p.isNotNull(), F.floor(p["h"] / F.lit(24)).cast("int")))
+        fields.append(F.when(p.isNotNull(), F.floor(p["h"] / F.lit(24)).cast("int")).alias(offset))
     if seconds:
-        out = out.withColumn(seconds, p["h"] * 3600 + p["m"] * 60 + p["s"])
-    return out.drop(tmp_t, tmp_p)
+        fields.append((p["h"] * 3600 + p["m"] * 60 + p["s"]).alias(seconds))
+    keep = [c for c in df.columns if c not in {text, offset, seconds}]
+    return out.select(*keep, F.inline(F.array(F.struct(*fields))))
