@@ -58,16 +58,21 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8",
     )
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | list[str], sep: str = ",", encoding: str = "UTF-8",
+             multiline: bool = True) -> DataFrame:
     """Header CSV as text columns. A leading byte-order mark is dropped from the first column
-    name; empty text and missing values both read as NULL. Quoted fields may span lines."""
+    name; empty text and missing values both read as NULL.
+
+    With ``multiline`` quoted fields may span lines, but each file is then read by a single
+    task; for large files known to hold no line breaks inside values, pass False so that
+    files split across tasks."""
     df = (
         spark.read.option("header", "true")
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", encoding)
-        .option("multiLine", "true")
+        .option("multiLine", str(multiline).lower())
         .option("inferSchema", "false")
         .csv(paths)
     )
