@@ -464,3 +464,40 @@ def _with_haversine(sql: str) -> str:
 
 
 DEVICE_SITE_LINKS_SQL = _with_haversine(DEVICE_SITE_LINKS_SQL)
+
+COUNTS_WEATHER_ASOF_SQL = """
+WITH r AS (
+  SELECT device_id,
+         TRY_CAST(regexp_extract(lat_long, '^\\s*\\(?\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*,\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*\\)?\\s*$', 1) AS DOUBLE) AS lat,
+         TRY_CAST(regexp_extract(lat_long, '^\\s*\\(?\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*,\\s*([+-]?(\\d+\\.?\\d*|\\.\\d+))\\s*\\)?\\s*$', 3) AS DOUBLE) AS lon
+  FROM weather_readings),
+d AS (SELECT device_id, median(lat) AS d_lat, median(lon) AS d_lon FROM r
+      WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY device_id),
+links AS (SELECT s.location_id, d.device_id FROM sensor_sites s, d
+          WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL AND {hav} <= 500),
+lt AS (SELECT id, location_id, total,
+              CAST(""" + COUNT_DATE_SQL.format(c="date") + """ AS TIMESTAMP) + to_hours(hour) AS t_local
+       FROM sensor_counts
+       WHERE location_id IN (SELECT location_id FROM links) AND total IS NOT NULL AND hour BETWEEN 0 AND 23),
+lf AS (SELECT * FROM lt WHERE t_local IS NOT NULL),
+rt AS (SELECT device_id, air_temperature AS temperature, CAST(timezone('Europe/Madrid', time) AS TIMESTAMP) AS wt
+       FROM weather_readings
+       WHERE device_id IN (SELECT device_id FROM links) AND air_temperature IS NOT NULL),
+pairs AS (SELECT lf.id, lf.location_id, lf.t_local, lf.total, rt.temperature, rt.device_id, rt.wt,
+                 abs(epoch(rt.wt) - epoch(lf.t_local)) AS gap
+          FROM lf JOIN rt ON rt.wt BETWEEN lf.t_local - INTERVAL 30 MINUTE AND lf.t_local + INTERVAL 30 MINUTE)
+SELECT id, location_id, t_local, total AS count, temperature, device_id, wt AS weather_time FROM pairs
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY gap, wt, device_id, temperature) = 1
+"""
+COUNTS_WEATHER_ASOF_SQL = _with_haversine(COUNTS_WEATHER_ASOF_SQL)
+
+DAILY_COUNT_TEMPERATURE_CORRELATION_SQL = """
+WITH p AS (""" + COUNTS_WEATHER_ASOF_SQL + """),
+daily AS (SELECT CAST(t_local AS DATE) AS day, avg(count) AS ped_mean, avg(temperature) AS temp_mean, count(*) AS n_obs
+          FROM p GROUP BY 1)
+SELECT day, ped_mean, temp_mean, n_obs,
+       (SELECT CASE WHEN count(*) < 2 OR stddev_samp(ped_mean) = 0 OR stddev_samp(temp_mean) = 0 THEN NULL
+                    ELSE covar_samp(ped_mean, temp_mean) / (stddev_samp(ped_mean) * stddev_samp(temp_mean)) END
+        FROM daily) AS correlation
+FROM daily
+"""

@@ -594,3 +594,53 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY stop_id ORDER BY arrival_ti
                                          trip_headsign NULLS LAST) AS INTEGER) AS rank FROM k)
 SELECT stop_id, rank, arrival_time, route_short_name, trip_headsign FROM r WHERE rank <= 10
 """
+
+_TRIM_SQL = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+CALENDAR_ISO_DATES_SQL = """
+WITH c AS (
+  SELECT *, """ + _TRIM_SQL.format(c="start_date") + """ AS s, """ + _TRIM_SQL.format(c="end_date") + """ AS e
+  FROM service_calendar),
+d AS (
+  SELECT """ + _TRIM_SQL.format(c="service_id") + """ AS service_id, monday, tuesday, wednesday, thursday, friday,
+         saturday, sunday,
+         CASE WHEN s ~ '^[0-9]{8}$' THEN CAST(try_strptime(s, '%Y%m%d') AS DATE)
+              WHEN s ~ '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$' THEN CAST(try_strptime(s, '%d/%m/%Y') AS DATE) END AS start_date,
+         CASE WHEN e ~ '^[0-9]{8}$' THEN CAST(try_strptime(e, '%Y%m%d') AS DATE)
+              WHEN e ~ '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$' THEN CAST(try_strptime(e, '%d/%m/%Y') AS DATE) END AS end_date
+  FROM c)
+SELECT *, coalesce(start_date <= end_date, false) AS valid FROM d
+"""
+
+TIMETABLE_FLATTEN_SQL = """
+SELECT """ + ", ".join(
+    _TRIM_SQL.format(c=c) + f" AS {c.split('.')[-1]}" if c.split(".")[-1] in (
+        "trip_id", "route_id", "service_id", "trip_headsign", "shape_id", "route_short_name", "route_long_name",
+        "stop_id", "stop_name") else c
+    for c in ["t.trip_id", "t.route_id", "t.service_id", "t.trip_headsign", "t.direction_id", "t.shape_id",
+              "r.route_short_name", "r.route_long_name", "r.route_type", "st.stop_id", "s.stop_name", "s.stop_lat",
+              "s.stop_lon"]
+) + """,
+       """ + _TRIM_SQL.format(c=_clock_sql("st.arrival_time")[0]) + """ AS arrival_time,
+       """ + _TRIM_SQL.format(c=_clock_sql("st.departure_time")[0]) + """ AS departure_time,
+       st.stop_sequence, s.wheelchair_boarding
+FROM trips t
+LEFT JOIN routes r ON t.route_id = r.route_id
+LEFT JOIN stop_times st ON t.trip_id = st.trip_id
+LEFT JOIN stops s ON st.stop_id = s.stop_id
+"""
+
+STOP_AREA_LINKING_SQL = """
+WITH s AS (SELECT DISTINCT stop_id, stop_lat, stop_lon FROM stops),
+k AS (SELECT id, lat, lon, coalesce(labels['es'].value, labels['en'].value, name) AS area FROM kb_entities
+      WHERE lat IS NOT NULL AND lon IS NOT NULL),
+d AS (SELECT s.stop_id, k.id, k.area, """ + HAVERSINE_SQL.format(lat1="s.stop_lat", lon1="s.stop_lon", lat2="k.lat",
+                                                                 lon2="k.lon") + """ AS dist
+      FROM s, k WHERE s.stop_lat IS NOT NULL AND s.stop_lon IS NOT NULL),
+best AS (SELECT * FROM d WHERE dist <= 10000 QUALIFY row_number() OVER (PARTITION BY stop_id ORDER BY dist, id) = 1),
+linked AS (SELECT DISTINCT s.stop_id, best.area AS area_name, best.id AS area_code,
+                  CASE WHEN best.id IS NOT NULL THEN 'http://kb.example.net/entity/' || best.id END AS kb_iri,
+                  best.dist AS distance_m
+           FROM s LEFT JOIN best ON s.stop_id = best.stop_id)
+SELECT * FROM linked WHERE area_code IS NOT NULL OR stop_id IN (SELECT stop_id FROM stop_times)
+"""

@@ -10,7 +10,7 @@ def norm(v):
     import datetime as dt
 
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
@@ -21,11 +21,28 @@ def norm(v):
 
 
 def _key(r):
-    return tuple((x is None, str(type(x)), str(x)) for x in r)
+    return tuple((x is None, str(type(x)), str(round(x, 3)) if isinstance(x, float) else str(x)) for x in r)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+class Bag(list):
+    """Rows sorted by a rounded key; equality allows float differences of summation order."""
+
+    def __eq__(self, other):
+        return len(self) == len(other) and all(_close(tuple(a), tuple(b)) for a, b in zip(self, other))
+
+    __hash__ = None
 
 
 def bag(rows) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=_key)
+    return Bag(sorted((tuple(norm(x) for x in r) for r in rows), key=_key))
 
 
 def duckdb_rows(folder: str, sql: str) -> list:
