@@ -4,17 +4,4 @@ Every operator is a plain function from DataFrames to DataFrames built from nati
 expressions, so Catalyst plans and runs the work. See README.md for the module map.
 """
 
-from __future__ import annotations
-
-import sys
-
-try:
-    # Ship the few vectorised Python helpers by value, so executors need not have the package
-    # installed (the same effect as adding it with --py-files).
-    from pyspark import cloudpickle as _cloudpickle
-
-    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except Exception:
-    pass
-
 __all__ = ["config", "terms"]
