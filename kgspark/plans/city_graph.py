@@ -18,6 +18,7 @@ from ..functions.geo import repair_coordinate
 from ..functions.iri import KB_HOST_PATTERN, kb_id_from_iri, local_name
 from ..functions.text import strip_accents, trim_ws, try_cast
 from ..operators import graph as gops
+from ..operators import patterns as pat
 from ..operators.entities import facility_table as build_facility_table
 from ..operators.quality import validate_shapes as run_shapes
 from ..sources.ntriples import load_graph, parse_lines, write_ntriples
@@ -251,36 +252,29 @@ def bag_union(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_chain_match(spark: SparkSession, root: str, district: str = "http://data.example.org/resource/place/D1") -> DataFrame:
-    """People working at a facility inside a neighbourhood of ``district``, with given names."""
+    """People working at a facility inside a neighbourhood of ``district``, with given names.
+
+    The most selective pattern (the constant district) comes first, so each later join
+    starts from a small set of bindings.
+    """
     g = city_graph(spark, root)
-    works = gops.triples(g, p=ONT + "worksAt").select(F.col("s").alias("person"), F.col("o").alias("facility"))
-    fac_in = gops.triples(g, p=PART_OF).select(F.col("s").alias("facility"), F.col("o").alias("neighbourhood"))
-    nb_in = gops.triples(g, p=PART_OF, o=district, o_kind="iri").select(F.col("s").alias("neighbourhood"))
-    given = gops.triples(g, p=FOAF + "givenName").select(F.col("s").alias("person"), F.col("o").alias("given"))
-    return (
-        nb_in.join(fac_in, "neighbourhood")
-        .join(works, "facility")
-        .join(given, "person")
-        .select("person", "facility", "neighbourhood", "given")
-        .distinct()
-    )
+    solutions = pat.match(g, [
+        ("?neighbourhood", PART_OF, district),
+        ("?facility", PART_OF, "?neighbourhood"),
+        ("?person", ONT + "worksAt", "?facility"),
+        ("?person", FOAF + "givenName", "?given"),
+    ])
+    return solutions.select("person", "facility", "neighbourhood", "given").distinct()
 
 
 def optional_properties(spark: SparkSession, root: str) -> DataFrame:
-    """Every person with optional given name, family name and mailbox (NULL where missing)."""
+    """Every person with optional given name, family name and mailbox (NULL where missing);
+    each property is its own optional group, so a person gets one row per combination."""
     g = city_graph(spark, root)
     people = gops.instances_of(g, PERSON).select(F.col("s").alias("person"))
-
-    def prop(p: str, name: str) -> DataFrame:
-        # G is a set, so each row here is one value (one term) of the property.
-        return gops.triples(g, p=p).select(F.col("s").alias("person"), F.col("o").alias(name))
-
-    return (
-        people.join(prop(FOAF + "givenName", "given"), "person", "left")
-        .join(prop(FOAF + "familyName", "family"), "person", "left")
-        .join(prop(FOAF + "mbox", "mbox"), "person", "left")
-        .select("person", "given", "family", "mbox")
-    )
+    for prop, var in ((FOAF + "givenName", "?given"), (FOAF + "familyName", "?family"), (FOAF + "mbox", "?mbox")):
+        people = pat.optional(people, g, [("?person", prop, var)])
+    return people.select("person", "given", "family", "mbox")
 
 
 def first_value_per_subject(spark: SparkSession, root: str) -> DataFrame:

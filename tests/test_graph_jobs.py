@@ -197,3 +197,30 @@ def test_first_value_and_fixed_path(spark, small_dir, triples):
     part = [(s, o) for s, p, o, k, _, _ in triples if p == O + "partOf" and k != "literal"]
     want = {(a, d) for a, b in part for c, d in part if b == c}
     assert {tuple(r) for r in cg.fixed_path(spark, small_dir).collect()} == want
+
+
+def test_star_chain_and_optional(spark, small_dir, triples):
+    foaf = "http://xmlns.com/foaf/0.1/"
+    d = "http://data.example.org/resource/place/D1"
+    part = {(s, o) for s, p, o, k, _, _ in triples if p == O + "partOf"}
+    nbs = {s for s, o in part if o == d}
+    works = [(s, o) for s, p, o, k, _, _ in triples if p == O + "worksAt"]
+    given = defaultdict(set)
+    family, mbox = defaultdict(set), defaultdict(set)
+    for s, p, o, k, _, _ in triples:
+        if p == foaf + "givenName":
+            given[s].add(o)
+        if p == foaf + "familyName":
+            family[s].add(o)
+        if p == foaf + "mbox":
+            mbox[s].add(o)
+    want = {(pe, f, n, g) for pe, f in works for (f2, n) in part if f2 == f and n in nbs for g in given[pe]}
+    assert {tuple(r) for r in cg.star_chain_match(spark, small_dir).collect()} == want
+    rows = []
+    for pe in instances(triples, O + "Person"):
+        for g in sorted(given[pe]) or [None]:
+            for f in sorted(family[pe]) or [None]:
+                for m in sorted(mbox[pe]) or [None]:
+                    rows.append((pe, g, f, m))
+    got = sorted((tuple(r) for r in cg.optional_properties(spark, small_dir).collect()), key=str)
+    assert got == sorted(rows, key=str)
