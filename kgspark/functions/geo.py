@@ -62,3 +62,14 @@ def repair_coordinate(c: Column | str, int_digits: int, limit: float) -> Column:
     num = F.when(ok, try_cast(text, "double"))
     num = F.when(neg, -num).otherwise(num)
     return F.when(F.abs(num) <= F.lit(limit), num)
+
+
+def to_number(c: Column | str, kind: str = "double", scale: float | None = None, modulo: float | None = None) -> Column:
+    """Text or number cast to ``bigint``, ``double`` or a ``decimal(p,s)`` type; a value that
+    does not parse is NULL. ``scale`` multiplies and ``modulo`` wraps the result."""
+    out = try_cast(c, kind)
+    if scale is not None:
+        out = out * F.lit(scale)
+    if modulo is not None:
+        out = F.pmod(out, F.lit(modulo))
+    return out

@@ -154,3 +154,19 @@ def fixed_width(c: Column | str, widths: list[int]) -> list[Column]:
         out.append(F.substring(c, pos, w))
         pos += w
     return out
+
+
+def format_phone(c: Column | str) -> Column:
+    """A nine-digit phone number (after removing spaces, dots and dashes) grouped in threes;
+    other values are kept as they are."""
+    digits = F.regexp_replace(_col(c), r"[\s.\-]", "")
+    grouped = F.regexp_replace(digits, r"^(\d{3})(\d{3})(\d{3})$", "$1 $2 $3")
+    return F.when(digits.rlike(r"^\d{9}$"), grouped).otherwise(_col(c))
+
+
+def with_scheme(c: Column | str, scheme: str = "https://") -> Column:
+    """A web address with ``scheme`` added when it does not start with ``http``; blank gives
+    NULL."""
+    c = _col(c)
+    return F.when(c.isNull() | (trim_ws(c) == ""), F.lit(None)).when(c.startswith("http"), c).otherwise(
+        F.concat(F.lit(scheme), c))

@@ -117,3 +117,30 @@ def drop_index_column(df: DataFrame, order: list[str]) -> DataFrame:
     numbered = with_row_index(df.select(v.alias("_v"), *[F.col(c) for c in order]), order, "_pos")
     bad = numbered.filter(F.col("_v").isNull() | (F.col("_v") != F.col("_pos")))
     return df if not bad.isEmpty() else df.drop(first)
+
+
+def mass_edit(df: DataFrame, col: str, edits: DataFrame, key: Column | None = None, where: Column | None = None
+              ) -> DataFrame:
+    """Many-to-one recoding: ``edits`` has (``_key``, ``_value``); a row whose key (``key``,
+    by default the column itself) equals an edit key takes the edit's value, on the rows
+    selected by ``where``. The edit table is one row per key, so the join adds no rows; a
+    small table is broadcast by the adaptive planner after measuring it."""
+    k = key if key is not None else F.col(col)
+    out = df.withColumn("_key", k).join(edits.select("_key", "_value"), "_key", "left")
+    chosen = F.coalesce(F.col("_value"), F.col(col))
+    if where is not None:
+        chosen = F.when(F.coalesce(where, F.lit(False)), chosen).otherwise(F.col(col))
+    return out.withColumn(col, chosen).drop("_key", "_value")
+
+
+def filter_period(df: DataFrame, ts: str, year: int, month: int, tz: str) -> DataFrame:
+    """Rows whose instant ``ts`` falls in one calendar month of zone ``tz``. The local month
+    bounds are turned into instants once, so the filter is a plain range on the stored
+    column and reaches the Parquet scan."""
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    z = ZoneInfo(tz)
+    lo = dt.datetime(year, month, 1, tzinfo=z).astimezone(dt.timezone.utc)
+    hi = dt.datetime(year + (month == 12), month % 12 + 1, 1, tzinfo=z).astimezone(dt.timezone.utc)
+    return df.filter((F.col(ts) >= F.lit(lo)) & (F.col(ts) < F.lit(hi)))

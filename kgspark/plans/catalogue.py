@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import read_table
-from ..functions.text import classify_keywords, fold, trim_ws, try_cast
+from ..functions.text import classify_keywords, fold, trim_ws, try_cast, with_scheme
+from ..operators.recipe import mass_edit
 
 CLAIMS_SCHEMA = "map<string, array<struct<value: string, year: string>>>"
 
@@ -105,9 +106,7 @@ def format_contact(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue web addresses with a scheme added where they lack one."""
     w = extract_claims_of(kb(spark, root)).select("id", "website")
     site = F.col("website")
-    fixed = F.when(site.isNull() | (site == ""), F.lit(None)).when(site.startswith("http"), site).otherwise(
-        F.concat(F.lit("https://"), site))
-    return w.select("id", fixed.alias("website"))
+    return w.select("id", F.when(site != "", with_scheme(site)).alias("website"))
 
 
 def stop_name_values(spark: SparkSession, root: str) -> DataFrame:
@@ -148,10 +147,9 @@ def district_edits(entities: DataFrame) -> DataFrame:
 def recode_districts(accidents: DataFrame, entities: DataFrame) -> DataFrame:
     """Accidents with ``district`` recoded to the catalogue's canonical name and the stored
     value kept as ``district_raw``. The edit table is one row per catalogue district."""
-    edits = district_edits(entities)
-    a = accidents.withColumn("_key", fold(F.col("district")))
-    return a.join(edits, "_key", "left").withColumn("district_raw", F.col("district")).withColumn(
-        "district", F.coalesce(F.col("_canon"), F.col("district"))).drop("_key", "_canon")
+    edits = district_edits(entities).select("_key", F.col("_canon").alias("_value"))
+    a = accidents.withColumn("district_raw", F.col("district"))
+    return mass_edit(a, "district", edits, key=fold(F.col("district")))
 
 
 def mass_edit_districts(spark: SparkSession, root: str) -> DataFrame:

@@ -10,15 +10,17 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import job_dir, read_table
 from ..functions.geo import repair_coordinate
 from ..functions.iri import KB_HOST_PATTERN, kb_id_from_iri, local_name
-from ..functions.text import strip_accents, trim_ws, try_cast
+from ..functions.text import strip_accents, try_cast
+from ..operators import aggregates as agg
 from ..operators import graph as gops
 from ..operators import patterns as pat
+from ..operators.linking import canonical_links, complete_missing, link_by_keys
 from ..operators.entities import facility_table as build_facility_table
 from ..operators.quality import validate_shapes as run_shapes
 from ..sources.ntriples import load_graph, parse_lines, write_ntriples
@@ -317,28 +319,21 @@ def facility_table(spark: SparkSession, root: str) -> DataFrame:
 
 def busy_neighbourhoods(spark: SparkSession, root: str, min_count: int = 50) -> DataFrame:
     """Neighbourhoods holding more than ``min_count`` facilities."""
-    ft = facility_table(spark, root)
-    return (
-        ft.filter(F.col("neighbourhood").isNotNull())
-        .groupBy("neighbourhood")
-        .agg(F.count("*").alias("facilities"))
-        .filter(F.col("facilities") > min_count)
-    )
+    ft = facility_table(spark, root).filter(F.col("neighbourhood").isNotNull())
+    return agg.having(agg.count_by(ft, ["neighbourhood"], name="facilities"), F.col("facilities") > min_count)
 
 
 def sample_per_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
     """A repeatable sample label and kind per neighbourhood (the smallest of each)."""
-    ft = facility_table(spark, root)
-    return ft.filter(F.col("neighbourhood").isNotNull()).groupBy("neighbourhood").agg(
-        F.min("label").alias("sample_label"), F.min("kind").alias("sample_kind"))
+    ft = facility_table(spark, root).filter(F.col("neighbourhood").isNotNull())
+    return agg.sample_by(ft.select("neighbourhood", F.col("label").alias("sample_label"),
+                                   F.col("kind").alias("sample_kind")), ["neighbourhood"], ["sample_label", "sample_kind"])
 
 
 def neighbourhood_kinds_concat(spark: SparkSession, root: str) -> DataFrame:
     """The sorted distinct facility kinds of each neighbourhood, joined with ', '."""
-    ft = facility_table(spark, root)
-    kinds = ft.filter(F.col("neighbourhood").isNotNull()).groupBy("neighbourhood").agg(
-        F.array_sort(F.collect_set("kind")).alias("_k"))
-    return kinds.select("neighbourhood", F.array_join("_k", ", ").alias("kinds"), F.size("_k").cast("int").alias("n_kinds"))
+    ft = facility_table(spark, root).filter(F.col("neighbourhood").isNotNull())
+    return agg.group_concat(ft, ["neighbourhood"], "kind", ", ", name="kinds")
 
 
 def _ranked_page(df: DataFrame, order: list, page: int, size: int) -> DataFrame:
@@ -549,34 +544,27 @@ def repair_coordinates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canonical_kb_links(spark: SparkSession, root: str) -> DataFrame:
-    """Catalogue id and canonical IRI behind every spelling of an owl:sameAs link."""
+    """Catalogue id and canonical IRI behind every spelling of an owl:sameAs link; only IRI
+    objects can carry an id."""
     g = city_graph(spark, root)
     same = g.filter(F.col("p") == OWL_SAMEAS).select(
         "s", F.col("o").alias("target"), F.col("o_kind").alias("target_kind")).distinct()
-    kb_id = F.when(F.col("target_kind") == "iri", kb_id_from_iri(F.col("target"), KB_HOST_PATTERN))
-    links = same.withColumn("kb_id", kb_id)
-    ids = read_table(spark, root, "kb_entities").select(F.col("id").alias("kb_id")).distinct().withColumn("_in", F.lit(True))
-    return links.join(ids, "kb_id", "left").select(
-        "s", "target", "target_kind", "kb_id",
-        F.when(F.col("kb_id").isNotNull(), F.concat(F.lit(KB_ENTITY), F.col("kb_id"))).alias("canonical_iri"),
-        F.coalesce(F.col("_in"), F.lit(False)).alias("in_catalog"),
-    )
-
+    same = same.withColumn("_iri", F.when(F.col("target_kind") == "iri", F.col("target")))
+    out = canonical_links(same, "_iri", KB_ENTITY, KB_HOST_PATTERN, read_table(spark, root, "kb_entities"))
+    return out.select("s", "target", "target_kind", "kb_id", "canonical_iri", "in_catalog")
 
-def _person_keys(g: DataFrame, prefix: str) -> DataFrame:
-    def norm(c):
-        return strip_accents(F.lower(trim_ws(c)))
 
-    given = g.filter((F.col("p") == FOAF + "givenName") & F.col("s").startswith(prefix)).select("s", norm(F.col("o")).alias("given"))
-    family = g.filter((F.col("p") == FOAF + "familyName") & F.col("s").startswith(prefix)).select("s", norm(F.col("o")).alias("family"))
-    return given.join(family, "s").distinct()
+LOCAL_PEOPLE = "http://data.example.org/resource/person/"
+STAFF_PEOPLE = "http://staff.example.net/id/"
+NAME_KEYS = [FOAF + "givenName", FOAF + "familyName"]
 
 
 def people_links(g: DataFrame) -> DataFrame:
     """(left_iri, right_iri) of people whose given and family names agree after normalisation."""
-    left = _person_keys(g, "http://data.example.org/resource/person/").withColumnRenamed("s", "left_iri")
-    right = _person_keys(g, "http://staff.example.net/id/").withColumnRenamed("s", "right_iri")
-    return left.join(right, ["given", "family"]).select("left_iri", "right_iri").distinct()
+    subjects = g.select("s").distinct()
+    left = subjects.filter(F.col("s").startswith(LOCAL_PEOPLE))
+    right = subjects.filter(F.col("s").startswith(STAFF_PEOPLE))
+    return link_by_keys(g, left, right, NAME_KEYS)
 
 
 def people_link_by_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -594,13 +582,7 @@ def people_link_by_keys(spark: SparkSession, root: str) -> DataFrame:
 def people_completion(spark: SparkSession, root: str) -> DataFrame:
     """Names and mailboxes copied from linked staff records to people who have none."""
     g = city_graph(spark, root)
-    links = people_links(g)
-    props = [FOAF + "givenName", FOAF + "familyName", FOAF + "mbox"]
-    rel = g.filter(F.col("p").isin(props))
-    right_vals = links.join(rel.withColumnRenamed("s", "right_iri"), "right_iri")
-    left_has = rel.select(F.col("s").alias("left_iri"), "p").distinct()
-    added = right_vals.join(left_has, ["left_iri", "p"], "left_anti")
-    return added.select(F.col("left_iri").alias("s"), "p", "o", "o_kind", "o_dt", "o_lang").distinct()
+    return complete_missing(g, people_links(g), [FOAF + "givenName", FOAF + "familyName", FOAF + "mbox"])
 
 
 def facility_hierarchy_enrichment(spark: SparkSession, root: str) -> DataFrame:

@@ -14,15 +14,15 @@ import logging
 from functools import reduce
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import job_dir, read_table
 from ..functions.dates import local_wall_clock, make_local_timestamp, parse_date
 from ..functions.geo import parse_lat_long
 from ..functions.text import is_blank, trim_ws
-from ..operators import ordering, quality
+from ..operators import ordering, quality, recipe
+from ..operators.aggregates import disambiguate
 from ..operators.spatial import radius_join
 from ..operators.stats import asof_join, exact_median, pearson
 from .recipes import LOCAL_TZ, WEATHER_MEASURES
@@ -75,12 +75,8 @@ def sensor_sites_clean_of(sites: DataFrame) -> DataFrame:
         F.col("note")))
     kept = kept.withColumn("status", F.when(F.col("status") == "<Null>", F.lit(None)).otherwise(F.col("status")))
     kept = kept.withColumn("sensor_name", trim_ws("sensor_name"))
-    # The site list is fixed and small; a window per name is bounded by it.
-    by_name = Window.partitionBy("sensor_name")
-    n = F.count("*").over(by_name)
-    k = F.row_number().over(by_name.orderBy("location_id"))
-    name = F.when(F.col("sensor_name").isNotNull() & (n > 1), F.concat(F.col("sensor_name"), F.lit("_"), k.cast("string")))
-    return kept.withColumn("sensor_name", F.coalesce(name, F.col("sensor_name"))).select(
+    # The site list is fixed and small, so numbering the sites of one name is bounded by it.
+    return disambiguate(kept, "sensor_name", "location_id").select(
         "location_id", "sensor_name", "note", "direction_1", "direction_2", "status", "lat", "lon")
 
 
@@ -109,9 +105,7 @@ def weather_month_filter(spark: SparkSession, root: str, year: int = 2024, month
     The month's local bounds are turned into UTC instants once, so the filter is a plain
     range on the stored column and reaches the Parquet scan.
     """
-    lo, hi = weather_month_bounds(year, month)
-    w = _t(spark, root, "weather_readings")
-    return w.filter((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi)))
+    return recipe.filter_period(_t(spark, root, "weather_readings"), "time", year, month, LOCAL_TZ)
 
 
 def hourly_site_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -161,11 +155,7 @@ def weather_full_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def count_clones(spark: SparkSession, root: str) -> DataFrame:
     """Groups of count records identical apart from their id."""
-    c = _t(spark, root, "sensor_counts")
-    rest = [x for x in c.columns if x != "id"]
-    g = c.groupBy(*rest).agg(F.array_sort(F.collect_set("id")).alias("ids"))
-    return g.filter(F.size("ids") >= 2).select(F.col("ids")[0].alias("min_id"), "ids",
-                                              F.size("ids").cast("bigint").alias("n_ids"))
+    return quality.entity_clones(_t(spark, root, "sensor_counts"), ["id"])
 
 
 def count_outliers(spark: SparkSession, root: str) -> DataFrame:
@@ -186,17 +176,10 @@ def count_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Records whose directions do not add up to the total, and records with an impossible
     hour; the failing rows are written with the failed test."""
     out = job_dir(spark, "count_consistency")
-    c = _t(spark, root, "sensor_counts")
-    parts = F.coalesce(F.col("direction_1"), F.lit(0)) + F.coalesce(F.col("direction_2"), F.lit(0))
-    mismatch = F.coalesce(parts != F.col("total"), F.lit(True))
-    bad_hour = F.coalesce(~F.col("hour").between(0, 23), F.lit(True))
-    flagged = c.withColumn("_sum", mismatch).withColumn("_hour", bad_hour)
-    failing = flagged.filter(F.col("_sum") | F.col("_hour")).withColumn(
-        "failed", F.array_compact(F.array(F.when(F.col("_sum"), F.lit("sum_mismatch")),
-                                          F.when(F.col("_hour"), F.lit("invalid_hour"))))).drop("_sum", "_hour")
+    summary, failing = quality.consistency_check(
+        _t(spark, root, "sensor_counts"), ["direction_1", "direction_2"], "total", hour="hour")
     failing.write.mode("overwrite").parquet(f"{out}/failing")
-    return flagged.agg(F.count("*").alias("n_rows"), F.count_if("_sum").alias("sum_mismatches"),
-                       F.count_if("_hour").alias("invalid_hours"))
+    return summary
 
 
 # ---------------------------------------------------------------- linking and matching

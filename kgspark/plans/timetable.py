@@ -20,7 +20,9 @@ from ..functions.dates import parse_date, with_clock
 from ..functions.geo import haversine_m
 from ..functions.iri import double_text, iri_encode
 from ..functions.text import trim_ws
+from ..operators.aggregates import facet_values
 from ..operators.ordering import top_k, top_k_per_group
+from ..operators.quality import check_foreign_keys
 from ..operators.spatial import nearest_within
 from ..sources.ntriples import write_ntriples
 from ..terms import (
@@ -86,18 +88,9 @@ def integrity_checks(routes: DataFrame, trips: DataFrame, stop_times: DataFrame,
     ]
     reports, orphans = [], []
     for name, child, ck, parent, pk in checks:
-        keys = child.groupBy(F.col(ck).alias("_k")).agg(F.count("*").alias("_n"))
-        pkeys = parent.select(F.col(pk).alias("_k")).filter(F.col("_k").isNotNull()).distinct().withColumn("_p", F.lit(True))
-        joined = keys.join(pkeys, "_k", "left")
-        matched = F.col("_p").isNotNull()
-        reports.append(joined.agg(
-            F.lit(name).alias("check_name"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total"),
-            F.coalesce(F.sum(F.when(matched, F.col("_n"))), F.lit(0)).cast("bigint").alias("valid"),
-            F.count_if(~matched & F.col("_k").isNotNull()).alias("orphan_keys"),
-        ))
-        orphans.append(joined.filter(~matched & F.col("_k").isNotNull()).select(
-            F.lit(name).alias("check_name"), F.col("_k").alias("orphan_key")))
+        report, orphan = check_foreign_keys(child, ck, parent, pk, name)
+        reports.append(report)
+        orphans.append(orphan)
     report = reduce(DataFrame.unionByName, reports)
     all_valid = F.bool_and(F.col("valid") == F.col("total")).over(Window.partitionBy(F.lit(1)))
     return report.withColumn("all_valid", all_valid), reduce(DataFrame.unionByName, orphans)
@@ -411,10 +404,8 @@ def route_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def terminus_facets(spark: SparkSession, root: str) -> DataFrame:
     """Distinct place names in packed route names, with the number of routes mentioning each."""
-    routes = _t(spark, root, "routes")
-    parts = routes.select("route_id", F.explode(F.split("route_long_name", "-")).alias("_p")).select(
-        "route_id", trim_ws("_p").alias("facet_value")).filter(F.col("facet_value") != "")
-    return parts.groupBy("facet_value").agg(F.count_distinct("route_id").alias("routes"))
+    facets = facet_values(_t(spark, root, "routes"), "route_long_name", "-", id_col="route_id")
+    return facets.withColumnRenamed("n", "routes")
 
 
 def within_bbox(spark: SparkSession, root: str, lat=(40.40, 40.45), lon=(-3.72, -3.68)) -> DataFrame:

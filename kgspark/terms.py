@@ -95,3 +95,28 @@ def explode_triples(df: DataFrame, triples: list[Column]) -> DataFrame:
 
 def empty_graph(spark) -> DataFrame:
     return spark.createDataFrame([], TRIPLE_SCHEMA)
+
+
+def json_field(c: Column, path: str) -> Column:
+    """A nested field or array element of JSON text (``$.a.b[0]``), else NULL."""
+    return F.get_json_object(c, path)
+
+
+def term_str(o: Column) -> Column:
+    """The lexical form of a term (``STR``)."""
+    return o
+
+
+def term_lang(o_lang: Column) -> Column:
+    """The language tag of a literal, ``''`` if it has none (``LANG``)."""
+    return F.coalesce(o_lang, F.lit(""))
+
+
+def is_iri(o_kind: Column) -> Column:
+    """Whether a term is an IRI (``isIRI``); NULL for an unbound term."""
+    return o_kind == F.lit("iri")
+
+
+def bound(c: Column) -> Column:
+    """Whether a variable is bound (``BOUND``)."""
+    return c.isNotNull()
