@@ -224,3 +224,50 @@ def test_star_chain_and_optional(spark, small_dir, triples):
                     rows.append((pe, g, f, m))
     got = sorted((tuple(r) for r in cg.optional_properties(spark, small_dir).collect()), key=str)
     assert got == sorted(rows, key=str)
+
+
+def test_more_graph_jobs(spark, small_dir, triples):
+    foaf = "http://xmlns.com/foaf/0.1/"
+    comment = "http://www.w3.org/2000/01/rdf-schema#comment"
+    owl_class = "http://www.w3.org/2002/07/owl#Class"
+    # remove_triples: no mailbox and no comment triples remain, everything else does.
+    want = {t for t in triples if t[1] not in (foaf + "mbox", comment)}
+    assert {tuple(r) for r in cg.remove_triples(spark, small_dir).collect()} == want
+    # class_hierarchy: declared classes and both ends of subClassOf, with direct parents.
+    sub = {(s, o) for s, p, o, k, _, _ in triples if p == SUB and k != "literal"}
+    classes = {s for s, p, o, k, _, _ in triples if p == TYPE and o == owl_class and k == "iri"}
+    classes |= {a for a, _ in sub} | {b for _, b in sub}
+    want = {(c, d) for c, d in sub} | {(c, None) for c in classes if not any(a == c for a, _ in sub)}
+    assert {tuple(r) for r in cg.class_hierarchy(spark, small_dir).collect()} == want
+    # colleague_closure and adjacency_reach against breadth-first search.
+    col = {(s, o) for s, p, o, k, _, _ in triples if p == O + "hasColleague" and k != "literal"}
+    assert {tuple(r) for r in cg.colleague_closure(spark, small_dir).collect()} == {
+        (a, b, d) for (a, b), d in closure_pairs(col).items()}
+    adj = {(s, o) for s, p, o, k, _, _ in triples if p == O + "adjacentTo" and k != "literal"}
+    start = "http://data.example.org/resource/place/N001"
+    reach = {(b, d) for (a, b), d in closure_pairs(adj).items() if a == start and b != start}
+    assert {tuple(r) for r in cg.adjacency_reach(spark, small_dir).collect()} == reach | {(start, 0)}
+
+
+def test_facility_derived_jobs(spark, small_dir, triples):
+    ft = [r.asDict() for r in cg.facility_table(spark, small_dir).collect()]
+    fac = {r["facility"] for r in ft}
+    # unlinked_facilities: no owl:sameAs with an IRI object.
+    linked = {s for s, p, o, k, _, _ in triples if p == SAME and k == "iri"}
+    assert {r.facility for r in cg.unlinked_facilities(spark, small_dir).collect()} == fac - linked
+    # order_and_page: capacity descending (NULL last), label ascending (NULL first), facility.
+    def key(r):
+        return (r["capacity"] is None, -(r["capacity"] or 0), r["label"] is not None, r["label"] or "", r["facility"])
+
+    ordered = sorted(ft, key=key)
+    want = [(r["facility"], r["capacity"], r["label"], i + 1) for i, r in enumerate(ordered)][50:75]
+    got = sorted((tuple(r) for r in cg.order_and_page(spark, small_dir).collect()), key=lambda x: x[3])
+    assert got == want
+    # property_census over instances of Facility.
+    per = defaultdict(lambda: (set(), 0, set()))
+    for s, p, o, k, dt, lg in triples:
+        if s in fac:
+            subj, n, vals = per[p]
+            per[p] = (subj | {s}, n + 1, vals | {(o, k, dt, lg)})
+    want = {(p, len(a), n, len(v)) for p, (a, n, v) in per.items()}
+    assert {tuple(r) for r in cg.property_census(spark, small_dir).collect()} == want
