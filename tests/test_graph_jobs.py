@@ -271,3 +271,76 @@ def test_facility_derived_jobs(spark, small_dir, triples):
             per[p] = (subj | {s}, n + 1, vals | {(o, k, dt, lg)})
     want = {(p, len(a), n, len(v)) for p, (a, n, v) in per.items()}
     assert {tuple(r) for r in cg.property_census(spark, small_dir).collect()} == want
+
+
+def _fold(x):
+    import unicodedata
+
+    return "".join(c for c in unicodedata.normalize("NFD", x.lower()) if not unicodedata.combining(c))
+
+
+def test_search_and_lookup_jobs(spark, small_dir, triples):
+    from urllib.parse import unquote_to_bytes
+
+    foaf = "http://xmlns.com/foaf/0.1/"
+    q = _fold("san gines")
+    want = {(s, o, lg) for s, p, o, k, dt, lg in triples if p == LABEL and q in _fold(o)}
+    assert {tuple(r) for r in cg.label_text_search(spark, small_dir).collect()} == want
+    want = {t for t in triples if t[1] == TYPE and t[2] == O + "Library" and t[3] == "iri"}
+    assert {tuple(r) for r in cg.triple_pattern_lookup(spark, small_dir).collect()} == want
+    left = [(s, o, None) for s, p, o, k, _, _ in triples
+            if p == foaf + "givenName" and s.startswith("http://data.example.org/resource/person/")]
+    right = [(s, None, o) for s, p, o, k, _, _ in triples
+             if p == foaf + "familyName" and s.startswith("http://staff.example.net/id/")]
+    assert sorted(map(tuple, cg.bag_union(spark, small_dir).collect()), key=str) == sorted(left + right, key=str)
+
+    def local(iri):
+        seg = iri.split("#")[-1] if "#" in iri else iri.split("/")[-1]
+        if re.search(r"%(?![0-9A-Fa-f]{2})", seg):
+            return seg
+        try:
+            return unquote_to_bytes(seg).decode("utf-8")
+        except UnicodeDecodeError:
+            return seg
+
+    iris = {s for s, *_ in triples if not s.startswith("_:")} | {p for _, p, *_ in triples}
+    iris |= {o for _, _, o, k, _, _ in triples if k == "iri"}
+    assert {tuple(r) for r in cg.local_names(spark, small_dir).collect()} == {(i, local(i)) for i in iris}
+
+
+def test_people_and_staff_jobs(spark, small_dir, triples):
+    foaf = "http://xmlns.com/foaf/0.1/"
+    keys = defaultdict(lambda: (set(), set()))
+    for s, p, o, k, _, _ in triples:
+        if p == foaf + "givenName":
+            keys[s][0].add(_fold(o.strip()))
+        if p == foaf + "familyName":
+            keys[s][1].add(_fold(o.strip()))
+    left = [s for s in keys if s.startswith("http://data.example.org/resource/person/")]
+    right = [s for s in keys if s.startswith("http://staff.example.net/id/")]
+    want = {(a, b) for a in left for b in right
+            if keys[a][0] & keys[b][0] and keys[a][1] & keys[b][1]}
+    assert {tuple(r) for r in cg.people_link_by_keys(spark, small_dir).collect()} == want
+    props = [foaf + "givenName", foaf + "familyName", foaf + "mbox"]
+    has = {(s, p) for s, p, *_ in triples if p in props}
+    added = {(a, t[1], t[2], t[3], t[4], t[5]) for a, b in want for t in triples
+             if t[0] == b and t[1] in props and (a, t[1]) not in has}
+    assert {tuple(r) for r in cg.people_completion(spark, small_dir).collect()} == added
+    ft = [r.asDict() for r in cg.facility_table(spark, small_dir).collect()]
+    top = sorted((r for r in ft if r["capacity"] is not None), key=lambda r: (-r["capacity"], r["facility"]))[:10]
+    cap = {r["facility"]: r["capacity"] for r in top}
+    want = {(s, o, cap[o]) for s, p, o, *_ in triples if p == O + "worksAt" and o in cap}
+    assert {tuple(r) for r in cg.top_capacity_staff(spark, small_dir).collect()} == want
+
+
+def test_faceted_search(spark, small_dir):
+    ft = [r.asDict() for r in cg.facility_table(spark, small_dir).collect()]
+    nbs = {f"http://data.example.org/resource/place/N00{i}" for i in (1, 2, 3)}
+    hits = [r for r in ft if r["kind"] in ("School", "Library") and r["neighbourhood"] in nbs
+            and r["capacity"] is not None and 100 <= r["capacity"] <= 500
+            and r["label"] is not None and "rio" in _fold(r["label"])]
+    hits.sort(key=lambda r: (r["label"] is None, r["label"] or "", r["facility"]))
+    want = [(r["facility"], r["label"], r["kind"], r["capacity"], r["neighbourhood"], i + 1)
+            for i, r in enumerate(hits)][:50]
+    got = sorted((tuple(r) for r in cg.facility_faceted_search(spark, small_dir).collect()), key=lambda x: x[5])
+    assert got == want
