@@ -344,3 +344,65 @@ def test_faceted_search(spark, small_dir):
             for i, r in enumerate(hits)][:50]
     got = sorted((tuple(r) for r in cg.facility_faceted_search(spark, small_dir).collect()), key=lambda x: x[5])
     assert got == want
+
+
+def test_axioms_and_expectations(spark, small_dir, triples):
+    owl = "http://www.w3.org/2002/07/owl#"
+    foaf = "http://xmlns.com/foaf/0.1/"
+    r = "http://www.w3.org/2000/01/rdf-schema#"
+    sub = [(s, o) for s, p, o, k, _, _ in triples if p == SUB and k != "literal"]
+    up = closure_pairs(sub)
+    typed = {(s, o) for s, p, o, k, _, _ in triples if p == TYPE and k != "literal"}
+    member = typed | {(s, d) for s, c in typed for (a, d) in up if a == c}
+    pairs = {tuple(sorted((s, o))) for s, p, o, k, _, _ in triples if p == owl + "disjointWith" and k != "literal" and s != o}
+    want = {("disjoint", s, a, b, None) for a, b in pairs for s, c in member if c == a and (s, b) in member}
+    functional = {s for s, p, o, *_ in triples if p == TYPE and o == owl + "FunctionalProperty"}
+    vals = defaultdict(set)
+    for s, p, o, k, dt, lg in triples:
+        if p in functional:
+            vals[(s, p)].add((o, k, dt, lg))
+    want |= {("functional", s, p, None, len(v)) for (s, p), v in vals.items() if len(v) >= 2}
+    assert {tuple(x) for x in cg.check_axioms(spark, small_dir).collect()} == want
+
+    classes = {s for s, p, o, k, _, _ in triples if p == TYPE and o == owl + "Class" and s.startswith(O)}
+    has = defaultdict(set)
+    for s, p, o, k, dt, lg in triples:
+        has[s].add((p, lg if k == "literal" else None))
+    preds = defaultdict(set)
+    for s, p, *_ in triples:
+        preds[s].add(p)
+    exp = {("class_label", c, (LABEL, "en") in has[c]) for c in classes}
+    exp |= {("class_parent", c, SUB in preds[c]) for c in classes if c not in (O + "Place", O + "Agent")}
+    props = {s for s, p, o, *_ in triples if p == TYPE and o == owl + "ObjectProperty"}
+    exp |= {("property_domain_range", p, r + "domain" in preds[p] and r + "range" in preds[p]) for p in props}
+    part_count = defaultdict(int)
+    for s, p, *_ in triples:
+        if p == O + "partOf":
+            part_count[s] += 1
+    exp |= {("facility_one_place", f, part_count[f] == 1) for f in instances(triples, O + "Facility")}
+    exp |= {("person_named", x, bool({foaf + "givenName", foaf + "name"} & preds[x]))
+            for x in instances(triples, O + "Person")}
+    assert {tuple(x) for x in cg.check_expectations(spark, small_dir).collect()} == exp
+
+
+def test_merge_sources_and_coordinates(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/graph_lines.parquet").select("file", "line").collect()
+    people = [(f, line) for f, line in raw if f.startswith("people-a-") or f.startswith("people-b-")]
+    assert {tuple(x) for x in cg.merge_people_sources(spark, small_dir).collect()} == _python_parse(people)
+
+    def repair(raw_text, digits, limit):
+        t = raw_text.strip()
+        neg = t.startswith("-")
+        body = re.sub(r"^[-+]", "", t)
+        text = body.replace(",", ".") if len(re.findall(r"[.,]", body)) <= 1 else (
+            re.sub(r"[.,]", "", body)[:digits] + "." + re.sub(r"[.,]", "", body)[digits:])
+        if not re.fullmatch(r"(\d+\.?\d*|\.\d+)", text):
+            return None
+        v = -float(text) if neg else float(text)
+        return v if abs(v) <= limit else None
+
+    geo = "http://www.w3.org/2003/01/geo/wgs84_pos#"
+    for r in cg.repair_coordinates(spark, small_dir).collect():
+        lat = r.p == geo + "lat"
+        want = repair(r.raw, 2 if lat else 1, 90.0 if lat else 180.0)
+        assert (want is None and r.value is None) or abs(want - r.value) < 1e-9
