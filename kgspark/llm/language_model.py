@@ -2,9 +2,10 @@
 
 The probability of a word is that of its class given the words before it, times its share of the
 class. Classes are the most frequent words, each on its own, and groups of words with a common
-ending. The class is predicted by a softmax over hashed features: each of the last three words
-(two of them skip what lies between) and the last two together. Within a class the only feature
-is the word itself, for which the maximum-entropy solution is its smoothed relative frequency.
+ending. The class is predicted in two steps of eight choices, each a softmax over hashed features:
+each of the last three words (two of them skip what lies between) and the last two together.
+Within a class the only feature is the word itself, for which the maximum-entropy solution is its
+smoothed relative frequency.
 
 Word counts come from one grouping over all training text. The softmax is trained in rounds, each
 on its own share of the documents: every task updates a copy of the weights, and the copies are
@@ -27,14 +28,14 @@ from kgspark.config import job_dir, read_table
 from kgspark.llm.language_id import held_out
 
 END = b""
-_SLOTS = 1 << 15
+_SLOT_BITS = 15
 _CLASSES = 64
 _OWN_CLASS = 24
-_STEP = 4096
+_STEP = 8192
 _CHUNK = 200_000
 _RATE = np.float32(0.3)
-_FLUSH = 1_000_000
-_REMEMBERED = 500_000
+_FLUSH = 400_000
+_REMEMBERED = 200_000
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -83,28 +84,31 @@ class WordClasses(dict):
 
 def choose_classes(words: DataFrame) -> tuple[list[bytes], list[bytes], np.ndarray]:
     """The words with a class of their own, the endings that form the others, and the smoothed
-    mass of every class. There are at most 65,536 endings of two bytes."""
-    top = words.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(_OWN_CLASS - 1)
-    own = {END: 0} | {bytes(row.word): row.n for row in top.collect()}
-    own[END] = next((row.n for row in words.where(F.length("word") == 0).collect()), 0)
-    by_ending = words.groupBy(F.expr("substring(word, -2, 2)").alias("ending")).agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")
+    mass of every class; the last class has the words with any other ending."""
+    ends = words.where(F.length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    plain = words.where(F.length("word") > 0)
+    top = plain.orderBy(F.desc("n"), "word").limit(_OWN_CLASS - 1).collect()
+    own = {END: ends} | {bytes(row.word): row.n for row in top}
+    others = plain.where(~F.col("word").isin([F.lit(word) for word in own]))
+    mass = F.coalesce(F.sum(F.col("n") + 0.1), F.lit(0.0)).alias("mass")
+    largest = (
+        others.groupBy(F.expr("substring(word, -2, 2)").alias("ending"))
+        .agg(mass)
+        .orderBy(F.desc("mass"), "ending")
+        .limit(_CLASSES - 1 - len(own))
+        .collect()
     )
-    mass = {bytes(row.ending): row.n + 0.1 * row.words for row in by_ending.collect()}
-    for word, n in own.items():
-        if word[-2:] in mass:
-            mass[word[-2:]] -= n + 0.1
-    ranked = sorted(mass, key=lambda ending: (-mass[ending], ending))
-    endings = ranked[: _CLASSES - 1 - len(own)]
+    rest = others.agg(mass).first().mass - sum(row.mass for row in largest)
     shares = np.full(_CLASSES, 0.1)
-    shares[: len(own)] = [n + 0.1 for n in own.values()]
-    shares[len(own) : len(own) + len(endings)] = [mass[e] + 0.1 for e in endings]
-    shares[-1] = sum(mass[e] for e in ranked[len(endings) :]) + 0.1
-    return list(own), endings, shares
+    known = [*own.values(), *(row.mass for row in largest)]
+    shares[: len(known)] += known
+    shares[-1] += max(rest, 0)
+    return list(own), [bytes(row.ending) for row in largest], shares
 
 
 def _features(codes: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Four weight slots for each token, from the words before it in its own text."""
+    """Five weight slots for each token: four from the words before it in its own text, and one
+    that is the same for all."""
     hashes = (codes >> np.uint64(8)).astype(np.uint32)
     before = []
     for back in (1, 2, 3):
@@ -112,9 +116,9 @@ def _features(codes: np.ndarray, place: np.ndarray) -> np.ndarray:
         word[back:] = hashes[:-back]
         word[place < back] = back
         before.append(word)
-    both = before[0] * _MIX ^ before[1]
-    kinds = [(w ^ np.uint32(k)) * _MIX for k, w in enumerate([*before, both], 1)]
-    return np.stack(kinds) >> np.uint32(32 - _SLOTS.bit_length() + 1)
+    before.append(before[0] * _MIX ^ before[1])
+    slots = [(w ^ np.uint32(k)) * _MIX >> np.uint32(32 - _SLOT_BITS) for k, w in enumerate(before)]
+    return np.stack([*slots, np.full_like(hashes, 1 << _SLOT_BITS)]).astype(np.uint16)
 
 
 def _chunks(texts: Iterator[str], coder: WordClasses) -> Iterator[tuple]:
@@ -139,43 +143,65 @@ def _chunks(texts: Iterator[str], coder: WordClasses) -> Iterator[tuple]:
         yield chunk()
 
 
-def _chances(weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """The class probabilities of each token: one row for each."""
-    scores = weights[-1] + weights[slots[0]]
-    for own in slots[1:]:
-        scores += weights[own]
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Eight chances for each token, from the weights in the rows of its features."""
+    scores = weights.take(rows[0], axis=0)
+    for own in rows[1:]:
+        scores += weights.take(own, axis=0)
+    np.exp(np.clip(scores, -40, 40, out=scores), out=scores)
+    return scores / (scores @ np.ones(8, np.float32))[:, None]
+
+
+def _rows(slots: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every slot has nine rows of weights: one to choose among eight groups of classes, and one
+    for each group to choose among its classes."""
+    first = slots.astype(np.int32) * 9
+    return first, first + 1 + (classes >> 3).astype(np.int32)
+
+
+def class_chances(weights: np.ndarray, slots: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The probability of each token's class after the words before it."""
+    found = []
+    for at in range(0, len(classes), _STEP):
+        own = classes[at : at + _STEP]
+        groups, members = _rows(slots[:, at : at + _STEP], own)
+        each = np.arange(len(own))
+        found.append(_softmax(weights, groups)[each, own >> 3])
+        found[-1] *= _softmax(weights, members)[each, own & 7]
+    return np.concatenate(found)
 
 
 def train_on(texts: Iterator[str], weights: np.ndarray, coder: WordClasses) -> tuple:
-    """Gradient steps over all texts, from ``weights`` on: the sum of the changes, and how often
-    each slot was changed (once). The step of a slot shrinks with its past gradients."""
-    trained, past = weights.copy(), np.full(len(weights), 1e-6, np.float32)
+    """Gradient steps over all texts, from ``weights`` on: the changes, and a one for each row
+    that was changed. The steps of a row shrink as its past gradients add up."""
+    trained, past = weights.copy(), np.zeros(len(weights), np.float32)
     for _, slots, classes, _ in _chunks(texts, coder):
         for at in range(0, len(classes), _STEP):
-            own, target = slots[:, at : at + _STEP], classes[at : at + _STEP]
-            gradient = _chances(trained, own)
-            gradient[np.arange(len(target)), target] -= 1
-            for feature in own:
-                order = np.argsort(feature, kind="stable")
-                ranked = feature[order]
-                first = np.flatnonzero(np.diff(ranked, prepend=ranked[0] + 1))
-                change, slot = np.add.reduceat(gradient[order], first, axis=0), ranked[first]
-                past[slot] += np.square(change).sum(axis=1)
-                trained[slot] -= _RATE * change / np.sqrt(past[slot])[:, None]
-            change = gradient.sum(axis=0)
-            past[-1] += np.square(change).sum()
-            trained[-1] -= _RATE * change / np.sqrt(past[-1])
-    return trained - weights, (past > 1e-6).astype(np.float32)
+            own = classes[at : at + _STEP]
+            # sorted by group here and by slot below, equal rows stand together
+            order = np.argsort((own >> 3).astype(np.uint8), kind="stable")
+            own, near = own[order], slots[:, at : at + _STEP][:, order]
+            each, choices = np.arange(len(own)), []
+            for rows, right in zip(_rows(near, own), (own >> 3, own & 7), strict=True):
+                gradient = _softmax(trained, rows)
+                gradient[each, right] -= 1
+                choices.append((rows, gradient))
+            for feature, slot in enumerate(near):
+                order = np.argsort(slot, kind="stable")
+                for rows, gradient in choices:
+                    row = rows[feature][order]
+                    first = np.flatnonzero(np.diff(row, prepend=-1))
+                    change = np.add.reduceat(gradient.take(order, axis=0), first, axis=0)
+                    row = row[first]
+                    past[row] += np.square(change).sum(axis=1) + np.float32(1e-9)
+                    trained[row] -= _RATE * change / np.sqrt(past[row])[:, None]
+    return trained - weights, (past > 0).astype(np.float32)
 
 
 def train(docs: DataFrame, coder: Broadcast, rounds: int) -> np.ndarray:
     """The softmax weights after ``rounds`` rounds that together read every text once."""
     spark = docs.sparkSession
-    weights = np.zeros((_SLOTS + 1, _CLASSES), np.float32)
+    weights = np.zeros((((1 << _SLOT_BITS) + 1) * 9, 8), np.float32)
     share = F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds))
     for turn in range(rounds):
         start = spark.sparkContext.broadcast(weights)
@@ -225,27 +251,20 @@ def score_texts(
     own, endings, shares = choose_classes(words)
     coder = spark.sparkContext.broadcast((own, endings))
     weights = spark.sparkContext.broadcast(train(training, coder, rounds))
-    frequent = words.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas()
-    counts = spark.sparkContext.broadcast(
-        dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist(), strict=True))
-    )
+    frequent = words.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
+    counts = spark.sparkContext.broadcast(frequent.to_pydict())
+    del frequent
 
     @F.pandas_udf("n_tokens long, n_known long, counts double, classes double, rest array<binary>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, model = counts.value, weights.value
+        known = dict(zip(counts.value["word"], counts.value["n"], strict=True))
+        model = weights.value
         classes_of, log_shares = WordClasses(*coder.value), np.log10(shares)
         for texts in batches:
             rows = []
             for chunk, slots, classes, sizes in _chunks(texts, classes_of):
                 n = np.fromiter((known.get(word, 0) for word in chunk), np.float64, len(chunk))
-                chance = np.concatenate(
-                    [
-                        _chances(model, slots[:, at : at + _STEP])[
-                            np.arange(len(classes[at : at + _STEP])), classes[at : at + _STEP]
-                        ]
-                        for at in range(0, len(classes), _STEP)
-                    ]
-                )
+                chance = class_chances(model, slots, classes)
                 by_class = np.log10(np.maximum(chance, 1e-30)) - log_shares[classes]
                 by_count = np.where(n > 0, np.log10(n + 0.1), 0)
                 starts = np.cumsum(sizes) - sizes
