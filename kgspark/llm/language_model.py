@@ -18,11 +18,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from kgspark.config import job_dir, read_table
 from kgspark.llm.language_id import held_out
@@ -34,8 +35,8 @@ _OWN_CLASS = 24
 _STEP = 8192
 _CHUNK = 200_000
 _RATE = np.float32(0.3)
-_FLUSH = 400_000
-_REMEMBERED = 200_000
+_FLUSH = 200_000
+_REMEMBERED = 100_000
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -46,21 +47,29 @@ def tokens(text: str) -> list[bytes]:
     return words
 
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    """The texts of a column, one at a time: only one is held as a Python string."""
+    return (text.as_py() for batch in batches for text in batch.column("text"))
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each token occurs in the texts of ``docs``: ``word binary, n long``."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counts(found: Counter) -> pa.RecordBatch:
+        columns = [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                found.update(tokens(text))
-                if len(found) > _FLUSH:
-                    yield pd.DataFrame({"word": found.keys(), "n": found.values()})
-                    found = Counter()
-        yield pd.DataFrame({"word": found.keys(), "n": found.values()})
+        for text in _texts(batches):
+            found.update(tokens(text))
+            if len(found) > _FLUSH:
+                yield counts(found)
+                found.clear()
+        yield counts(found)
 
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    partial = texts.mapInPandas(count, "word binary, n long")
+    partial = texts.mapInArrow(count, "word binary, n long")
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -206,14 +215,16 @@ def train(docs: DataFrame, coder: Broadcast, rounds: int) -> np.ndarray:
     for turn in range(rounds):
         start = spark.sparkContext.broadcast(weights)
 
-        def update(batches: Iterator[pd.DataFrame], start: Broadcast = start) -> Iterator[pd.DataFrame]:
-            texts = (text for batch in batches for text in batch["text"])
-            change, changed = train_on(texts, start.value, WordClasses(*coder.value))
+        def update(
+            batches: Iterator[pa.RecordBatch], start: Broadcast = start
+        ) -> Iterator[pa.RecordBatch]:
+            change, changed = train_on(_texts(batches), start.value, WordClasses(*coder.value))
             if changed.any():
-                yield pd.DataFrame({"change": [change.tobytes()], "changed": [changed.tobytes()]})
+                columns = [pa.array([x.tobytes()], pa.binary()) for x in (change, changed)]
+                yield pa.RecordBatch.from_arrays(columns, ["change", "changed"])
 
         own = docs.where(share == turn).select(F.coalesce("text", F.lit("")).alias("text"))
-        copies = own.mapInPandas(update, "change binary, changed binary").rdd.map(
+        copies = own.mapInArrow(update, "change binary, changed binary").rdd.map(
             lambda row: (np.frombuffer(row[0], np.float32), np.frombuffer(row[1], np.float32))
         )
         nothing = (np.float32(0), np.float32(0))
@@ -255,34 +266,48 @@ def score_texts(
     counts = spark.sparkContext.broadcast(frequent.to_pydict())
     del frequent
 
-    @F.pandas_udf("n_tokens long, n_known long, counts double, classes double, rest array<binary>")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = dict(zip(counts.value["word"], counts.value["n"], strict=True))
-        model = weights.value
         classes_of, log_shares = WordClasses(*coder.value), np.log10(shares)
-        for texts in batches:
-            rows = []
-            for chunk, slots, classes, sizes in _chunks(texts, classes_of):
-                n = np.fromiter((known.get(word, 0) for word in chunk), np.float64, len(chunk))
-                chance = class_chances(model, slots, classes)
-                by_class = np.log10(np.maximum(chance, 1e-30)) - log_shares[classes]
-                by_count = np.where(n > 0, np.log10(n + 0.1), 0)
-                starts = np.cumsum(sizes) - sizes
-                columns = (np.ones(len(n), np.int64), (n > 0).astype(np.int64), by_count, by_class)
-                rest = np.flatnonzero(n == 0)
-                cuts = np.searchsorted(rest, [*starts, len(chunk)]).tolist()
-                left = [chunk[k] for k in rest]
-                rows += zip(
-                    *[np.add.reduceat(column, starts) for column in columns],
-                    [left[a:b] for a, b in zip(cuts, cuts[1:], strict=False)],
-                    strict=True,
+        for batch in batches:
+            done = 0
+            for words, slots, classes, sizes in _chunks(_texts([batch]), classes_of):
+                n = np.fromiter((known.get(word, 0) for word in words), np.float64, len(words))
+                chance = class_chances(weights.value, slots, classes)
+                rest, starts = np.flatnonzero(n == 0), np.cumsum(sizes) - sizes
+                columns = (
+                    np.ones(len(n), np.int64),
+                    (n > 0).astype(np.int64),
+                    np.where(n > 0, np.log10(n + 0.1), 0),
+                    np.log10(np.maximum(chance, 1e-30)) - log_shares[classes],
+                )
+                cuts = np.searchsorted(rest, [*starts, len(words)]).astype(np.int32)
+                left = pa.array([words[k] for k in rest], pa.binary())
+                own = batch.slice(done, len(sizes))
+                done += len(sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        own.column("doc_id"),
+                        own.column("held_out"),
+                        *(pa.array(np.add.reduceat(column, starts)) for column in columns),
+                        pa.ListArray.from_arrays(pa.array(cuts), left),
+                    ],
+                    schema.names,
                 )
-            names = ["n_tokens", "n_known", "counts", "classes", "rest"]
-            yield pd.DataFrame(rows, columns=names)
 
-    docs.select(
-        "doc_id", out.alias("held_out"), score(F.coalesce("text", F.lit(""))).alias("found")
-    ).select("doc_id", "held_out", "found.*").withColumn(
+    texts = docs.select(
+        "doc_id", out.alias("held_out"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    schema = texts.drop("text").schema
+    for name, kind in (
+        ("n_tokens", "long"),
+        ("n_known", "long"),
+        ("counts", "double"),
+        ("classes", "double"),
+        ("rest", ArrayType(BinaryType())),
+    ):
+        schema = schema.add(name, kind)
+    texts.mapInArrow(score, schema).withColumn(
         "row_id", F.monotonically_increasing_id()
     ).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
