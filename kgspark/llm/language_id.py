@@ -24,6 +24,7 @@ from kgspark.config import read_table
 UNDETERMINED = "und"
 _SYMBOLS = 64
 _LANE = 256
+_GROUP_CHARS = 2_000_000
 _PAD, _GAP = 0, 1
 _LETTER = regex.compile(r"\p{L}")
 
@@ -142,6 +143,12 @@ class CrossParser:
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Normalised phrases per symbol: one row for each text, one column per language."""
+        group = np.cumsum([len(text) for text in texts]) // _GROUP_CHARS
+        starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+        parts = zip(starts, [*starts[1:], len(texts)], strict=True)
+        return np.vstack([self._phrases(texts[a:b]) for a, b in parts])
+
+    def _phrases(self, texts: list[str]) -> np.ndarray:
         coded = [self._symbols(text.lower()) for text in texts]
         sizes = np.array([len(symbols) for symbols in coded], np.int64)
         lanes = -(-sizes // _LANE)
@@ -149,7 +156,7 @@ class CrossParser:
         grid = np.zeros(int(lanes.sum()) * _LANE, np.uint8)
         for at, symbols in zip((first * _LANE).tolist(), coded, strict=True):
             grid[at : at + len(symbols)] = symbols
-        steps = np.ascontiguousarray(grid.reshape(-1, _LANE).T).astype(np.int32)
+        steps = np.ascontiguousarray(grid.reshape(-1, _LANE).T)
         owner = np.repeat(np.arange(len(texts)), lanes)
         found = np.zeros((len(texts), len(self.languages)))
         for k, table in enumerate(self.tables):
