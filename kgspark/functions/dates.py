@@ -97,7 +97,7 @@ def datetime_parts(c: Column | str, default_tz: str) -> Column:
     d = F.regexp_extract(t, ISO_DT, 1)
     clock = F.regexp_extract(t, ISO_DT, 2)
     off = F.regexp_extract(t, ISO_DT, 3)
-    local = F.try_to_timestamp(F.concat(d, F.lit(" "), clock), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    local = F.concat(d, F.lit(" "), clock).try_cast("timestamp_ntz")
     zone = F.when(off == "", F.lit(default_tz)).when(off == "Z", F.lit("UTC")).otherwise(off)
     inst = from_wall_clock(local, zone)
     ok = ok & local.isNotNull()

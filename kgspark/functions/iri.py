@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import _col, try_cast
+from .text import _col
 
 
 def iri_encode(c: Column | str) -> Column:
@@ -45,14 +45,21 @@ def kb_id_from_iri(iri: Column | str, pattern: str = KB_HOST_PATTERN) -> Column:
 def double_text(c: Column | str) -> Column:
     """Shortest round-trip decimal text of a double, without an exponent.
 
-    Java prints 1.0E7 or 1.0E-4; those are expanded through an exact decimal and keep one
-    fractional digit, as in ``10000000.0``.
+    Text such as 1.25E7 or 1.0E-4 is written out by moving the decimal point among its digits,
+    so no digit is lost; whole numbers keep one fractional digit, as in ``10000000.0``.
     """
-    c = _col(c)
-    s = c.cast("string")
-    dec = try_cast(s, "decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", ".0")
-    return F.when(c.isNull(), F.lit(None)).when(s.contains("E") & dec.isNotNull(), stripped).otherwise(s)
+    text = _col(c).cast("string")
+    form = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, exponent = F.regexp_extract(text, form, 1), F.regexp_extract(text, form, 4).try_cast("int")
+    fraction = F.regexp_extract(text, form, 3)
+    digits = F.concat(F.regexp_extract(text, form, 2), F.when(fraction == "0", "").otherwise(fraction))
+    whole = exponent + 1
+    moved = (
+        F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))
+        .when(F.length(digits) <= whole, F.concat(F.rpad(digits, whole, "0"), F.lit(".0")))
+        .otherwise(F.concat(F.left(digits, whole), F.lit("."), F.substring(digits, whole + 1, F.length(digits))))
+    )
+    return F.when(text.rlike(form), F.concat(sign, moved)).otherwise(text)
 
 
 def xsd_datetime_micros(c: Column | str) -> Column:

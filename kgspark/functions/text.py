@@ -1,7 +1,7 @@
 """String functions as native Column expressions (no Python per row).
 
 Accent folding uses ``translate`` with a table derived at import time from Unicode canonical
-decompositions of the Latin letter blocks, plus removal of combining marks, so it runs
+decompositions of all letters, plus removal of combining marks, so it runs
 inside whole-stage code generation.
 """
 
@@ -20,15 +20,11 @@ def _build_fold_table() -> tuple[str, str]:
     """Pairs (precomposed letter, base letter) for letters whose canonical decomposition is a
     single base character followed by combining marks."""
     src, dst = [], []
-    blocks = [(0x00C0, 0x024F), (0x1E00, 0x1EFF)]
-    for lo, hi in blocks:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            dec = unicodedata.normalize("NFD", ch)
-            base = "".join(c for c in dec if not unicodedata.combining(c))
-            if len(dec) > 1 and len(base) == 1 and base != ch:
-                src.append(ch)
-                dst.append(base)
+    for ch in map(chr, range(0x00C0, 0x20000)):
+        dec = unicodedata.normalize("NFD", ch)
+        if len(dec) > 1 and all(unicodedata.category(c)[0] == "M" for c in dec[1:]):
+            src.append(ch)
+            dst.append(dec[0])
     return "".join(src), "".join(dst)
 
 

@@ -134,7 +134,8 @@ def infer(g: DataFrame) -> DataFrame:
     rng = edges(g, RDFS_RANGE).select(F.col("src").alias("ip"), F.col("dst").alias("c"))
 
     def type_triple(s: Column, c: Column) -> list[Column]:
-        return [s.alias("s"), F.lit(RDF_TYPE).alias("p"), c.alias("o"), F.lit("iri").alias("o_kind"),
+        kind = F.when(c.startswith("_:"), "bnode").otherwise("iri")
+        return [s.alias("s"), F.lit(RDF_TYPE).alias("p"), c.alias("o"), kind.alias("o_kind"),
                 F.lit("").alias("o_dt"), F.lit("").alias("o_lang")]
 
     def step(delta: DataFrame) -> DataFrame:

@@ -43,13 +43,12 @@ def reconcile(values: DataFrame, candidates: DataFrame, k: int = 3, chunk_rows:
         "value", "rank", "id", "name", "score")
 
 
-def match_best(candidates: DataFrame, min_score: float = 80.0) -> DataFrame:
-    """One row per value: its rank-1 candidate when the score reaches ``min_score``, else NULLs
+def match_best(values: DataFrame, candidates: DataFrame, min_score: float = 80.0) -> DataFrame:
+    """One row per distinct value in ``values``, also without any candidate: its rank-1 candidate when the score reaches ``min_score``, else NULLs
     with ``matched`` false."""
     top = candidates.filter(F.col("rank") == 1)
     ok = F.col("score") >= min_score
-    values = candidates.select("value").distinct()
-    return values.join(top, "value", "left").select(
+    return values.select("value").distinct().join(top, "value", "left").select(
         "value", F.when(ok, F.col("id")).alias("id"), F.when(ok, F.col("name")).alias("name"),
         F.when(ok, F.col("score")).alias("score"), F.coalesce(ok, F.lit(False)).alias("matched"))
 

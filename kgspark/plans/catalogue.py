@@ -180,7 +180,7 @@ def match_best(spark: SparkSession, root: str, min_score: float = 80.0) -> DataF
     """Each stop name's top candidate, accepted when its score reaches ``min_score``."""
     from ..operators.reconcile import match_best as accept
 
-    return accept(reconcile_stop_names(spark, root), min_score)
+    return accept(stop_name_values(spark, root), reconcile_stop_names(spark, root), min_score)
 
 
 # ---------------------------------------------------------------- reference SQL

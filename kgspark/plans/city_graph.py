@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import job_dir, read_table
+from ..config import job_dir, read_if_present, read_table
 from ..functions.geo import repair_coordinate
 from ..functions.iri import KB_HOST_PATTERN, kb_id_from_iri, local_name
 from ..functions.text import strip_accents, try_cast
@@ -128,27 +128,19 @@ def graph_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_batch(spark: SparkSession, batch_lines: DataFrame, store: str, batch_log: str, name: str) -> bool:
     """Merge one batch of N-Triples lines into ``store``; returns False if it was already done."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    done = _read_or_none(spark, batch_log)
+    done = read_if_present(spark, batch_log)
     if done is not None and not done.filter(F.col("batch") == name).isEmpty():
         return False
     new = load_graph(batch_lines)
-    stored = _read_or_none(spark, store)
+    stored = read_if_present(spark, store)
     if stored is not None:
         earlier = stored.filter(F.col("batch") != name).select(*TRIPLE_COLUMNS)
         new = new.join(earlier, TRIPLE_COLUMNS, "left_anti")
-    new.withColumn("batch", F.lit(name)).write.mode("overwrite").partitionBy("batch").parquet(store)
+    new.withColumn("batch", F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(store)
     spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(batch_log)
     return True
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def merge_people_sources(spark: SparkSession, root: str) -> DataFrame:
     """Set union of the two people sources, loaded separately; blank nodes stay per file."""
     lines = graph_lines(spark, root)

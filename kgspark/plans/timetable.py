@@ -70,7 +70,7 @@ def timetable_feed_ingest(spark: SparkSession, root: str, out: str | None = None
             df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out}/{name}")
             report.append((name, int(obs.get["n"]), len(df.columns), None))
         except Exception as exc:  # a broken table must not stop the feed
-            report.append((name, 0, 0, f"{type(exc).__name__}: {str(exc)[:500]}"))
+            report.append((name, 0, 0, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(report, "table_name string, n_records bigint, n_columns int, error string")
 
 
@@ -347,10 +347,10 @@ def segment_stats(spark: SparkSession, root: str) -> DataFrame:
     (smallest stop, then earliest time) come from one aggregate; a window over each trip's
     groups gives the next head, and every row of a group pairs with it.
     """
-    st = _t(spark, root, "stop_times").select("trip_id", "stop_id", "stop_sequence", "arrival_time").filter(
-        F.col("stop_sequence").isNotNull())
+    st = _t(spark, root, "stop_times").filter(F.col("stop_sequence").isNotNull())
+    columns = st.columns
     st = with_clock(st, "arrival_time", "_arr_text", seconds="_sec").drop("_arr_text").filter(F.col("_sec").isNotNull())
-    row = F.struct("stop_id", "_sec", "arrival_time")
+    row = F.struct("_sec", *[c for c in columns if c not in ("trip_id", "stop_sequence")])
     groups = st.groupBy("trip_id", "stop_sequence").agg(
         F.collect_set(row).alias("_rows"), F.min(F.struct("stop_id", "_sec")).alias("_head"))
     nxt = groups.withColumn("_next", F.lead("_head").over(Window.partitionBy("trip_id").orderBy("stop_sequence"))).filter(
@@ -511,8 +511,7 @@ FROM flows ORDER BY trips DESC, origin_stop_id, destination_stop_id LIMIT 20
 """
 
 SEGMENT_STATS_SQL = """
-WITH d AS (SELECT DISTINCT trip_id, stop_id, stop_sequence, arrival_time FROM stop_times
-           WHERE stop_sequence IS NOT NULL),
+WITH d AS (SELECT DISTINCT * FROM stop_times WHERE stop_sequence IS NOT NULL),
 p AS (SELECT *, string_split(regexp_replace(arrival_time, '^\\s+|\\s+$', '', 'g'), ':') AS parts FROM d),
 t AS (SELECT trip_id, stop_id, stop_sequence,
              TRY_CAST(parts[1] AS BIGINT) * 3600 + TRY_CAST(parts[2] AS BIGINT) * 60

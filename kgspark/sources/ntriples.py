@@ -20,7 +20,7 @@ _LIT = _STR + r"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^" + _IRI + ")?"
 LINE_PATTERN = (
     rf"^\s*({_IRI}|{_BNODE})[ \t]*({_IRI})[ \t]*({_IRI}|{_BNODE}|{_LIT})[ \t]*\.\s*(?:#.*)?$"
 )
-_LIT_PARTS = r'^"(.*)"(?:@([A-Za-z0-9-]+)|\^\^<([^>]*)>)?$'
+_LIT_PARTS = r'(?s)^"(.*)"(?:@([A-Za-z0-9-]+)|\^\^<([^>]*)>)?$'
 
 # An escape sequence, a surrogate pair written as two \u escapes, or a run of other text.
 _ESC_TOKEN = (r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"

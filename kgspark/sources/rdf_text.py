@@ -112,7 +112,7 @@ def write_turtle(g: DataFrame, path: str, prefixes: dict[str, str] = DEFAULT_PRE
 # ---------------------------------------------------------------- Turtle reading
 
 _T_IRI = r"<[^<>\"{}|^`\\\x00-\x20]*>"
-_T_STR = r'"(?:[^"\\\r\n]|\\.)*"'
+_T_STR = r'"(?:[^"\\\r\n]++|\\.)*+"'
 _T_PNAME = r"[A-Za-z_][A-Za-z0-9_-]*:(?:[A-Za-z0-9_](?:[A-Za-z0-9_.-]*[A-Za-z0-9_-])?)?"
 _T_LIT = _T_STR + r"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^(?:" + _T_IRI + "|" + _T_PNAME + "))?"
 _T_BNODE = r"_:[A-Za-z0-9_](?:[A-Za-z0-9_.-]*[A-Za-z0-9_-])?"
@@ -162,7 +162,7 @@ def _expand(tok: Column, pmap: Column) -> Column:
     )
 
 
-_LIT_PARTS = r'^"(.*)"(?:@([A-Za-z0-9-]+)|\^\^(.+))?$'
+_LIT_PARTS = r'(?s)^"(.*)"(?:@([A-Za-z0-9-]+)|\^\^(.+))?$'
 
 
 def parse_turtle_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -54,6 +54,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8",
         .option("escape", '"')
         .option("encoding", encoding)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import read_if_present
 from ..functions.dates import utc_wall_clock
 from ..plans.observations import observation_triples
 from ..terms import TRIPLE_COLUMNS
@@ -30,13 +31,6 @@ def _days_of(batch: DataFrame) -> list:
     return [r[0] for r in batch.select(_DAY).distinct().collect()]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now in batches, then stop."""
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
@@ -64,16 +58,15 @@ def merge_new_triples(out: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         triples = observation_triples(batch, keep=[_DAY]).distinct()
         days = _days_of(batch)
         if not days:
             return
-        stored = _read_or_none(spark, out)
+        stored = read_if_present(spark, out)
         if stored is not None:
             earlier = stored.filter(F.col(_DAY).isin(days) & (F.col(_BATCH) != batch_id)).select(*TRIPLE_COLUMNS, _DAY)
             triples = triples.join(earlier, [*TRIPLE_COLUMNS, _DAY], "left_anti")
-        triples.withColumn(_BATCH, F.lit(batch_id)).write.mode("overwrite").partitionBy(_DAY, _BATCH).parquet(out)
+        triples.withColumn(_BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_DAY, _BATCH).parquet(out)
 
     return handle
 
@@ -100,24 +93,25 @@ def merge_latest_readings(out: str, staging: str, keys: list[str], order: str, p
 
     The batch's winners are merged with the stored winners of the same UTC days; the merged
     days are first materialised in a staging folder of the batch and then replace those day
-    partitions of ``out``. Taking the latest row is idempotent, so a re-run of a batch after
-    a failure at any point leaves the same table.
+    partitions of ``out``. A batch that stopped during the replacement, when stored days may be
+    missing, is repeated from its finished staging folder, so no stored reading is lost.
+    ``staging`` belongs to one stream checkpoint, as batch numbers do.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         days = _days_of(batch)
         if not days:
             return
-        rows = batch
-        stored = _read_or_none(spark, out)
-        if stored is not None:
-            rows = rows.unionByName(stored.filter(F.col(_DAY).isin(days)).select(*batch.columns))
-        merged = latest_per_key(rows, keys, order, payload)
         stage = f"{staging}/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(stage)
-        spark.read.parquet(stage).write.mode("overwrite").partitionBy(_DAY).parquet(out)
+        if read_if_present(spark, f"{stage}-done") is None:
+            rows = batch
+            stored = read_if_present(spark, out)
+            if stored is not None:
+                rows = rows.unionByName(stored.filter(F.col(_DAY).isin(days)).select(*batch.columns))
+            latest_per_key(rows, keys, order, payload).write.mode("overwrite").parquet(stage)
+            spark.range(1).write.mode("overwrite").parquet(f"{stage}-done")
+        spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_DAY).parquet(out)
 
     return handle
 
