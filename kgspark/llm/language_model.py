@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -228,7 +229,9 @@ def train(docs: DataFrame, coder: Broadcast, rounds: int) -> np.ndarray:
             lambda row: (np.frombuffer(row[0], np.float32), np.frombuffer(row[1], np.float32))
         )
         nothing = (np.float32(0), np.float32(0))
-        change, changed = copies.treeAggregate(nothing, _add, _add, depth=2)
+        # merged four by four, so that only a few copies come to the driver
+        depth = max(2, ceil(log(copies.getNumPartitions(), 4)))
+        change, changed = copies.treeAggregate(nothing, _add, _add, depth)
         if np.ndim(changed):
             weights = weights + change.reshape(weights.shape) / np.maximum(changed, 1)[:, None]
         start.unpersist()
