@@ -225,7 +225,9 @@ def train(docs: DataFrame, coder: Broadcast, rounds: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays(columns, ["change", "changed"])
 
         own = docs.where(share == turn).select(F.coalesce("text", F.lit("")).alias("text"))
-        copies = own.mapInArrow(update, "change binary, changed binary").rdd.map(
+        # every task makes a copy of the weights, so small partitions share a task
+        cores, parts = spark.sparkContext.defaultParallelism, own.rdd.getNumPartitions()
+        copies = own.coalesce(max(2 * cores, parts // 8)).mapInArrow(update, "change binary, changed binary").rdd.map(
             lambda row: (np.frombuffer(row[0], np.float32), np.frombuffer(row[1], np.float32))
         )
         nothing = (np.float32(0), np.float32(0))
