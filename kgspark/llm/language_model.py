@@ -15,7 +15,7 @@ merged by a tree of tasks.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil, log
 
 import numpy as np
@@ -75,20 +75,23 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 class WordClasses(dict):
-    """For each word its feature hash in the upper bits and its class in the lowest eight."""
+    """For each word its class in the lowest eight bits, its feature hash in the next 32, and
+    above them its place among the ``frequent`` words, counted from one; zero for all others."""
 
-    def __init__(self, own: list[bytes], endings: list[bytes]) -> None:
+    def __init__(
+        self, own: list[bytes], endings: list[bytes], frequent: Iterable[bytes] = ()
+    ) -> None:
         self.classes = {word: k for k, word in enumerate(own)}
         self.endings = {ending: k for k, ending in enumerate(endings, len(own))}
-
-    def class_of(self, word: bytes) -> int:
-        own = self.classes.get(word)
-        return self.endings.get(word[-2:], _CLASSES - 1) if own is None else own
+        self.places = {word: k << 40 for k, word in enumerate(frequent, 1)}
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > _REMEMBERED:
             self.clear()
-        code = self[word] = xxhash.xxh32_intdigest(word) << 8 | self.class_of(word)
+        own = self.classes.get(word)
+        if own is None:
+            own = self.endings.get(word[-2:], _CLASSES - 1)
+        code = self[word] = self.places.get(word, 0) | xxhash.xxh32_intdigest(word) << 8 | own
         return code
 
 
@@ -132,7 +135,7 @@ def _features(codes: np.ndarray, place: np.ndarray) -> np.ndarray:
 
 
 def _chunks(texts: Iterator[str], coder: WordClasses) -> Iterator[tuple]:
-    """Texts in groups of many tokens: their tokens, slots, classes and lengths."""
+    """Texts in groups of many tokens: their tokens, codes, slots, classes and lengths."""
     words: list[bytes] = []
     lengths: list[int] = []
 
@@ -140,7 +143,8 @@ def _chunks(texts: Iterator[str], coder: WordClasses) -> Iterator[tuple]:
         codes = np.fromiter(map(coder.__getitem__, words), np.uint64, len(words))
         sizes = np.array(lengths)
         place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        return words, _features(codes, place), (codes & np.uint64(255)).astype(np.int64), sizes
+        classes = (codes & np.uint64(255)).astype(np.int64)
+        return words, codes, _features(codes, place), classes, sizes
 
     for text in texts:
         own = tokens(text)
@@ -185,7 +189,7 @@ def train_on(texts: Iterator[str], weights: np.ndarray, coder: WordClasses) -> t
     """Gradient steps over all texts, from ``weights`` on: the changes, and a one for each row
     that was changed. The steps of a row shrink as its past gradients add up."""
     trained, past = weights.copy(), np.zeros(len(weights), np.float32)
-    for _, slots, classes, _ in _chunks(texts, coder):
+    for _, _, slots, classes, _ in _chunks(texts, coder):
         for at in range(0, len(classes), _STEP):
             own = classes[at : at + _STEP]
             # sorted by group here and by slot below, equal rows stand together
@@ -199,12 +203,14 @@ def train_on(texts: Iterator[str], weights: np.ndarray, coder: WordClasses) -> t
             for feature, slot in enumerate(near):
                 order = np.argsort(slot, kind="stable")
                 for rows, gradient in choices:
-                    row = rows[feature][order]
+                    row = rows[feature].take(order)
                     first = np.flatnonzero(np.diff(row, prepend=-1))
                     change = np.add.reduceat(gradient.take(order, axis=0), first, axis=0)
-                    row = row[first]
-                    past[row] += np.square(change).sum(axis=1) + np.float32(1e-9)
-                    trained[row] -= _RATE * change / np.sqrt(past[row])[:, None]
+                    row = row.take(first)
+                    seen = past.take(row) + np.einsum("ij,ij->i", change, change)
+                    past[row] = seen = seen + np.float32(1e-9)
+                    change *= (_RATE / np.sqrt(seen))[:, None]
+                    trained[row] = trained.take(row, axis=0) - change
     return trained - weights, (past > 0).astype(np.float32)
 
 
@@ -227,7 +233,8 @@ def train(docs: DataFrame, coder: Broadcast, rounds: int) -> np.ndarray:
         own = docs.where(share == turn).select(F.coalesce("text", F.lit("")).alias("text"))
         # every task makes a copy of the weights, so small partitions share a task
         cores, parts = spark.sparkContext.defaultParallelism, own.rdd.getNumPartitions()
-        copies = own.coalesce(max(2 * cores, parts // 8)).mapInArrow(update, "change binary, changed binary").rdd.map(
+        shared = own.coalesce(max(2 * cores, parts // 8))
+        copies = shared.mapInArrow(update, "change binary, changed binary").rdd.map(
             lambda row: (np.frombuffer(row[0], np.float32), np.frombuffer(row[1], np.float32))
         )
         nothing = (np.float32(0), np.float32(0))
@@ -272,12 +279,13 @@ def score_texts(
     del frequent
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = dict(zip(counts.value["word"], counts.value["n"], strict=True))
-        classes_of, log_shares = WordClasses(*coder.value), np.log10(shares)
+        known = np.array([0, *counts.value["n"]], np.float64)
+        classes_of = WordClasses(*coder.value, counts.value["word"])
+        log_shares = np.log10(shares)
         for batch in batches:
             done = 0
-            for words, slots, classes, sizes in _chunks(_texts([batch]), classes_of):
-                n = np.fromiter((known.get(word, 0) for word in words), np.float64, len(words))
+            for words, codes, slots, classes, sizes in _chunks(_texts([batch]), classes_of):
+                n = known[(codes >> np.uint64(40)).astype(np.int64)]
                 chance = class_chances(weights.value, slots, classes)
                 rest, starts = np.flatnonzero(n == 0), np.cumsum(sizes) - sizes
                 columns = (
