@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from math import ceil, log
 
 import numpy as np
@@ -38,6 +39,7 @@ _CHUNK = 200_000
 _RATE = np.float32(0.3)
 _FLUSH = 200_000
 _REMEMBERED = 100_000
+_KEPT = 50_000
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -76,7 +78,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 class WordClasses(dict):
     """For each word its class in the lowest eight bits, its feature hash in the next 32, and
-    above them its place among the ``frequent`` words, counted from one; zero for all others."""
+    above them its place among the ``frequent`` words, counted from one; zero for all others.
+    The first of these, which should be the most frequent, are never forgotten."""
 
     def __init__(
         self, own: list[bytes], endings: list[bytes], frequent: Iterable[bytes] = ()
@@ -84,10 +87,13 @@ class WordClasses(dict):
         self.classes = {word: k for k, word in enumerate(own)}
         self.endings = {ending: k for k, ending in enumerate(endings, len(own))}
         self.places = {word: k << 40 for k, word in enumerate(frequent, 1)}
+        self.kept: dict[bytes, int] = {}
+        self.kept = {word: self[word] for word in islice(self.places, _KEPT)}
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > _REMEMBERED:
             self.clear()
+            self.update(self.kept)
         own = self.classes.get(word)
         if own is None:
             own = self.endings.get(word[-2:], _CLASSES - 1)
@@ -272,15 +278,15 @@ def score_texts(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")
     ).first()
     own, endings, shares = choose_classes(words)
-    coder = spark.sparkContext.broadcast((own, endings))
-    weights = spark.sparkContext.broadcast(train(training, coder, rounds))
-    frequent = words.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
-    counts = spark.sparkContext.broadcast(frequent.to_pydict())
+    frequent = words.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow().to_pydict()
+    coder = spark.sparkContext.broadcast((own, endings, frequent["word"][:_KEPT]))
+    counts = spark.sparkContext.broadcast(frequent)
     del frequent
+    weights = spark.sparkContext.broadcast(train(training, coder, rounds))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.array([0, *counts.value["n"]], np.float64)
-        classes_of = WordClasses(*coder.value, counts.value["word"])
+        classes_of = WordClasses(*coder.value[:2], counts.value["word"])
         log_shares = np.log10(shares)
         for batch in batches:
             done = 0
