@@ -360,13 +360,18 @@ def segment_stats(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("trips"), F.avg(F.col("_next._sec") - F.col("_r._sec")).alias("mean_seconds"))
 
 
-def trip_od_flows(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The ``k`` busiest (first stop, last stop) pairs of trips, self-flows excluded."""
-    st = _t(spark, root, "stop_times").filter(F.col("stop_sequence").isNotNull())
-    ends = st.groupBy("trip_id").agg(
+def trip_ends(stop_times: DataFrame) -> DataFrame:
+    """The first and last stop of each trip, without trips that end where they began."""
+    st = stop_times.filter(F.col("stop_sequence").isNotNull())
+    return st.groupBy("trip_id").agg(
         F.min_by("stop_id", F.struct("stop_sequence", "stop_id")).alias("origin_stop_id"),
         F.min_by("stop_id", F.struct((-F.col("stop_sequence")).alias("q"), "stop_id")).alias("destination_stop_id"),
     ).filter(F.col("origin_stop_id") != F.col("destination_stop_id"))
+
+
+def trip_od_flows(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` busiest (first stop, last stop) pairs of trips, self-flows excluded."""
+    ends = trip_ends(_t(spark, root, "stop_times"))
     flows = ends.groupBy("origin_stop_id", "destination_stop_id").agg(F.count_distinct("trip_id").alias("trips"))
     order = [F.col("trips").desc(), F.col("origin_stop_id"), F.col("destination_stop_id")]
     return top_k(flows, order, k).select("origin_stop_id", "destination_stop_id", "trips", "rank")
