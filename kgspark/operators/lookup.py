@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 def lookup_first(df: DataFrame, other: DataFrame, key: str, cols: list[str], order: list[str],
                  other_key: str | None = None) -> DataFrame:
-    """Add ``cols`` of the first matching row of ``other`` (by ``order``) to each row of
+    """Add ``cols`` of the first matching row of ``other`` (by ``order``, NULL last) to each row of
     ``df``. ``other`` is reduced to one row per key before the join, so the join never adds
     rows and a key repeated many times in ``other`` is one row."""
     ok = other_key or key
+    first = [part for c in order for part in (F.isnull(c).alias(f"no_{c}"), F.col(c))]
     best = other.groupBy(F.col(ok).alias(key)).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_first"))
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*first)).alias("_first"))
     return df.join(best, key, "left").select(*df.columns, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
@@ -26,12 +27,9 @@ def denormalize(base: DataFrame, joins: list[tuple[DataFrame, str | list[str]]],
     return out.select(*cols) if cols else out
 
 
-def prune_orphans(df: DataFrame, enriched: Column, parent: DataFrame, key: str, parent_key: str | None = None
-                  ) -> DataFrame:
+def prune_orphans(df: DataFrame, enriched: Column, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Drop a row only when it both lacks enrichment (``enriched`` is false or NULL) and has
-    no parent row with its key; every other row stays."""
-    pk = parent_key or key
-    parents = parent.select(F.col(pk).alias(key)).distinct()
-    keep_enriched = df.filter(F.coalesce(enriched, F.lit(False)))
-    rest = df.filter(~F.coalesce(enriched, F.lit(False))).join(parents, key, "left_semi")
-    return keep_enriched.unionByName(rest)
+    no parent row with its key. Column ``flag`` tells of each row left whether it has one."""
+    parents = parent.select(key).distinct().withColumn(flag, F.lit(True))
+    marked = df.join(parents, key, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+    return marked.where(F.col(flag) | F.coalesce(enriched, F.lit(False)))

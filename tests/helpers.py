@@ -3,7 +3,8 @@ import math
 import duckdb
 
 TABLES = ["stops", "routes", "service_calendar", "trips", "stop_times", "sensor_sites", "sensor_counts",
-          "weather_readings", "holidays", "accidents", "kb_entities", "graph_lines", "journey_requests"]
+          "weather_readings", "holidays", "accidents", "kb_entities", "graph_lines", "journey_requests",
+          "cultural_events", "venues"]
 
 
 def norm(v):
