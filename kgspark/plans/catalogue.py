@@ -176,11 +176,19 @@ def reconcile_stop_names(spark: SparkSession, root: str, k: int = 3) -> DataFram
     return reconcile(stop_name_values(spark, root), bus_stop_candidates(spark, root), k)
 
 
+def close_stop_names(spark: SparkSession, root: str, k: int = 3, min_score: float = 80.0) -> DataFrame:
+    """The ``k`` most similar catalogue bus stops of each stop name among those scoring at
+    least ``min_score``; unlike :func:`reconcile_stop_names` it scores near pairs only."""
+    from ..operators.reconcile import close_matches
+
+    return close_matches(stop_name_values(spark, root), bus_stop_candidates(spark, root), k, min_score)
+
+
 def match_best(spark: SparkSession, root: str, min_score: float = 80.0) -> DataFrame:
     """Each stop name's top candidate, accepted when its score reaches ``min_score``."""
     from ..operators.reconcile import match_best as accept
 
-    return accept(stop_name_values(spark, root), reconcile_stop_names(spark, root), min_score)
+    return accept(stop_name_values(spark, root), close_stop_names(spark, root, 1, min_score), min_score)
 
 
 # ---------------------------------------------------------------- reference SQL
