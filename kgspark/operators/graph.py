@@ -54,6 +54,17 @@ def path(g: DataFrame, predicates: list[str]) -> DataFrame:
     return cur.select("from_node", F.col("mid").alias("to_node")).distinct()
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _with_part(parts: list[DataFrame], new: DataFrame, most: int = 16) -> list[DataFrame]:
+    """The stored parts of a growing result with ``new`` added. A round stores only what it
+    found; after ``most`` rounds the parts are written together, which keeps plans short."""
+    parts = [*parts, new]
+    return parts if len(parts) <= most else [cut_lineage(_union(parts))]
+
+
 def closure(edge_df: DataFrame, start: str | None = None) -> DataFrame:
     """Transitive closure (one or more hops) of (src, dst) edges with shortest hop counts.
 
@@ -69,7 +80,7 @@ def closure(edge_df: DataFrame, start: str | None = None) -> DataFrame:
     frontier = cut_lineage(
         e_start.select(F.col("src").alias("from_node"), F.col("dst").alias("to_node"), F.lit(1).alias("hops"))
     )
-    reached = frontier
+    reached = [frontier]
     hops = 1
     while True:
         hops += 1
@@ -77,15 +88,15 @@ def closure(edge_df: DataFrame, start: str | None = None) -> DataFrame:
             frontier.join(e, frontier["to_node"] == e["src"])
             .select("from_node", F.col("dst").alias("to_node"))
             .distinct()
-            .join(reached.select("from_node", "to_node"), ["from_node", "to_node"], "left_anti")
+            .join(_union(reached).select("from_node", "to_node"), ["from_node", "to_node"], "left_anti")
             .withColumn("hops", F.lit(hops))
         )
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(step))
+        reached = _with_part(reached, step)
         frontier = step
-    return reached
+    return _union(reached)
 
 
 def reach_from(edge_df: DataFrame, start: str) -> DataFrame:
@@ -122,8 +133,12 @@ def typed_instances(g: DataFrame, cls: str) -> DataFrame:
 
 def infer(g: DataFrame) -> DataFrame:
     """G plus every triple implied by subclass, subproperty, inverse, domain and range axioms,
-    until nothing new follows. The axioms are read from G and not closed themselves."""
-    g = cut_lineage(g.select(*TRIPLE_COLUMNS).distinct())
+    until nothing new follows. The axioms are read from G and not closed themselves.
+
+    ``g`` holds distinct triples and is read in every round, so it should be stored. Rounds
+    compare what they derive only with triples of predicates that an axiom can yield.
+    """
+    g = g.select(*TRIPLE_COLUMNS)
     sub = edges(g, RDFS_SUBCLASS).select(F.col("src").alias("c"), F.col("dst").alias("d"))
     subp = edges(g, RDFS_SUBPROPERTY).select(F.col("src").alias("ip"), F.col("dst").alias("q"))
     inv0 = edges(g, OWL_INVERSE)
@@ -150,20 +165,22 @@ def infer(g: DataFrame) -> DataFrame:
             F.lit("").alias("o_dt"), F.lit("").alias("o_lang"))
         r4 = delta.join(dom, delta["p"] == dom["ip"]).select(*type_triple(F.col("s"), F.col("c")))
         r5 = nonlit.join(rng, nonlit["p"] == rng["ip"]).select(*type_triple(F.col("o"), F.col("c")))
-        return reduce(DataFrame.unionByName, [r1, r2, r3, r4, r5])
+        return _union([r1, r2, r3, r4, r5])
 
     # The axioms are few; materialise them once so no round derives them from G again.
     sub, subp, inv, dom, rng = (cut_lineage(x) for x in (sub, subp, inv, dom, rng))
-    total = g
-    delta = total
+    types = g.sparkSession.createDataFrame([(RDF_TYPE,)], "q string")
+    derivable = _union([types, subp.select("q"), inv.select("q")])
+    stated = g.join(derivable, g["p"] == derivable["q"], "left_semi")
+    found: list[DataFrame] = []
+    delta = g
     while True:
-        new = step(delta).distinct().join(total, TRIPLE_COLUMNS, "left_anti")
-        new = cut_lineage(new)
+        new = cut_lineage(step(delta).distinct().join(_union([stated, *found]), TRIPLE_COLUMNS, "left_anti"))
         if new.isEmpty():
             break
-        total = cut_lineage(total.unionByName(new))
+        found = _with_part(found, new)
         delta = new
-    return total
+    return _union([g, *found])
 
 
 def merge_graphs(*graphs: DataFrame) -> DataFrame:

@@ -49,6 +49,9 @@ from ..terms import (
 
 log = logging.getLogger(__name__)
 
+#: Names the folder of a stored graph that jobs read instead of the dumps.
+GRAPH_SETTING = "spark.kgspark.graph"
+
 PERSON = ONT + "Person"
 FACILITY = ONT + "Facility"
 NEIGHBOURHOOD = ONT + "Neighbourhood"
@@ -59,15 +62,27 @@ def graph_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "graph_lines")
 
 
-def city_graph(spark: SparkSession, root: str) -> DataFrame:
+def city_graph(spark: SparkSession, root: str, read_once: bool = False) -> DataFrame:
     """G: the distinct triples of every dump line, blank nodes scoped per file.
 
-    The lines are parsed once and G is stored in the job's shared folder partitioned by
-    predicate, so that a job using G several times neither parses the text again nor reads
-    predicates it does not ask for (a filter on ``p`` prunes whole folders).
+    A session setting ``spark.kgspark.graph`` names a graph stored by :func:`store_graph`;
+    jobs then read it and parse nothing. Without it the lines are parsed and G is stored in
+    the job's shared folder partitioned by predicate, so that a job using G several times
+    neither parses the text again nor reads predicates it does not ask for (a filter on ``p``
+    prunes whole folders). A job that reads G once (``read_once``) stores nothing.
     """
+    stored = spark.conf.get(GRAPH_SETTING, None)
+    if stored:
+        return spark.read.parquet(stored).select(*TRIPLE_COLUMNS)
     g = load_graph(graph_lines(spark, root))
-    return _write_graph(g, f"{job_dir(spark, 'graph')}/triples", by_predicate=True)
+    return g if read_once else _write_graph(g, f"{job_dir(spark, 'graph')}/triples", by_predicate=True)
+
+
+def store_graph(spark: SparkSession, root: str, path: str) -> None:
+    """Parse the dumps and store G at ``path``, which must not exist yet, one folder for each
+    predicate with files of even size. Name the path in ``spark.kgspark.graph`` to use it."""
+    g = load_graph(graph_lines(spark, root)).select(*TRIPLE_COLUMNS)
+    g.hint("rebalance", "p").write.partitionBy("p").parquet(path)
 
 
 def _write_graph(g: DataFrame, path: str, by_predicate: bool = False) -> DataFrame:
@@ -152,7 +167,7 @@ def merge_people_sources(spark: SparkSession, root: str) -> DataFrame:
 def ntriples_export(spark: SparkSession, root: str) -> DataFrame:
     """Write G as N-Triples text files and return the written lines."""
     out = job_dir(spark, "ntriples_export")
-    write_ntriples(city_graph(spark, root), f"{out}/nt")
+    write_ntriples(city_graph(spark, root, read_once=True), f"{out}/nt")
     return spark.read.text(f"{out}/nt").select(F.col("value").alias("line"))
 
 
@@ -169,7 +184,7 @@ def row_index(spark: SparkSession, root: str) -> DataFrame:
 def triple_pattern_lookup(spark: SparkSession, root: str, s: str | None = None, p: str | None = RDF_TYPE,
                           o: str | None = ONT + "Library", o_kind: str | None = "iri") -> DataFrame:
     """Triples matching one pattern; the default finds every subject typed ``ont:Library``."""
-    return gops.triples(city_graph(spark, root), s=s, p=p, o=o, o_kind=o_kind if o is not None else None)
+    return gops.triples(city_graph(spark, root, read_once=True), s=s, p=p, o=o, o_kind=o_kind if o is not None else None)
 
 
 def fixed_path(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +227,7 @@ def rdfs_inference(spark: SparkSession, root: str) -> DataFrame:
 
 def remove_triples(spark: SparkSession, root: str) -> DataFrame:
     """G without mailboxes and comments."""
-    return gops.remove_triples(city_graph(spark, root), [(None, FOAF + "mbox", None), (None, RDFS_COMMENT, None)])
+    return gops.remove_triples(city_graph(spark, root, read_once=True), [(None, FOAF + "mbox", None), (None, RDFS_COMMENT, None)])
 
 
 def set_values(spark: SparkSession, root: str, prop: str = ONT + "capacity") -> DataFrame:
@@ -281,7 +296,7 @@ def first_value_per_subject(spark: SparkSession, root: str) -> DataFrame:
 
 def label_text_search(spark: SparkSession, root: str, q: str = "san gines") -> DataFrame:
     """Labels containing ``q``, ignoring case and accents."""
-    g = city_graph(spark, root)
+    g = city_graph(spark, root, read_once=True)
     folded_q = strip_accents(F.lower(F.lit(q)))
     labels = gops.triples(g, p=RDFS_LABEL)
     return labels.filter(strip_accents(F.lower(F.col("o"))).contains(folded_q)).select(
@@ -405,7 +420,7 @@ def class_census_of(g: DataFrame, namespace: str = ONT) -> DataFrame:
 
 def class_census(spark: SparkSession, root: str, namespace: str = ONT) -> DataFrame:
     """Classes of ``namespace`` in use, with their number of direct instances."""
-    return class_census_of(city_graph(spark, root), namespace)
+    return class_census_of(city_graph(spark, root, read_once=True), namespace)
 
 
 def property_census(spark: SparkSession, root: str, cls: str = FACILITY) -> DataFrame:
