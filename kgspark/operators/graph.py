@@ -171,7 +171,7 @@ def infer(g: DataFrame) -> DataFrame:
     sub, subp, inv, dom, rng = (cut_lineage(x) for x in (sub, subp, inv, dom, rng))
     types = g.sparkSession.createDataFrame([(RDF_TYPE,)], "q string")
     derivable = _union([types, subp.select("q"), inv.select("q")])
-    stated = g.join(derivable, g["p"] == derivable["q"], "left_semi")
+    stated = cut_lineage(g.join(derivable, g["p"] == derivable["q"], "left_semi"))
     found: list[DataFrame] = []
     delta = g
     while True:

@@ -81,16 +81,17 @@ def city_graph(spark: SparkSession, root: str, read_once: bool = False) -> DataF
 def store_graph(spark: SparkSession, root: str, path: str) -> None:
     """Parse the dumps and store G at ``path``, which must not exist yet, one folder for each
     predicate with files of even size. Name the path in ``spark.kgspark.graph`` to use it."""
-    g = load_graph(graph_lines(spark, root)).select(*TRIPLE_COLUMNS)
-    g.hint("rebalance", "p").write.partitionBy("p").parquet(path)
+    _write_graph(load_graph(graph_lines(spark, root)), path, by_predicate=True)
 
 
 def _write_graph(g: DataFrame, path: str, by_predicate: bool = False) -> DataFrame:
-    w = g.select(*TRIPLE_COLUMNS).write.mode("overwrite")
+    g = g.select(*TRIPLE_COLUMNS)
     if by_predicate:
-        # One folder per predicate lets later queries prune to the predicates they read.
-        w = w.partitionBy("p")
-    w.parquet(path)
+        # One folder per predicate lets later queries prune to the predicates they read;
+        # rebalancing gives each a few files of even size.
+        g.hint("rebalance", "p").write.partitionBy("p").parquet(path)
+    else:
+        g.write.parquet(path)
     return g.sparkSession.read.parquet(path).select(*TRIPLE_COLUMNS)
 
 
