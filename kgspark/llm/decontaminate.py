@@ -5,6 +5,9 @@ units. Both sides are therefore turned into templates, in which such values are
 placeholders. Windows of template tokens are looked up in a hash table of the benchmark's
 windows. Where enough of an item's windows turn up in a document, the values behind the
 placeholders are compared: a re-parameterised question replaces equal values by equal values.
+
+A capital letter at the beginning of a sentence does not tell names from other words. There, both
+readings are looked up; a word that the benchmark also writes in lower case must stay the same.
 """
 
 from __future__ import annotations
@@ -31,6 +34,12 @@ UNITS = frozenset(
     hours day days week weeks month months year years percent degrees euro euros eur dollar
     dollars usd cent cents pesos francs""".split()
 )
+#: Words that open questions and are no names, even if the benchmark has them nowhere else.
+_ASKING = frozenset(
+    """what which who whom whose when where why how is are was were do does did can if was wer wie wo
+    wann warum welche welcher welches que qui quel quelle quels quelles comment pourquoi combien quand
+    qué quién cuál cuáles cuánto cuánta cuántos cuántas cuándo cómo dónde""".split()
+)
 _TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[.!?]")
 _WORD, _NUMBER, _TITLE, _UNIT, _END = range(5)
 _NUMBER_SLOT, _NAME_SLOT, _UNIT_SLOT = (np.uint64(xxhash.xxh3_64_intdigest(k)) for k in "nsu")
@@ -58,8 +67,9 @@ class _TokenCodes(dict):
 _codes = _TokenCodes()
 
 
-def template(text: str, mask_names: bool = True) -> tuple[list[str], np.ndarray]:
-    """The tokens of a text and their template codes.
+def template(text: str, mask_names: bool = True) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The tokens of a text, their template codes, and the places of capitalised words that begin
+    a sentence.
 
     Numbers, units after a number, and names get one code for each type. A name is a word with
     a capital first letter that does not begin a sentence.
@@ -79,7 +89,15 @@ def template(text: str, mask_names: bool = True) -> tuple[list[str], np.ndarray]
     codes[(kind == _UNIT) & after_number] = _UNIT_SLOT
     if mask_names:
         codes[(kind == _TITLE) & ~begins] = _NAME_SLOT
-    return ([tokens[k].lower() for k in words] if len(words) < len(tokens) else tokens), codes
+    openers = np.flatnonzero((kind == _TITLE) & begins)
+    return ([tokens[k].lower() for k in words] if len(words) < len(tokens) else tokens), codes, openers
+
+
+def _with_openers(codes: np.ndarray, openers: np.ndarray) -> np.ndarray:
+    """The template in which capitalised words that begin a sentence are names as well."""
+    masked = codes.copy()
+    masked[openers] = _NAME_SLOT
+    return masked
 
 
 def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
@@ -91,41 +109,60 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def _filter(keys: dict) -> np.ndarray:
+    """Which lowest bits occur among the hashes."""
+    seen = np.zeros(1 << (64 * len(keys)).bit_length(), bool)
+    seen[np.fromiter(keys, np.uint64, len(keys)) & np.uint64(len(seen) - 1)] = True
+    return seen
+
+
 class LeakFinder:
     """Finds the benchmark items, given as texts, that a document contains."""
 
     def __init__(self, items: tuple[str, ...], window: int, min_share: float) -> None:
         self.min_share = min_share
-        self.items, self.windows = [], []
+        self.items, self.windows, self.fixed = [], [], []
+        lower = _ASKING.union(*({t for t in _TOKEN.findall(text) if t.islower()} for text in items))
         where: dict[int, dict[int, set[tuple[int, int]]]] = defaultdict(lambda: defaultdict(set))
+        opened: dict[int, dict[int, set[tuple[int, int]]]] = defaultdict(lambda: defaultdict(set))
         for item, text in enumerate(items):
-            tokens, masked = template(text)
+            tokens, masked, openers = template(text)
+            tokens = [t.lower() for t in tokens]
             plain = template(text, mask_names=False)[1]
             size = min(window, len(tokens))
-            self.items.append(([t.lower() for t in tokens], masked))
+            names = {tokens[k] for k in np.flatnonzero(masked == _NAME_SLOT)}
+            self.items.append((tokens, masked, set(openers.tolist()), names))
+            self.fixed.append(
+                [k for k in openers.tolist() if tokens[k] in lower and tokens[k] not in names]
+            )
             self.windows.append(len(tokens) - size + 1)
             embedded = masked.copy()  # as it reads when no sentence ends before it
             embedded[:1] = template(f"a {text}")[1][1:2]
             for codes in (masked, embedded, plain) if size else ():
                 for at, key in enumerate(window_hashes(codes, size).tolist()):
                     where[size][key].add((item, at))
-        self.places = {size: dict(keys) for size, keys in where.items()}
-        self.filters = {}
-        for size, keys in self.places.items():
-            bits = 1 << (64 * len(keys)).bit_length()
-            seen = np.zeros(bits, bool)
-            seen[np.fromiter(keys, np.uint64, len(keys)) & np.uint64(bits - 1)] = True
-            self.filters[size] = seen
+            if size and len(openers):
+                hashes = window_hashes(_with_openers(masked, openers), size)
+                for at in np.flatnonzero(hashes != window_hashes(masked, size)).tolist():
+                    opened[size][int(hashes[at])].add((item, at))
+        self.tables = [
+            (size, dict(keys), _filter(keys), is_opened)
+            for is_opened, sizes in ((False, where), (True, opened))
+            for size, keys in sizes.items()
+        ]
 
     def find(self, text: str) -> list[tuple[int, float]]:
         """Contained items with the share of their windows found, in item order."""
-        tokens, codes = template(text)
-        found: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for size, seen in self.filters.items():
-            hashes, places = window_hashes(codes, size), self.places[size]
-            for at in np.flatnonzero(seen[hashes & np.uint64(len(seen) - 1)]).tolist():
+        tokens, codes, openers = template(text)
+        masked = _with_openers(codes, openers)
+        found: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
+        for size, places, seen, is_opened in self.tables:
+            hashes = window_hashes(masked if is_opened else codes, size)
+            hits = seen[hashes & np.uint64(len(seen) - 1)]
+            for at in np.flatnonzero(hits).tolist():
                 for item, start in places.get(int(hashes[at]), ()):
-                    found[item][at - start].append(start)
+                    if not is_opened or self._keeps_fixed(item, start, size, tokens, at):
+                        found[item][at - start].add(start)
         leaks = []
         for item in sorted(found):
             share = len(set().union(*found[item].values())) / self.windows[item]
@@ -133,19 +170,33 @@ class LeakFinder:
                 leaks.append((item, share))
         return leaks
 
-    def _slots_agree(self, item: int, shifts: dict[int, list[int]], tokens: list[str]) -> bool:
+    def _keeps_fixed(self, item: int, start: int, size: int, tokens: list[str], at: int) -> bool:
+        """Whether words that begin a sentence of the item and are no names stand in the
+        document's window as well."""
+        own = self.items[item][0]
+        return all(
+            tokens[at + k - start].lower() == own[k]
+            for k in self.fixed[item]
+            if start <= k < start + size
+        )
+
+    def _slots_agree(self, item: int, shifts: dict[int, set[int]], tokens: list[str]) -> bool:
         """Whether equal values of the item stand for equal values of the document, and
         different ones for different ones. Each place of the item is read at the shift that
         most of its windows share."""
-        own, codes = self.items[item]
+        own, codes, openers, names = self.items[item]
         aligned: dict[int, int] = {}
         size = len(own) - self.windows[item] + 1
         for shift, starts in sorted(shifts.items(), key=lambda x: (-len(x[1]), x[0])):
-            for start in starts:
+            for start in sorted(starts):
                 for place in range(start, start + size):
                     aligned.setdefault(place, place + shift)
         slots = np.isin(codes, (_NUMBER_SLOT, _NAME_SLOT, _UNIT_SLOT))
-        pairs = [(own[a], tokens[b].lower()) for a, b in aligned.items() if slots[a]]
+        pairs = [
+            (own[a], value)
+            for a, value in ((a, tokens[b].lower()) for a, b in aligned.items())
+            if slots[a] or a in openers and (own[a] in names or own[a] != value)
+        ]
         for there, here in ((0, 1), (1, 0)):
             values: dict[str, Counter] = defaultdict(Counter)
             for pair in pairs:

@@ -62,6 +62,15 @@ def test_reworded_questions_leak_only_with_consistent_values(spark, docs_of):
     assert decontaminate.find_leaks(docs, items.where("false")).isEmpty()
 
 
+def test_changed_names_at_the_beginning_of_sentences():
+    # made-up questions for the test
+    question = "Tom has 12 apples. Tom gives 5 to Ann. How many apples does Tom have left?"
+    finder = decontaminate.LeakFinder((question, "What is the capital of France?"), 5, 0.8)
+    assert finder.find(f"Read this. {question.replace('Tom', 'Sara')} Then go on.") == [(0, 1.0)]
+    assert finder.find("Sara has 12 apples. Bill gives 5 to Ann. How many apples does Jim have left?") == []
+    assert finder.find("Madrid is the capital of Spain.") == []
+
+
 def test_token_totals_are_additive_and_idempotent(spark, tmp_path):
     def changes(*rows):
         return spark.createDataFrame(
