@@ -1,7 +1,7 @@
 """Main text of web pages by composite text density.
 
-Menus, forms, adverts and the like are cut from the page's tree by their tags and names. For
-every node left, text density is its characters per tag, lowered where the text is mostly links.
+Menus, forms, adverts and the like are cut from the page's tree by their tags and names; a name
+is no reason to cut what holds the article or much of the page's text. For every node left, text density is its characters per tag, lowered where the text is mostly links.
 The node whose children's densities have the largest sum holds the article. The lowest density
 on its path up to the body is the threshold for further parts of the article beside it; the
 headings beside it belong to it as well.
@@ -42,6 +42,13 @@ _NAMES = frozenset(
     related respond share sharing sidebar signup social sponsor sponsored subscribe subscription
     toolbar widget""".split()
 )
+#: Parts that say nothing about what an element holds.
+_NEUTRAL = frozenset(
+    "area bar block box container inner item items list outer posts section thread wrap wrapper".split()
+)
+#: The share of the page's text outside links from which an element is kept against its name: if the
+#: name has other parts as well, and if it has not.
+_LARGE_SHARE, _LARGEST_SHARE = 0.25, 0.9
 _ARTICLE = frozenset({"article", "main"})
 _HEADINGS = frozenset("h1 h2 h3 hgroup".split())
 #: A start tag that ends an open element of these kinds.
@@ -54,10 +61,12 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+")
 
 
 class _Node:
-    __slots__ = ("tag", "up", "content", "kept", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = (
+        "tag", "up", "content", "kept", "least", "chars", "tags", "link_chars", "link_tags", "density"
+    )
 
     def __init__(self, tag: str, up: _Node | None, kept: bool) -> None:
-        self.tag, self.up, self.kept = tag, up, kept
+        self.tag, self.up, self.kept, self.least = tag, up, kept, 0.0
         self.content: list[_Node | str] = []
 
 
@@ -79,7 +88,9 @@ class _Tree(HTMLParser):
             node = node.up
         if self.at.tag == "head" and tag not in _DROPPED and tag not in ("title", "meta", "link", "base"):
             self.at = self.at.up
-        new = _Node(tag, self.at, not self._is_dropped(tag, dict(attrs)))
+        own = dict(attrs)
+        new = _Node(tag, self.at, not self._is_dropped(tag, own))
+        new.least = self._least_share(tag, own) if new.kept and own else 0.0
         self.at.content.append(new)
         if tag not in _VOID:
             self.at = new
@@ -89,10 +100,18 @@ class _Tree(HTMLParser):
             return True
         if not attrs or tag in _ARTICLE:
             return False
-        if "hidden" in attrs or attrs.get("aria-hidden") == "true" or attrs.get("role") in _ROLES:
-            return True
+        return "hidden" in attrs or attrs.get("aria-hidden") == "true" or attrs.get("role") in _ROLES
+
+    def _least_share(self, tag: str, attrs: dict[str, str | None]) -> float:
+        """The share of the page that an element must hold to be kept, judged by its names."""
+        if tag in _ARTICLE or tag == "header":
+            return 0.0
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return any(part.lower() in _NAMES for part in _NAME_PARTS.findall(names))
+        parts = {part.lower() for part in _NAME_PARTS.findall(names)}
+        found = parts & _NAMES
+        if not found or found == {"header"} and self._inside_article():
+            return 0.0
+        return _LARGE_SHARE if parts - _NAMES - _NEUTRAL else _LARGEST_SHARE
 
     def _inside_article(self) -> bool:
         node = self.at
@@ -146,9 +165,32 @@ def _measure(nodes: list[_Node]) -> None:
         node.density = chars / tags * log(max(ratio, 1)) / base if chars else 0.0
 
 
+def _cut_named(nodes: list[_Node]) -> bool:
+    """Cut the elements whose names mark them as no part of the article, and tell whether there
+    are any. Kept are those with a large share of the page's text, and those that hold an
+    ``<article>`` or ``<main>``, unless they are named for nothing else and others stand outside."""
+    if not any(node.least for node in nodes):
+        return False
+    _measure(nodes)
+    articles = {id(node): int(node.tag in _ARTICLE) for node in nodes}
+    for node in reversed(nodes):
+        if node.up:
+            articles[id(node.up)] += articles[id(node)]
+    whole = nodes[0]
+    for node in nodes:
+        own = articles[id(node)]
+        holds = own > 0 and (node.least < _LARGEST_SHARE or own == articles[id(whole)])
+        large = node.chars - node.link_chars > node.least * (whole.chars - whole.link_chars)
+        if node.least and not holds and not large:
+            node.kept = False
+    return True
+
+
 def _article(root: _Node) -> list[_Node]:
     """The subtrees that hold the article, in page order."""
     nodes = _nodes(root)
+    if _cut_named(nodes):
+        nodes = _nodes(root)
     _measure(nodes)
     sums = [
         sum(x.density for x in node.content if isinstance(x, _Node) and x.kept) for node in nodes

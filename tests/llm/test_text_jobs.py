@@ -125,6 +125,20 @@ def test_main_text_of_a_page():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+TEXT = "<p>" + "Long words of the article stand here and go on for a while. " * 4 + "</p>"
+
+
+def test_names_do_not_cut_the_article():
+    words = html_text.main_text(f"<article>{TEXT}</article>")
+    side = '<div class="sidebar"><p>Beside it</p></div>'
+    layout = f'<div><div><div class="content has-sidebar"><h1>Head</h1>{TEXT}{side}</div></div></div>'
+    assert html_text.main_text(f"{layout}<div><p>Rest</p></div>") == f"Head {words}"
+    header = '<header class="entry-header"><h1>Head</h1></header>'
+    assert html_text.main_text(f"<article>{header}{TEXT}</article>") == f"Head {words}"
+    replies = f'<div class="comments">{TEXT * 5}</div>'
+    assert html_text.main_text(f'<div class="post"><h1>Head</h1>{TEXT}</div>{replies}') == f"Head {words}"
+
+
 def test_toxicity_on_held_out_documents(spark, medium_dir):
     root = os.path.join(os.path.dirname(medium_dir), "sf0.1")
     rows = toxicity.toxic_documents(spark, root).where("held_out").collect()
