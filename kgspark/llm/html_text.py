@@ -4,7 +4,8 @@ Menus, forms, adverts and the like are cut from the page's tree by their tags an
 is no reason to cut what holds the article or much of the page's text. For every node left, text density is its characters per tag, lowered where the text is mostly links.
 The node whose children's densities have the largest sum holds the article. The lowest density
 on its path up to the body is the threshold for further parts of the article beside it; the
-headings beside it belong to it as well.
+headings beside it belong to it as well. If the node lies in an article element, that is taken
+whole and the parts beside it are judged in the same way.
 """
 
 from __future__ import annotations
@@ -199,13 +200,12 @@ def _article(root: _Node) -> list[_Node]:
     path = [best]
     while path[-1].up:
         path.append(path[-1].up)
-    for node in path:
-        if node.tag in _ARTICLE:
-            return [node]
     if best is root:
         return [root]
     threshold = min(node.density for node in path)
-    chosen = {id(best)}
+    # an article element is taken whole, and the search for further parts starts beside it
+    path = path[next((k for k, node in enumerate(path) if node.tag in _ARTICLE), 0) :]
+    chosen = {id(path[0])}
     for node in path[1:]:
         chosen |= {
             id(x)

@@ -139,6 +139,15 @@ def test_names_do_not_cut_the_article():
     assert html_text.main_text(f'<div class="post"><h1>Head</h1>{TEXT}</div>{replies}') == f"Head {words}"
 
 
+def test_parts_beside_an_article_element():
+    words = html_text.main_text(f"<article>{TEXT}</article>")
+    first, second = f"<article>{TEXT * 3}</article>", f"<article>{TEXT * 2}</article>"
+    links = '<div><a href="1">One</a> <a href="2">Two</a></div>'
+    page = f"<main><h1>Head</h1>{first}{second}{links}</main>"
+    assert html_text.main_text(page) == " ".join(["Head", *[words] * 5])
+    assert html_text.main_text(f"<div><h1>Head</h1>{first}</div>{links}") == " ".join(["Head", *[words] * 3])
+
+
 def test_toxicity_on_held_out_documents(spark, medium_dir):
     root = os.path.join(os.path.dirname(medium_dir), "sf0.1")
     rows = toxicity.toxic_documents(spark, root).where("held_out").collect()
