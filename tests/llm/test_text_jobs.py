@@ -3,6 +3,7 @@ import os
 import zlib
 
 import duckdb
+import numpy as np
 import pytest
 import tiktoken
 
@@ -169,3 +170,11 @@ def test_language_model_counts(docs_of):
     rows = {r.doc_id: r for r in language_model.score_texts(docs, frequent_words=2).collect()}
     assert {r.train_tokens for r in rows.values()} == {7}
     assert (rows[1].n_tokens, rows[1].n_known, rows[2].n_tokens) == (4, 4, 1)
+
+
+def test_features_do_not_share_weights():
+    text = " ".join(f"word{k}" for k in range(100_000))
+    coder = language_model.WordClasses([language_model.END], [])
+    ((_, _, rows, _, _),) = language_model._chunks([text], coder, float("inf"))
+    # hashes of 32 bits may be equal for a few words
+    assert len(np.unique(rows[0])) > 4 * 99_900
