@@ -14,17 +14,18 @@ import heapq
 import os
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import count, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from kgspark.config import read_table
+from kgspark.llm.worker_cache import keep_latest
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern that belongs to the rank file.
@@ -33,6 +34,7 @@ SPLIT_PATTERN = (
 )
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _REMEMBERED = 200_000
+_TEXTS = 256
 
 
 class PerfectHash:
@@ -164,12 +166,6 @@ class ByteBpe:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
-def _codec(rank_file: bytes, pattern: str) -> ByteBpe:
-    """One codec for each Python worker, whatever number of tasks it runs."""
-    return ByteBpe(rank_file, pattern)
-
-
 def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """A rank file's content, from ``folder`` or the one that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -187,26 +183,30 @@ def encode_documents(
     tokens, and both hashes are that of no bytes. The vocabulary is sent to each worker once.
     """
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
-    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    schema += ", tokens array<int>" * with_tokens
-
-    @F.pandas_udf(schema)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = _codec(shared.value, pattern)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = codec.encode(text)
-                hashes = (
-                    hashlib.sha256(ids.tobytes()).hexdigest(),
-                    hashlib.sha256(codec.decode(ids.tolist())).hexdigest(),
-                )
-                rows.append((len(ids), *hashes, *[ids.astype(np.int32)] * with_tokens))
-            names = ["n_tokens", "ids_sha256", "decoded_sha256", "tokens"][: 3 + with_tokens]
-            yield pd.DataFrame(rows, columns=names)
-
-    encoded = docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("encoded"))
-    return encoded.select("doc_id", "encoded.*")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    schema = texts.select("doc_id").schema.add("n_tokens", "long")
+    schema = schema.add("ids_sha256", "string").add("decoded_sha256", "string")
+    if with_tokens:
+        schema = schema.add("tokens", ArrayType(IntegerType()))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = keep_latest(ByteBpe, shared.value, pattern)
+        for batch in batches:
+            # the tokens of a few texts are held at a time
+            for at in range(0, batch.num_rows, _TEXTS):
+                part, encoded, hashes = batch.slice(at, _TEXTS), [], []
+                for text in part.column("text"):
+                    encoded.append(ids := codec.encode(text.as_py()))
+                    decoded = codec.decode(ids.tolist())
+                    hashes.append([hashlib.sha256(own).hexdigest() for own in (ids.tobytes(), decoded)])
+                sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+                columns = [part.column("doc_id"), pa.array(sizes), *map(pa.array, zip(*hashes, strict=True))]
+                if with_tokens:
+                    ends = pa.array(np.cumsum([0, *sizes]), pa.int32())
+                    columns.append(pa.ListArray.from_arrays(ends, np.concatenate(encoded).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return texts.mapInArrow(encode, schema)
 
 
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:

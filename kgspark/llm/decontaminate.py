@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from math import ceil
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgspark.config import read_table
+from kgspark.llm.worker_cache import keep_latest
 
 #: Words that are units when they follow a number.
 UNITS = frozenset(
@@ -43,6 +43,8 @@ _ASKING = frozenset(
 _TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[.!?]")
 _WORD, _NUMBER, _TITLE, _UNIT, _END = range(5)
 _NUMBER_SLOT, _NAME_SLOT, _UNIT_SLOT = (np.uint64(xxhash.xxh3_64_intdigest(k)) for k in "nsu")
+_SLOTS = (_NUMBER_SLOT, _NAME_SLOT, _UNIT_SLOT)
+_LEAST_FIXED = 3
 _STEP = 0x9E3779B97F4A7C15
 _REMEMBERED = 500_000
 _BLOCK_CHARS = 64_000_000
@@ -64,20 +66,17 @@ class _TokenCodes(dict):
         return code
 
 
-_codes = _TokenCodes()
-
-
-def template(text: str, mask_names: bool = True) -> tuple[list[str], np.ndarray, np.ndarray]:
+def template(text: str, known: _TokenCodes, mask_names: bool = True) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The tokens of a text, their template codes, and the places of capitalised words that begin
     a sentence.
 
     Numbers, units after a number, and names get one code for each type. A name is a word with
     a capital first letter that does not begin a sentence.
     """
-    if len(_codes) > _REMEMBERED:
-        _codes.clear()
+    if len(known) > _REMEMBERED:
+        known.clear()
     tokens = _TOKEN.findall(text)
-    coded = np.fromiter(map(_codes.__getitem__, tokens), np.uint64, len(tokens))
+    coded = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
     kind = coded & np.uint64(7)
     words = np.flatnonzero(kind != _END)
     begins = np.ones(len(tokens), bool)
@@ -120,15 +119,15 @@ class LeakFinder:
     """Finds the benchmark items, given as texts, that a document contains."""
 
     def __init__(self, items: tuple[str, ...], window: int, min_share: float) -> None:
-        self.min_share = min_share
-        self.items, self.windows, self.fixed = [], [], []
+        self.min_share, self.codes = min_share, _TokenCodes()
+        self.items, self.windows, self.fixed, self.exact = [], [], [], set()
         lower = _ASKING.union(*({t for t in _TOKEN.findall(text) if t.islower()} for text in items))
         where: dict[int, dict[int, set[tuple[int, int]]]] = defaultdict(lambda: defaultdict(set))
         opened: dict[int, dict[int, set[tuple[int, int]]]] = defaultdict(lambda: defaultdict(set))
         for item, text in enumerate(items):
-            tokens, masked, openers = template(text)
+            tokens, masked, openers = template(text, self.codes)
             tokens = [t.lower() for t in tokens]
-            plain = template(text, mask_names=False)[1]
+            plain = template(text, self.codes, mask_names=False)[1]
             size = min(window, len(tokens))
             names = {tokens[k] for k in np.flatnonzero(masked == _NAME_SLOT)}
             self.items.append((tokens, masked, set(openers.tolist()), names))
@@ -136,8 +135,12 @@ class LeakFinder:
                 [k for k in openers.tolist() if tokens[k] in lower and tokens[k] not in names]
             )
             self.windows.append(len(tokens) - size + 1)
+            values = np.isin(masked, _SLOTS)
+            values[:1] |= text[:1].istitle() and tokens[0] not in lower
+            if np.count_nonzero(~values) < _LEAST_FIXED:
+                self.exact.add(item)
             embedded = masked.copy()  # as it reads when no sentence ends before it
-            embedded[:1] = template(f"a {text}")[1][1:2]
+            embedded[:1] = template(f"a {text}", self.codes)[1][1:2]
             for codes in (masked, embedded, plain) if size else ():
                 for at, key in enumerate(window_hashes(codes, size).tolist()):
                     where[size][key].add((item, at))
@@ -153,7 +156,7 @@ class LeakFinder:
 
     def find(self, text: str) -> list[tuple[int, float]]:
         """Contained items with the share of their windows found, in item order."""
-        tokens, codes, openers = template(text)
+        tokens, codes, openers = template(text, self.codes)
         masked = _with_openers(codes, openers)
         found: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for size, places, seen, is_opened in self.tables:
@@ -161,7 +164,12 @@ class LeakFinder:
             hits = seen[hashes & np.uint64(len(seen) - 1)]
             for at in np.flatnonzero(hits).tolist():
                 for item, start in places.get(int(hashes[at]), ()):
-                    if not is_opened or self._keeps_fixed(item, start, size, tokens, at):
+                    if item in self.exact:
+                        own = self.items[item][0][start : start + size]
+                        holds = own == [token.lower() for token in tokens[at : at + size]]
+                    else:
+                        holds = not is_opened or self._keeps_fixed(item, start, size, tokens, at)
+                    if holds:
                         found[item][at - start].add(start)
         leaks = []
         for item in sorted(found):
@@ -191,7 +199,7 @@ class LeakFinder:
             for start in sorted(starts):
                 for place in range(start, start + size):
                     aligned.setdefault(place, place + shift)
-        slots = np.isin(codes, (_NUMBER_SLOT, _NAME_SLOT, _UNIT_SLOT))
+        slots = np.isin(codes, _SLOTS)
         pairs = [
             (own[a], value)
             for a, value in ((a, tokens[b].lower()) for a, b in aligned.items())
@@ -206,12 +214,6 @@ class LeakFinder:
         return True
 
 
-@lru_cache(maxsize=2)
-def _finder(items: tuple[str, ...], window: int, min_share: float) -> LeakFinder:
-    """One finder for each Python worker, whatever number of tasks it runs."""
-    return LeakFinder(items, window, min_share)
-
-
 def leaks_column(
     text: Column, spark: SparkSession, items: list[str], window: int, min_share: float
 ) -> Column:
@@ -220,7 +222,7 @@ def leaks_column(
 
     @F.pandas_udf("array<struct<item int, share double>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = _finder(shared.value, window, min_share)
+        finder = keep_latest(LeakFinder, shared.value, window, min_share)
         for texts in batches:
             yield pd.Series(
                 [[{"item": i, "share": s} for i, s in finder.find(t)] for t in texts], dtype=object
@@ -246,9 +248,11 @@ def find_leaks(
     it contains: ``doc_id, item_id, share``.
 
     An item is contained when at least ``min_share`` of its template windows occur in the
-    document and the values of its placeholders map consistently. Items shorter than a window
-    are searched as a whole; items and documents without words match nothing. Documents are
-    read once for each block of the benchmark, usually one.
+    document and the values of its placeholders map consistently. Items with fewer than three words
+    besides placeholders would fit almost any text, so they are searched by their exact words. Items
+    shorter than a window are searched as a whole; items and documents without words match nothing.
+    Repeated documents are searched one by one. Documents are read once for each block of the
+    benchmark, usually one.
     """
     spark = docs.sparkSession
     id_type = benchmark.schema["item_id"].dataType

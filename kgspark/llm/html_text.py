@@ -1,8 +1,9 @@
 """Main text of web pages by composite text density.
 
 Menus, forms, adverts and the like are cut from the page's tree by their tags and names; a name
-is no reason to cut what holds the article or much of the page's text. For every node left, text density is its characters per tag, lowered where the text is mostly links.
-The node whose children's densities have the largest sum holds the article. The lowest density
+is no reason to cut what holds the article or much of the page's text. Reader comments beside or in an
+article element are cut whatever their share. For every node left, text density is its characters per
+tag, lowered where the text is mostly links. The node whose children's densities have the largest sum holds the article. The lowest density
 on its path up to the body is the threshold for further parts of the article beside it; the
 headings beside it belong to it as well. If the node lies in an article element, that is taken
 whole and the parts beside it are judged in the same way.
@@ -43,6 +44,9 @@ _NAMES = frozenset(
     related respond share sharing sidebar signup social sponsor sponsored subscribe subscription
     toolbar widget""".split()
 )
+#: A class name or id that ends in one of these holds what readers wrote, unless it says otherwise.
+_REMARKS = frozenset("comment comments disqus replies".split())
+_NO_REMARKS = frozenset("has no show with without".split())
 #: Parts that say nothing about what an element holds.
 _NEUTRAL = frozenset(
     "area bar block box container inner item items list outer posts section thread wrap wrapper".split()
@@ -63,11 +67,11 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+")
 
 class _Node:
     __slots__ = (
-        "tag", "up", "content", "kept", "least", "chars", "tags", "link_chars", "link_tags", "density"
+        "tag", "up", "content", "kept", "least", "remarks", "chars", "tags", "link_chars", "link_tags", "density"
     )
 
     def __init__(self, tag: str, up: _Node | None, kept: bool) -> None:
-        self.tag, self.up, self.kept, self.least = tag, up, kept, 0.0
+        self.tag, self.up, self.kept, self.least, self.remarks = tag, up, kept, 0.0, False
         self.content: list[_Node | str] = []
 
 
@@ -91,7 +95,9 @@ class _Tree(HTMLParser):
             self.at = self.at.up
         own = dict(attrs)
         new = _Node(tag, self.at, not self._is_dropped(tag, own))
-        new.least = self._least_share(tag, own) if new.kept and own else 0.0
+        if new.kept and own:
+            new.least = self._least_share(tag, own)
+            new.remarks = self._holds_remarks(own)
         self.at.content.append(new)
         if tag not in _VOID:
             self.at = new
@@ -114,6 +120,14 @@ class _Tree(HTMLParser):
             return 0.0
         return _LARGE_SHARE if parts - _NAMES - _NEUTRAL else _LARGEST_SHARE
 
+    @staticmethod
+    def _holds_remarks(attrs: dict[str, str | None]) -> bool:
+        for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+            parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+            if parts and parts[-1] in _REMARKS and not _NO_REMARKS.intersection(parts):
+                return True
+        return False
+
     def _inside_article(self) -> bool:
         node = self.at
         while node and node.tag not in _ARTICLE:
@@ -169,8 +183,9 @@ def _measure(nodes: list[_Node]) -> None:
 def _cut_named(nodes: list[_Node]) -> bool:
     """Cut the elements whose names mark them as no part of the article, and tell whether there
     are any. Kept are those with a large share of the page's text, and those that hold an
-    ``<article>`` or ``<main>``, unless they are named for nothing else and others stand outside."""
-    if not any(node.least for node in nodes):
+    ``<article>`` or ``<main>``, unless they are named for nothing else and others stand outside.
+    Reader comments are cut whenever such an element stands around or beside them."""
+    if not any(node.least or node.remarks for node in nodes):
         return False
     _measure(nodes)
     articles = {id(node): int(node.tag in _ARTICLE) for node in nodes}
@@ -182,7 +197,7 @@ def _cut_named(nodes: list[_Node]) -> bool:
         own = articles[id(node)]
         holds = own > 0 and (node.least < _LARGEST_SHARE or own == articles[id(whole)])
         large = node.chars - node.link_chars > node.least * (whole.chars - whole.link_chars)
-        if node.least and not holds and not large:
+        if node.remarks and own < articles[id(whole)] or node.least and not holds and not large:
             node.kept = False
     return True
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kgspark.config import read_table
+from kgspark.llm.worker_cache import keep_latest
 
 UNDETERMINED = "und"
 _SYMBOLS = 64
@@ -169,9 +169,7 @@ class CrossParser:
         return found / np.maximum(sizes, 1)[:, None]
 
 
-@lru_cache(maxsize=2)
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    """One parser for each Python worker, whatever number of tasks it runs."""
     return CrossParser(dict(samples))
 
 
@@ -187,7 +185,7 @@ def language_column(text: Column, samples: dict[str, str]) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        parser = _parser(known)
+        parser = keep_latest(_parser, known)
         names = np.array([*parser.languages, UNDETERMINED], object)
         for texts in batches:
             best, score = np.full(len(texts), -1), np.zeros(len(texts))
@@ -200,7 +198,8 @@ def language_column(text: Column, samples: dict[str, str]) -> Column:
                 score[rows] = 1 / (1 + (ranked[:, 0] / second) ** 4)
             yield pd.DataFrame({"lang_pred": names[best], "score": score})
 
-    return predict(text)
+    # evaluated once for each text, however often the result is used
+    return predict.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
@@ -220,10 +219,22 @@ def identify_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, folds: int = 5) -> DataFrame:
-    """``docs`` without the rows whose text has no language: NULL text and text without any
-    letter. All columns are kept."""
+    """``docs`` without the rows whose text has no language: NULL text and text without any letter.
+    All columns are kept, and a missing ``lang`` is filled with the language found. Without any
+    labelled sample no language can be named; texts with a letter stay all the same."""
     samples = language_samples(docs.where(~held_out(F.col("doc_id"), folds)))
-    return docs.where(language_column(docs["text"], samples)["lang_pred"] != UNDETERMINED)
+    if not samples:
+        return docs.where(F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False)))
+    found = docs.select(
+        F.struct(*(docs[name] for name in docs.columns)).alias("row"),
+        language_column(docs["text"], samples)["lang_pred"].alias("found"),
+    ).where(F.col("found") != UNDETERMINED)
+    return found.select(
+        *(
+            F.coalesce("row.lang", "found").alias(name) if name == "lang" else F.col(f"row.`{name}`")
+            for name in docs.columns
+        )
+    )
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

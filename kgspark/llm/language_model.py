@@ -1,31 +1,29 @@
-"""A maximum-entropy language model, trained and scored over a whole corpus.
+"""A hashed maximum-entropy language model, trained and scored over a whole corpus.
 
 The probability of a word is that of its class given the words before it, times its share of the
 class. Classes are the most frequent words, each on its own, and groups of words with a common
-ending. The class is predicted in two steps of eight choices, each a softmax over features:
+ending. The class is predicted in two steps of eight choices, each a softmax over hashed features:
 each of the last three words (two of them skip what lies between) and the last two together.
 Within a class the only feature is the word itself, for which the maximum-entropy solution is its
 smoothed relative frequency.
 
-Every feature that the corpus holds has weights of its own, so they grow with the corpus. They are
-a table, spread over the executors. Texts are dealt into blocks; each block gets the weights of its
-own features by a join. The softmax is trained in rounds, each on its own share of the documents:
-every block changes its copy of the weights, and the changes are averaged by feature.
+Word counts come from one grouping over all training text. Their number grows with the corpus, and
+so do the slots for weights, though far more slowly. Frequent words have slots of their own; other
+words and all pairs share the rest by their hashes. The softmax is trained in rounds, each on its own
+share of the documents: every task updates a copy of the weights, and the copies are merged by a tree
+of tasks.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import islice
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +33,7 @@ from kgspark.config import job_dir, read_table
 from kgspark.llm.language_id import held_out
 
 END = b""
+_LEAST_SLOTS, _SLOTS_PER_ROOT = 4096, 128
 _CLASSES = 64
 _OWN_CLASS = 24
 _STEP = 8192
@@ -43,10 +42,8 @@ _RATE = np.float32(0.3)
 _FLUSH = 200_000
 _REMEMBERED = 100_000
 _KEPT = 50_000
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_BYTES = 4_000_000
-_WEIGHTS = [f"w{k}" for k in range(8)]
-_WEIGHT_ROW = "row long, " + ", ".join(f"{w} float" for w in _WEIGHTS)
+_MIX = np.uint32(0x9E3779B1)
+_LOW = np.uint32(0xFFFF)
 
 
 def tokens(text: str) -> list[bytes]:
@@ -131,23 +128,51 @@ def choose_classes(words: DataFrame) -> tuple[list[bytes], list[bytes], np.ndarr
     return list(own), [bytes(row.ending) for row in largest], shares
 
 
-def _features(codes: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Five features for each token: four from the words before it in its own text, and one
-    that is the same for all. The lowest four bits are left free."""
-    hashes = codes >> np.uint64(8) & np.uint64(0xFFFFFFFF)
-    before = []
+def slots_for(train_tokens: int) -> int:
+    """How many weight slots a corpus gets: in proportion to the cube root of its tokens, so that a
+    copy of the weights stays small enough to be sent to every worker."""
+    return max(_LEAST_SLOTS, round(_SLOTS_PER_ROOT * train_tokens ** (1 / 3)))
+
+
+def _own_slots(slots: int) -> int:
+    """How many frequent words have a slot of their own at each distance."""
+    return min(slots // 8, _KEPT)
+
+
+def _features(codes: np.ndarray, place: np.ndarray, slots: int) -> np.ndarray:
+    """Five weight slots for each token: four from the words before it in its own text, and one
+    that is the same for all."""
+    hashes = (codes >> np.uint64(8)).astype(np.uint32)
+    ranks = (codes >> np.uint64(40)).astype(np.uint32)
+    own, found, before = _own_slots(slots), [], []
     for back in (1, 2, 3):
-        word = np.zeros_like(hashes)
-        word[back:] = hashes[:-back]
-        word[place < back] = back
+        word, rank = np.zeros_like(hashes), np.zeros_like(ranks)
+        word[back:], rank[back:] = hashes[:-back], ranks[:-back]
+        word[place < back], rank[place < back] = back, 0
+        frequent = (rank > 0) & (rank <= own)
+        shared = _shared_slots(word ^ np.uint32(back), slots)
+        found.append(np.where(frequent, rank + np.uint32(own * (back - 1)) - np.uint32(1), shared))
         before.append(word)
-    pair = (before[0] * _MIX ^ before[1]) * _MIX >> np.uint64(6) | np.uint64(1 << 57)
-    words = [word | np.uint64(k << 32) for k, word in enumerate(before)]
-    return (np.stack([*words, pair, np.full_like(pair, 3 << 32)]) << np.uint64(4)).astype(np.int64)
+    found.append(_shared_slots(before[0] * _MIX ^ before[1], slots))
+    return np.stack([*found, np.full_like(hashes, slots)])
+
 
+def _shared_slots(hashes: np.ndarray, slots: int) -> np.ndarray:
+    """Slots beyond those of frequent words."""
+    first = 3 * _own_slots(slots)
+    mixed = (hashes * _MIX).astype(np.uint64) * np.uint64(slots - first)
+    return (mixed >> np.uint64(32)).astype(np.uint32) + np.uint32(first)
 
-def _chunks(texts: Iterable[str], coder: WordClasses, most: float = _CHUNK) -> Iterator[tuple]:
-    """Texts in groups of many tokens: their tokens, codes, rows of weights, classes and lengths."""
+
+def _slot_order(slots: np.ndarray) -> np.ndarray:
+    """A stable order by slot, half a number at a time: 16 bits are sorted by counting."""
+    order = np.argsort((slots & _LOW).astype(np.uint16), kind="stable")
+    high = (slots >> np.uint32(16)).astype(np.uint16)
+    return order[np.argsort(high[order], kind="stable")] if high.any() else order
+
+
+def _chunks(texts: Iterator[str], coder: WordClasses, slots: int) -> Iterator[tuple]:
+    """Texts in groups of many tokens: their tokens, codes, slots, classes and lengths."""
     words: list[bytes] = []
     lengths: list[int] = []
 
@@ -156,13 +181,13 @@ def _chunks(texts: Iterable[str], coder: WordClasses, most: float = _CHUNK) -> I
         sizes = np.array(lengths)
         place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         classes = (codes & np.uint64(255)).astype(np.int64)
-        return words, codes, _rows(_features(codes, place), classes), classes, sizes
+        return words, codes, _features(codes, place, slots), classes, sizes
 
     for text in texts:
         own = tokens(text)
         words += own
         lengths.append(len(own))
-        if len(words) > most:
+        if len(words) > _CHUNK:
             yield chunk()
             words, lengths = [], []
     if lengths:
@@ -178,141 +203,91 @@ def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return scores / (scores @ np.ones(8, np.float32))[:, None]
 
 
-def _rows(features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Every feature has nine rows of weights: one to choose among eight groups of classes, and
-    one for each group to choose among its classes. Each token needs the first and one other."""
-    return np.stack([features, features + 1 + (classes >> 3)])
+def _rows(slots: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every slot has nine rows of weights: one to choose among eight groups of classes, and one
+    for each group to choose among its classes."""
+    first = slots.astype(np.int32) * 9
+    return first, first + 1 + (classes >> 3).astype(np.int32)
 
 
-def class_chances(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+def class_chances(weights: np.ndarray, slots: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The probability of each token's class after the words before it."""
     found = []
     for at in range(0, len(classes), _STEP):
         own = classes[at : at + _STEP]
-        groups, members = rows[:, :, at : at + _STEP]
+        groups, members = _rows(slots[:, at : at + _STEP], own)
         each = np.arange(len(own))
         found.append(_softmax(weights, groups)[each, own >> 3])
         found[-1] *= _softmax(weights, members)[each, own & 7]
     return np.concatenate(found)
 
 
-def _compact(rows: np.ndarray, known: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different rows in order, their weights, and for each of ``rows`` its place among them.
-    Rows that are not among the ``known`` have zero weights."""
-    ids, places = np.unique(rows, return_inverse=True)
-    weights, (known_ids, values) = np.zeros((len(ids), 8), np.float32), known
-    if len(known_ids):
-        at = np.minimum(np.searchsorted(known_ids, ids), len(known_ids) - 1)
-        there = known_ids[at] == ids
-        weights[there] = values[at[there]]
-    return ids, weights, places.reshape(rows.shape).astype(np.int32)
-
-
-def _known(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of weights in order, and their values."""
-    ids = table.column("row").to_numpy()
-    order = np.argsort(ids)
-    values = np.stack([table.column(w).to_numpy() for w in _WEIGHTS], axis=1)
-    return ids[order], values[order]
-
-
-def train_on(texts: Iterable[str], known: tuple, coder: WordClasses) -> tuple:
-    """Gradient steps over all texts, from the ``known`` weights on: the rows of weights that the
-    texts use, and their changes. The steps of a row shrink as its past gradients add up."""
-    _, _, rows, classes, _ = next(_chunks(texts, coder, float("inf")))
-    ids, weights, rows = _compact(rows, known)
+def train_on(texts: Iterator[str], weights: np.ndarray, coder: WordClasses) -> tuple:
+    """Gradient steps over all texts, from ``weights`` on: the changes, and a one for each row
+    that was changed. The steps of a row shrink as its past gradients add up."""
     trained, past = weights.copy(), np.zeros(len(weights), np.float32)
-    for at in range(0, len(classes), _STEP):
-        own, near = classes[at : at + _STEP], rows[:, :, at : at + _STEP]
-        each, choices = np.arange(len(own)), []
-        for used, right in zip(near, (own >> 3, own & 7), strict=True):
-            gradient = _softmax(trained, used)
-            gradient[each, right] -= 1
-            choices.append((used, gradient))
-        for feature, members in enumerate(near[1]):
-            # in this order, equal rows of either choice stand together
-            order = np.argsort(members, kind="stable")
-            for used, gradient in choices:
-                row = used[feature].take(order)
-                first = np.flatnonzero(np.diff(row, prepend=-1))
-                change = np.add.reduceat(gradient.take(order, axis=0), first, axis=0)
-                row = row.take(first)
-                seen = past.take(row) + np.einsum("ij,ij->i", change, change)
-                past[row] = seen = seen + np.float32(1e-9)
-                change *= (_RATE / np.sqrt(seen))[:, None]
-                trained[row] = trained.take(row, axis=0) - change
-    return ids, trained - weights
-
-
-@lru_cache(maxsize=2)
-def _word_classes(coder: Broadcast) -> WordClasses:
-    """One for each Python worker, whatever number of blocks it reads."""
-    return WordClasses(*coder.value)
-
-
-def deal_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` with the number of a ``block`` of neighbouring texts of limited size."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, done = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            ends = done + np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
-            done = int(ends[-1]) if len(ends) else done
-            yield batch.append_column("block", pa.array(first + ends // _BLOCK_BYTES))
-
-    return docs.mapInArrow(deal, docs.withColumn("block", F.lit(0).cast("long")).schema)
-
-
-def block_weights(blocks: DataFrame, weights: DataFrame, coder: Broadcast) -> DataFrame:
-    """For each block (``block, text``) the weights that its texts use."""
-
-    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in groupby(_block_texts(batches), itemgetter(0)):
-            for _, _, rows, _, _ in _chunks((t for _, t in texts), _word_classes(coder), 5 * _CHUNK):
-                ids = np.unique(rows)
-                for at in range(0, len(ids), _CHUNK):
-                    part = pa.array(ids[at : at + _CHUNK])
-                    same = pa.array(np.full(len(part), block, np.int64))
-                    yield pa.RecordBatch.from_arrays([same, part], ["block", "row"])
-
-    # a block may be read in parts, which then ask for the same rows
-    return blocks.select("block", "text").mapInArrow(used, "block long, row long").join(weights, "row")
-
-
-def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
-    for batch in batches:
-        for block, text in zip(batch.column("block"), batch.column("text"), strict=True):
-            yield block.as_py(), text.as_py()
-
-
-def train(blocks: DataFrame, coder: Broadcast, rounds: int, folder: str) -> DataFrame:
+    for _, _, slots, classes, _ in _chunks(texts, coder, len(weights) // 9 - 1):
+        for at in range(0, len(classes), _STEP):
+            own = classes[at : at + _STEP]
+            # sorted by group here and by slot below, equal rows stand together
+            order = np.argsort((own >> 3).astype(np.uint8), kind="stable")
+            own, near = own[order], slots[:, at : at + _STEP][:, order]
+            each, choices = np.arange(len(own)), []
+            for rows, right in zip(_rows(near, own), (own >> 3, own & 7), strict=True):
+                gradient = _softmax(trained, rows)
+                gradient[each, right] -= 1
+                choices.append((rows, gradient))
+            for feature, slot in enumerate(near):
+                order = _slot_order(slot)
+                for rows, gradient in choices:
+                    row = rows[feature].take(order)
+                    first = np.flatnonzero(np.diff(row, prepend=-1))
+                    change = np.add.reduceat(gradient.take(order, axis=0), first, axis=0)
+                    row = row.take(first)
+                    seen = past.take(row) + np.einsum("ij,ij->i", change, change)
+                    past[row] = seen = seen + np.float32(1e-9)
+                    change *= (_RATE / np.sqrt(seen))[:, None]
+                    trained[row] = trained.take(row, axis=0) - change
+    return trained - weights, (past > 0).astype(np.float32)
+
+
+def train(docs: DataFrame, coder: Broadcast, rounds: int, slots: int) -> np.ndarray:
     """The softmax weights after ``rounds`` rounds that together read every text once."""
-    spark = blocks.sparkSession
-    weights = spark.createDataFrame([], _WEIGHT_ROW)
-
-    def update(texts: pa.Table, start: pa.Table) -> pa.Table:
-        own = (text.as_py() for text in texts.column("text"))
-        ids, change = train_on(own, _known(start), _word_classes(coder))
-        return pa.table([pa.array(ids), *map(pa.array, change.T.copy())], ["row", *_WEIGHTS])
-
+    spark = docs.sparkSession
+    weights = np.zeros(((slots + 1) * 9, 8), np.float32)
+    share = F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds))
     for turn in range(rounds):
-        # a round has a part of each block, so four blocks are taken together
-        own = blocks.where(F.col("turn") == turn).select(F.expr("block div 4 AS block"), "text")
-        start = block_weights(own, weights, coder)
-        changes = own.groupBy("block").cogroup(start.groupBy("block")).applyInArrow(update, _WEIGHT_ROW)
-        both = weights.withColumn("old", F.lit(True)).unionByName(changes.withColumn("old", F.lit(False)))
-        merged = both.groupBy("row").agg(
-            *(
-                F.expr(f"float(coalesce(sum({w}) FILTER (WHERE old), 0) + "
-                       f"coalesce(avg({w}) FILTER (WHERE NOT old), 0)) AS {w}")
-                for w in _WEIGHTS
-            )
-        )
-        merged.write.parquet(f"{folder}/weights-{turn}")
-        weights = spark.read.schema(_WEIGHT_ROW).parquet(f"{folder}/weights-{turn}")
+        start = spark.sparkContext.broadcast(weights)
+
+        def update(
+            batches: Iterator[pa.RecordBatch], start: Broadcast = start
+        ) -> Iterator[pa.RecordBatch]:
+            change, changed = train_on(_texts(batches), start.value, WordClasses(*coder.value))
+            if changed.any():
+                columns = [pa.array([x.tobytes()], pa.binary()) for x in (change, changed)]
+                yield pa.RecordBatch.from_arrays(columns, ["change", "changed"])
+
+        own = docs.where(share == turn).select(F.coalesce("text", F.lit("")).alias("text"))
+        # every task makes a copy of the weights, so small partitions share a task
+        cores, parts = spark.sparkContext.defaultParallelism, own.rdd.getNumPartitions()
+        shared = own.coalesce(max(2 * cores, parts // 8))
+        copies = shared.mapInArrow(update, "change binary, changed binary").rdd.map(
+            lambda row: (np.frombuffer(row[0], np.float32), np.frombuffer(row[1], np.float32))
+        )
+        nothing = (np.float32(0), np.float32(0))
+        # merged four by four, so that only a few copies come to the driver
+        depth = max(2, ceil(log(copies.getNumPartitions(), 4)))
+        change, changed = copies.treeAggregate(nothing, _add, _add, depth)
+        if np.ndim(changed):
+            weights = weights + change.reshape(weights.shape) / np.maximum(changed, 1)[:, None]
+        start.unpersist()
     return weights
 
 
+def _add(a: tuple, b: tuple) -> tuple:
+    return a[0] + b[0], a[1] + b[1]
+
+
 def score_texts(
     docs: DataFrame, folds: int = 10, rounds: int = 3, frequent_words: int = 200_000
 ) -> DataFrame:
@@ -336,41 +311,31 @@ def score_texts(
     own, endings, shares = choose_classes(words)
     frequent = words.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow().to_pydict()
     coder = spark.sparkContext.broadcast((own, endings, frequent["word"][:_KEPT]))
-    counts = spark.sparkContext.broadcast(np.array([0, *frequent["n"]], np.float64))
-    all_words = spark.sparkContext.broadcast((own, endings, frequent["word"]))
+    counts = spark.sparkContext.broadcast(frequent)
     del frequent
-    deal_blocks(
-        docs.select(
-            "doc_id",
-            out.alias("held_out"),
-            F.when(~out, F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(rounds))).alias("turn"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
-    ).write.parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    weights = train(blocks, coder, rounds, folder)
-
-    def score(texts: pa.Table, start: pa.Table) -> pa.Table:
-        known, log_shares, weights = counts.value, np.log10(shares), _known(start)
-        done, found = 0, []
-        own_texts = (text.as_py() for text in texts.column("text"))
-        for words, codes, rows, classes, sizes in _chunks(own_texts, _word_classes(all_words)):
-            n = known[(codes >> np.uint64(40)).astype(np.int64)]
-            _, near, rows = _compact(rows, weights)
-            chance = class_chances(near, rows, classes)
-            rest, starts = np.flatnonzero(n == 0), np.cumsum(sizes) - sizes
-            columns = (
-                np.ones(len(n), np.int64),
-                (n > 0).astype(np.int64),
-                np.where(n > 0, np.log10(n + 0.1), 0),
-                np.log10(np.maximum(chance, 1e-30)) - log_shares[classes],
-            )
-            cuts = np.searchsorted(rest, [*starts, len(words)]).astype(np.int32)
-            left = pa.array([words[k] for k in rest], pa.binary())
-            own = texts.slice(done, len(sizes))
-            done += len(sizes)
-            found.append(
-                pa.table(
+    weights = spark.sparkContext.broadcast(train(training, coder, rounds, slots_for(total.n)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.array([0, *counts.value["n"]], np.float64)
+        classes_of = WordClasses(*coder.value[:2], counts.value["word"])
+        log_shares = np.log10(shares)
+        for batch in batches:
+            done = 0
+            for words, codes, slots, classes, sizes in _chunks(_texts([batch]), classes_of, len(weights.value) // 9 - 1):
+                n = known[(codes >> np.uint64(40)).astype(np.int64)]
+                chance = class_chances(weights.value, slots, classes)
+                rest, starts = np.flatnonzero(n == 0), np.cumsum(sizes) - sizes
+                columns = (
+                    np.ones(len(n), np.int64),
+                    (n > 0).astype(np.int64),
+                    np.where(n > 0, np.log10(n + 0.1), 0),
+                    np.log10(np.maximum(chance, 1e-30)) - log_shares[classes],
+                )
+                cuts = np.searchsorted(rest, [*starts, len(words)]).astype(np.int32)
+                left = pa.array([words[k] for k in rest], pa.binary())
+                own = batch.slice(done, len(sizes))
+                done += len(sizes)
+                yield pa.RecordBatch.from_arrays(
                     [
                         own.column("doc_id"),
                         own.column("held_out"),
@@ -379,10 +344,11 @@ def score_texts(
                     ],
                     schema.names,
                 )
-            )
-        return pa.concat_tables(found)
 
-    schema = blocks.select("doc_id", "held_out").schema
+    texts = docs.select(
+        "doc_id", out.alias("held_out"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    schema = texts.drop("text").schema
     for name, kind in (
         ("n_tokens", "long"),
         ("n_known", "long"),
@@ -391,8 +357,7 @@ def score_texts(
         ("rest", ArrayType(BinaryType())),
     ):
         schema = schema.add(name, kind)
-    start = block_weights(blocks, weights, coder)
-    blocks.groupBy("block").cogroup(start.groupBy("block")).applyInArrow(score, schema).withColumn(
+    texts.mapInArrow(score, schema).withColumn(
         "row_id", F.monotonically_increasing_id()
     ).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")

@@ -78,6 +78,28 @@ def _card(found: str, key: bytes) -> str | None:
     return _refill(found, new + luhn_digit(new))
 
 
+def _national(found: str, key: bytes) -> str | None:
+    """A ten-digit number without its country code, linked to the same number with ``+1``."""
+    digits = _digits(found)
+    if digits[0] in "01" or digits[3] in "01":
+        return None
+    return _refill(found, str(permute(int(digits), 10**10, key, "phone +1")).zfill(10))
+
+
+def _iban(found: str, key: bytes) -> str | None:
+    """An account number with valid check digits: country and form are kept."""
+    plain = found.replace(" ", "")
+
+    def check(own: str) -> int:
+        return int("".join(str(int(char, 36)) for char in own)) % 97
+
+    if not 15 <= len(plain) <= 34 or check(plain[4:] + plain[:4]) != 1:
+        return None
+    own = _characters(plain[4:], key, f"account {plain[:2]}")
+    left = iter(f"{plain[:2]}{98 - check(own + plain[:2] + '00'):02}{own}")
+    return re.sub(r"[^ ]", lambda _: next(left), found)
+
+
 def _phone(found: str, key: bytes) -> str | None:
     country = re.match(r"\+(?:1|\d{1,3})", found, re.ASCII)[0]
     own = _digits(found[len(country) :])
@@ -95,46 +117,62 @@ def _address(found: str, key: bytes) -> str | None:
     return ".".join(map(str, new.to_bytes(4)))
 
 
+def _day(year: str, month: str, day: str) -> int | None:
+    try:
+        at = date(int(year), int(month), int(day)).toordinal()
+    except ValueError:
+        return None
+    return at if _FIRST_DAY <= at <= _LAST_DAY else None
+
+
 def _date(found: str, key: bytes) -> str | None:
-    iso = found[4] in "-/."
-    mark = found[4] if iso else found[2]
+    """Numeric dates are read year first, day first, or else month first; a date without leading
+    zeros is replaced by one without."""
+    mark = re.search(r"\D", found)[0]
     parts = found.split(mark)
     if len(parts) != 3:
         return None
-    year, month, day = map(int, parts if iso else reversed(parts))
-    try:
-        at = date(year, month, day).toordinal()
-    except ValueError:
-        return None
-    if not _FIRST_DAY <= at <= _LAST_DAY:
+    for order in ((0, 1, 2),) if len(parts[0]) == 4 else ((2, 1, 0), (2, 0, 1)):
+        at = _day(*(parts[place] for place in order))
+        if at is not None:
+            break
+    else:
         return None
-    new = date.fromordinal(
-        _FIRST_DAY + permute(at - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date")
-    )
-    return new.strftime(f"%Y{mark}%m{mark}%d" if iso else f"%d{mark}%m{mark}%Y")
+    size = _LAST_DAY - _FIRST_DAY + 1
+    new = date.fromordinal(_FIRST_DAY + permute(at - _FIRST_DAY, size, key, "date"))
+    width = 2 if min(map(len, parts)) == 2 else 1
+    values = (str(new.year), str(new.month).zfill(width), str(new.day).zfill(width))
+    for place, value in zip(order, values, strict=True):
+        parts[place] = value
+    return mark.join(parts)
 
 
-def _email(found: str, key: bytes) -> str | None:
-    """Letters stay letters and digits digits; case, marks and the domain are kept."""
-    name, _, domain = found.rpartition("@")
+def _characters(text: str, key: bytes, kind: str) -> str:
+    """Letters stay letters and digits digits; case and marks are kept."""
     value, size, sizes = 0, 1, []
-    for char in name.lower():
-        kind = "0123456789" if char.isdigit() else "abcdefghijklmnopqrstuvwxyz"
-        at = kind.find(char)
-        sizes.append(kind if at >= 0 else char)
+    for char in text.lower():
+        among = "0123456789" if char.isdigit() else "abcdefghijklmnopqrstuvwxyz"
+        at = among.find(char)
+        sizes.append(among if at >= 0 else char)
         if at >= 0:
-            value, size = value * len(kind) + at, size * len(kind)
+            value, size = value * len(among) + at, size * len(among)
     if size == 1:
-        return None
-    form = "".join(kind if len(kind) == 1 else "0" if len(kind) == 10 else "a" for kind in sizes)
-    value, new = permute(value, size, key, f"email {form}@{domain.lower()}"), []
-    for kind, old in zip(reversed(sizes), reversed(name), strict=True):
-        if len(kind) > 1:
-            value, at = divmod(value, len(kind))
-            new.append(kind[at].upper() if old.isupper() else kind[at])
+        return text
+    form = "".join(among if len(among) == 1 else "0" if len(among) == 10 else "a" for among in sizes)
+    value, new = permute(value, size, key, f"{kind} {form}"), []
+    for among, old in zip(reversed(sizes), reversed(text), strict=True):
+        if len(among) > 1:
+            value, at = divmod(value, len(among))
+            new.append(among[at].upper() if old.isupper() else among[at])
         else:
             new.append(old)
-    return "".join(reversed(new)) + "@" + domain
+    return "".join(reversed(new))
+
+
+def _email(found: str, key: bytes) -> str | None:
+    """The domain is kept."""
+    name, _, domain = found.rpartition("@")
+    return f"{_characters(name, key, f'email {domain.lower()}')}@{domain}"
 
 
 _KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
@@ -144,8 +182,10 @@ _KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
         r"|\+[2-9]\d{0,2}(?:[ .-]?\(?\d{2,4}\)?){2,5})(?!\w|\.\d)",
         _phone,
     ),
+    "iban": (r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _iban),
+    "national": (r"(?<![\w+.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w|[.-]\d)", _national),
     "address": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
-    "date": (r"(?<![\w./-])(?:\d{4}[-/.]\d\d[-/.]\d\d|\d\d[-/.]\d\d[-/.]\d{4})(?![\w]|[./-]\d)", _date),
+    "date": (r"(?<![\w./-])(?:\d{4}[-/.]\d\d?[-/.]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{4})(?![\w]|[./-]\d)", _date),
     "card": (r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]|\.\d)", _card),
 }
 _VALUE = re.compile(
@@ -171,9 +211,9 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
 def pseudonymise_documents(docs: DataFrame, key: bytes) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``): ``doc_id, text, n_replaced, kinds``.
 
-    Replaced are e-mail addresses, international phone numbers, IPv4 addresses, full dates from
-    1900 to 2099 and card numbers with a valid check digit. All other text is left as it is;
-    NULL text stays NULL.
+    Replaced are e-mail addresses, phone numbers with a country code or in ten grouped digits, IPv4
+    addresses, full dates from 1900 to 2099, and card and account numbers with valid check digits. All
+    other text is left as it is; NULL text stays NULL. Repeated rows get equal texts.
     """
 
     @F.pandas_udf("text string, n_replaced int, kinds array<string>")

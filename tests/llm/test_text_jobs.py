@@ -1,6 +1,9 @@
 import hashlib
 import os
+import re
 import zlib
+from collections import Counter
+from math import log10
 
 import duckdb
 import numpy as np
@@ -72,6 +75,25 @@ def test_changed_names_at_the_beginning_of_sentences():
     assert finder.find("Madrid is the capital of Spain.") == []
 
 
+@pytest.mark.parametrize(
+    ("item", "clean", "leaking"),
+    [("42", "There were 7 dogs.", "It is 42 again"), ("Paris", "We met John there.", "all of paris now"),
+     ("What is 3 + 4?", "What is 5 + 6?", "So what is 3 + 4?")],
+)
+def test_short_items_are_searched_by_their_words(item, clean, leaking):
+    finder = decontaminate.LeakFinder((item,), 5, 0.8)
+    assert finder.find(clean) == []
+    assert finder.find(leaking) == [(0, 1.0)]
+
+
+def test_unlabelled_corpora_keep_texts_with_letters(docs_of):
+    docs = docs_of([(k, "plain English text") for k in range(9)] + [(10, "12"), (11, None), (12, "漢字")], lang=None)
+    assert language_id.drop_undetermined(docs).count() == 10
+    labelled = docs_of([(k, "plain English text") for k in range(9)], lang="en").unionByName(docs)
+    kept = language_id.drop_undetermined(labelled)
+    assert kept.columns == docs.columns and {r.lang for r in kept.collect()} == {"en"}
+
+
 def test_token_totals_are_additive_and_idempotent(spark, tmp_path):
     def changes(*rows):
         return spark.createDataFrame(
@@ -108,6 +130,30 @@ def test_pseudonyms_keep_format_and_links(docs_of):
     assert rows[4].text is None
 
 
+@pytest.mark.parametrize(
+    ("value", "form"),
+    [  # made-up personal data
+        ("12/31/1980", r"\d\d/\d\d/\d{4}"), ("1/2/1980", r"\d\d?/\d\d?/\d{4}"), ("917-555-7713", r"\d{3}-\d{3}-\d{4}"),
+        ("(917) 555-7713", r"\(\d{3}\) \d{3}-\d{4}"), ("DE89 3704 0044 0532 0130 00", r"DE\d\d( \d{4}){4} \d\d"),
+        ("GB82WEST12345698765432", r"GB\d\d[A-Z]{4}\d{14}"), ("2024-3-1", r"\d{4}-\d\d?-\d\d?"),
+    ],
+)
+def test_more_forms_of_personal_values(value, form):
+    new, kinds = pseudonyms.pseudonymise(f"It is {value}, again {value}.", b"k" * 32)
+    first, second = new.removeprefix("It is ").removesuffix(".").split(", again ")
+    assert first == second != value and re.fullmatch(form, first) and len(kinds) == 2
+
+
+def test_invalid_values_stay_and_phones_are_linked(docs_of):
+    text = "31/31/1980 0/2/1980 117-555-7713 DE88 3704 0044 0532 0130 00 1.2.3 v1.2.2000.1"
+    assert pseudonyms.pseudonymise(text, b"k" * 32) == (text, [])
+    new, _ = pseudonyms.pseudonymise("+1 917 555 7713 917 555 7713", b"k" * 32)
+    assert new[3:15] == new[16:]
+    docs = docs_of([(1, text), (1, text)])
+    assert pseudonyms.pseudonymise_documents(docs, b"k" * 32).distinct().count() == 1
+    assert pseudonyms.pseudonymise_documents(docs.where("false"), b"k" * 32).isEmpty()
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header>
 <div id="cookie-notice">We use cookies</div><nav><a href="/">Home</a></nav>
 <div class="post"><h1>Head &amp; line</h1><div class="body"><p>One two <a href="x">three</a> four, and many
@@ -140,6 +186,17 @@ def test_names_do_not_cut_the_article():
     assert html_text.main_text(f'<div class="post"><h1>Head</h1>{TEXT}</div>{replies}') == f"Head {words}"
 
 
+@pytest.mark.parametrize("name", ["comments", "user-comments", "reader-comments", "post-comments", "article-comments"])
+def test_reader_comments_are_cut_whatever_their_share(name):
+    words = html_text.main_text(f"<article>{TEXT}</article>")
+    remarks = f'<div class="{name}"><article class="comment">{TEXT * 3}</article>{TEXT * 3}</div>'
+    assert html_text.main_text(f"<article><h1>Head</h1>{TEXT}{remarks}</article>") == f"Head {words}"
+    assert html_text.main_text(f"<main><article>{TEXT}</article>{remarks}</main>") == words
+    wrapper = f'<div class="{name}-open"><article>{TEXT}</article></div>'
+    assert html_text.main_text(wrapper) == words
+    assert html_text.main_text(f'<div class="has-comments">{TEXT}</div>') == words
+
+
 def test_parts_beside_an_article_element():
     words = html_text.main_text(f"<article>{TEXT}</article>")
     first, second = f"<article>{TEXT * 3}</article>", f"<article>{TEXT * 2}</article>"
@@ -172,9 +229,29 @@ def test_language_model_counts(docs_of):
     assert (rows[1].n_tokens, rows[1].n_known, rows[2].n_tokens) == (4, 4, 1)
 
 
-def test_features_do_not_share_weights():
-    text = " ".join(f"word{k}" for k in range(100_000))
-    coder = language_model.WordClasses([language_model.END], [])
-    ((_, _, rows, _, _),) = language_model._chunks([text], coder, float("inf"))
-    # hashes of 32 bits may be equal for a few words
-    assert len(np.unique(rows[0])) > 4 * 99_900
+def test_base_scores_equal_brute_force(spark, small_dir):
+    docs = duckdb.sql(f"SELECT doc_id, coalesce(text, '') FROM '{small_dir}/documents.parquet'").fetchall()
+    texts = {doc_id: language_model.tokens(text) for doc_id, text in docs}
+    trained = Counter(t for k, own in texts.items() if zlib.crc32(str(k).encode()) % 10 for t in own)
+    norm = trained.total() + 0.1 * (len(trained) + 1)
+    for row in language_model.score_documents(spark, small_dir).collect():
+        own = texts[row.doc_id]
+        expected = sum(log10((trained[t] + 0.1) / norm) for t in own)
+        assert row.base_score == pytest.approx(expected)
+        assert (row.n_tokens, row.n_known) == (len(own), sum(t in trained for t in own))
+
+
+def test_weights_grow_with_the_corpus_and_frequent_words_have_their_own():
+    sizes = [language_model.slots_for(n) for n in (10, 10**6, 10**8, 10**10)]
+    assert sizes == sorted(sizes) and sizes[-1] > 4 * sizes[-2] > 16 * sizes[0]
+    words = [b"word%d" % k for k in range(sizes[-1] // 8)]
+    coder = language_model.WordClasses([language_model.END], [], words)
+    text = b" ".join(words).decode()
+    ((_, _, slots, _, _),) = language_model._chunks([text], coder, sizes[-1])
+    assert len(np.unique(slots[:3, 3:])) == 3 * (len(words) - 2)
+    assert slots[:4].max() < slots[4].min() == sizes[-1]
+
+
+def test_slots_are_ordered_by_both_halves():
+    slots = np.random.default_rng(1).integers(0, 1 << 18, 5000).astype(np.uint32)
+    assert (language_model._slot_order(slots) == np.argsort(slots, kind="stable")).all()
