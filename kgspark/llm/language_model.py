@@ -10,8 +10,7 @@ smoothed relative frequency.
 Word counts come from one grouping over all training text. Their number grows with the corpus, and
 so do the slots for weights, though far more slowly. Frequent words have slots of their own; other
 words and all pairs share the rest by their hashes. The softmax is trained in rounds, each on its own
-share of the documents: every task updates a copy of the weights, and the copies are merged by a tree
-of tasks.
+share of the documents: every task updates a copy of the weights, and the copies are merged in shards.
 """
 
 from __future__ import annotations
@@ -19,11 +18,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import islice
-from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +41,7 @@ _RATE = np.float32(0.3)
 _FLUSH = 200_000
 _REMEMBERED = 100_000
 _KEPT = 50_000
+_SHARD_ROWS, _MERGED = 16_384, 64
 _MIX = np.uint32(0x9E3779B1)
 _LOW = np.uint32(0xFFFF)
 
@@ -251,6 +251,21 @@ def train_on(texts: Iterator[str], weights: np.ndarray, coder: WordClasses) -> t
     return trained - weights, (past > 0).astype(np.float32)
 
 
+def _merge_copies(changes: DataFrame, copies: int) -> DataFrame:
+    """The sums of all copies' changes for each shard of the weights, some dozens at a time."""
+
+    def add(keys: tuple, table: pa.Table) -> pa.Table:
+        sums = [sum(np.frombuffer(x.as_py(), np.float32) for x in table.column(k)) for k in ("change", "changed")]
+        parts = [pa.array([x.tobytes()], pa.binary()) for x in sums]
+        return pa.table([*(pa.array([key.as_py()], pa.int32()) for key in keys), *parts], table.column_names)
+
+    while copies > 1:
+        changes = changes.withColumn("copy", F.floor(F.col("copy") / _MERGED).cast("int"))
+        changes = changes.groupBy("shard", "copy").applyInArrow(add, changes.schema)
+        copies = -(-copies // _MERGED)
+    return changes
+
+
 def train(docs: DataFrame, coder: Broadcast, rounds: int, slots: int) -> np.ndarray:
     """The softmax weights after ``rounds`` rounds that together read every text once."""
     spark = docs.sparkSession
@@ -263,31 +278,25 @@ def train(docs: DataFrame, coder: Broadcast, rounds: int, slots: int) -> np.ndar
             batches: Iterator[pa.RecordBatch], start: Broadcast = start
         ) -> Iterator[pa.RecordBatch]:
             change, changed = train_on(_texts(batches), start.value, WordClasses(*coder.value))
-            if changed.any():
-                columns = [pa.array([x.tobytes()], pa.binary()) for x in (change, changed)]
-                yield pa.RecordBatch.from_arrays(columns, ["change", "changed"])
+            copy = TaskContext.get().partitionId()
+            for shard, at in enumerate(range(0, len(changed) if changed.any() else 0, _SHARD_ROWS)):
+                own = slice(at, at + _SHARD_ROWS)
+                parts = [pa.array([x[own].tobytes()], pa.binary()) for x in (change, changed)]
+                ids = [pa.array([k], pa.int32()) for k in (shard, copy)]
+                yield pa.RecordBatch.from_arrays([*ids, *parts], ["shard", "copy", "change", "changed"])
 
         own = docs.where(share == turn).select(F.coalesce("text", F.lit("")).alias("text"))
         # every task makes a copy of the weights, so small partitions share a task
-        cores, parts = spark.sparkContext.defaultParallelism, own.rdd.getNumPartitions()
-        shared = own.coalesce(max(2 * cores, parts // 8))
-        copies = shared.mapInArrow(update, "change binary, changed binary").rdd.map(
-            lambda row: (np.frombuffer(row[0], np.float32), np.frombuffer(row[1], np.float32))
-        )
-        nothing = (np.float32(0), np.float32(0))
-        # merged four by four, so that only a few copies come to the driver
-        depth = max(2, ceil(log(copies.getNumPartitions(), 4)))
-        change, changed = copies.treeAggregate(nothing, _add, _add, depth)
-        if np.ndim(changed):
-            weights = weights + change.reshape(weights.shape) / np.maximum(changed, 1)[:, None]
+        copies = max(2 * spark.sparkContext.defaultParallelism, own.rdd.getNumPartitions() // 8)
+        changes = own.coalesce(copies).mapInArrow(update, "shard int, copy int, change binary, changed binary")
+        for shard, _, change, changed in _merge_copies(changes, copies).collect():
+            rows = slice(shard * _SHARD_ROWS, (shard + 1) * _SHARD_ROWS)
+            times = np.maximum(np.frombuffer(changed, np.float32), 1)[:, None]
+            weights[rows] += np.frombuffer(change, np.float32).reshape(-1, 8) / times
         start.unpersist()
     return weights
 
 
-def _add(a: tuple, b: tuple) -> tuple:
-    return a[0] + b[0], a[1] + b[1]
-
-
 def score_texts(
     docs: DataFrame, folds: int = 10, rounds: int = 3, frequent_words: int = 200_000
 ) -> DataFrame:
