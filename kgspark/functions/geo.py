@@ -10,6 +10,7 @@ from .text import _col, try_cast, trim_ws
 EARTH_RADIUS_M = 6_371_000.0
 
 _NUM = r"[+-]?(?:\d+\.?\d*|\.\d+)"
+_JSON_NUM = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 WKT_POINT = rf"(?i)^POINT\s*\(\s*({_NUM})\s+({_NUM})\s*\)$"
 LAT_LONG = rf"^\s*\(?\s*({_NUM})\s*,\s*({_NUM})\s*\)?\s*$"
 
@@ -43,6 +44,29 @@ def parse_lat_long(c: Column | str) -> Column:
     return F.struct(F.when(ok, lat).alias("lat"), F.when(ok, lon).alias("lon"))
 
 
+def parse_loose_point(c: Column | str) -> Column:
+    """Struct(lat, lon) of a point in loose JSON, else NULL fields.
+
+    An object, in single or double quotes, has the longitude first in its ``coordinates``. A bare list
+    has the latitude first, unless only the other order fits the ranges of both.
+    """
+    t = trim_ws(c)
+    pair = rf"(?s)^\s*\[\s*({_JSON_NUM})\s*,\s*({_JSON_NUM})\s*(?:,.*)?\]\s*$"
+    inner = F.when(t.rlike(r"(?s)^\{.*\}$"), F.from_json(t, "coordinates string")["coordinates"])
+
+    def numbers(text: Column) -> tuple[Column, Column]:
+        return tuple(try_cast(F.regexp_extract(text, pair, k), "double") for k in (1, 2))
+
+    (lon, lat), (a, b) = numbers(inner), numbers(t)
+    named = lon.isNotNull() & lat.isNotNull()
+    as_read = (F.abs(a) <= 90) & (F.abs(b) <= 180)
+    swapped = (F.abs(b) <= 90) & (F.abs(a) <= 180)
+    return F.struct(
+        F.when(named, lat).when(as_read, a).when(swapped, b).alias("lat"),
+        F.when(named, lon).when(as_read, b).when(swapped, a).alias("lon"),
+    )
+
+
 def repair_coordinate(c: Column | str, int_digits: int, limit: float) -> Column:
     """A coordinate from text with decimal commas or grouped digits.
 

@@ -134,6 +134,12 @@ def classify_keywords(c: Column | str, rules: list[tuple[str, list[str]]], defau
     return out
 
 
+def join_parts(parts: list[Column | str], sep: str) -> Column:
+    """The trimmed parts that are not blank, joined with ``sep``; NULL when none is left."""
+    joined = F.concat_ws(sep, *(F.when(~is_blank(part), trim_ws(part)) for part in parts))
+    return F.when(joined != "", joined)
+
+
 def split_part_at(c: Column | str, sep: str, index: int) -> Column:
     """Element ``index`` of the split text (negative counts from the end), NULL when absent."""
     parts = F.split(_col(c), sep)

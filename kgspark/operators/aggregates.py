@@ -50,18 +50,16 @@ def group_concat(b: DataFrame, keys: list[str], var: str, sep: str = ", ", name:
     return g.select(*keys, F.array_join("_v", sep).alias(name), F.size("_v").cast("int").alias(f"n_{name}"))
 
 
-def collect_by(df: DataFrame, keys: list[str], lists: list[str], firsts: list[str] | None = None) -> DataFrame:
-    """Sorted distinct lists of some columns and the smallest value of others per group.
-    Each (key, value) pair is made distinct before the grouping, so a hot key collects only
-    its distinct values."""
-    out = None
-    for c in lists:
-        part = df.select(*keys, c).distinct().groupBy(*keys).agg(F.array_sort(F.collect_list(c)).alias(c))
-        out = part if out is None else out.join(part, keys, "full")
-    if firsts:
-        part = df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in firsts])
-        out = part if out is None else out.join(part, keys, "full")
-    return out
+def collect_by(df: DataFrame, keys: list[str], var: str, first: str | None = None) -> DataFrame:
+    """The distinct non-NULL values of ``var`` per group as a sorted list. With ``first``, values are
+    ordered by the smallest ``first`` they occur with, then by themselves.
+
+    Values are reduced to one row each before they are gathered, so that a group with most of all
+    rows gathers its distinct values only."""
+    order = F.min(first) if first else F.lit(0)
+    values = df.where(F.col(var).isNotNull()).groupBy(*keys, var).agg(order.alias("_first"))
+    pairs = F.array_sort(F.collect_list(F.struct("_first", var)))
+    return values.groupBy(*keys).agg(pairs[var].alias(var))
 
 
 def facet_values(df: DataFrame, col: str, sep: str = ",", id_col: str | None = None) -> DataFrame:

@@ -68,35 +68,52 @@ def _with_part(parts: list[DataFrame], new: DataFrame, most: int = 16) -> list[D
 def closure(edge_df: DataFrame, start: str | None = None) -> DataFrame:
     """Transitive closure (one or more hops) of (src, dst) edges with shortest hop counts.
 
-    Breadth-first from every source at once (or from ``start`` only): round k finds the pairs
-    first reached in k hops. A node on a cycle reaches itself with the cycle length.
-    Returns (from_node, to_node, hops int).
+    A shortest path of more than ``n`` and up to ``2 n`` hops is one of exactly ``n`` hops and one of
+    at most ``n``. So each round joins the known pairs with themselves and doubles the length that is
+    covered: the number of rounds grows with the logarithm of the longest path. From a single
+    ``start`` only its own pairs are followed, one hop a round. A node on a cycle reaches itself with
+    the cycle length. Returns (from_node, to_node, hops int).
     """
-    e = cut_lineage(edge_df.select("src", "dst").distinct())
+    first = edge_df.select(
+        F.col("src").alias("from_node"), F.col("dst").alias("to_node"), F.lit(1).alias("hops")).distinct()
     if start is not None:
-        e_start = e.filter(F.col("src") == start)
-    else:
-        e_start = e
-    frontier = cut_lineage(
-        e_start.select(F.col("src").alias("from_node"), F.col("dst").alias("to_node"), F.lit(1).alias("hops"))
-    )
-    reached = [frontier]
-    hops = 1
+        return _reach(cut_lineage(first), start)
+    reached, covered = [cut_lineage(first)], 1
     while True:
-        hops += 1
+        known = _union(reached)
+        longest = known.where(F.col("hops") == covered).select(
+            "from_node", F.col("to_node").alias("middle"))
+        rest = known.select(F.col("from_node").alias("middle"), "to_node", "hops")
         step = (
-            frontier.join(e, frontier["to_node"] == e["src"])
-            .select("from_node", F.col("dst").alias("to_node"))
+            longest.join(rest, "middle")
+            .groupBy("from_node", "to_node")
+            .agg((F.min("hops") + covered).alias("hops"))
+            .join(known.select("from_node", "to_node"), ["from_node", "to_node"], "left_anti")
+        )
+        step = cut_lineage(step)
+        if step.isEmpty():
+            return known
+        reached, covered = _with_part(reached, step), 2 * covered
+
+
+def _reach(edge_df: DataFrame, start: str) -> DataFrame:
+    """The pairs of one start, nearest first."""
+    frontier = edge_df.where(F.col("from_node") == start)
+    steps = edge_df.select(F.col("from_node").alias("middle"), F.col("to_node").alias("next"))
+    reached, hops = [frontier], 1
+    while True:
+        hops += 1
+        step = cut_lineage(
+            frontier.join(steps, frontier["to_node"] == steps["middle"])
+            .select("from_node", F.col("next").alias("to_node"))
             .distinct()
             .join(_union(reached).select("from_node", "to_node"), ["from_node", "to_node"], "left_anti")
             .withColumn("hops", F.lit(hops))
         )
-        step = cut_lineage(step)
         if step.isEmpty():
-            break
+            return _union(reached)
         reached = _with_part(reached, step)
         frontier = step
-    return _union(reached)
 
 
 def reach_from(edge_df: DataFrame, start: str) -> DataFrame:

@@ -17,6 +17,7 @@ from ..config import job_dir, read_if_present, read_table
 from ..functions.geo import repair_coordinate
 from ..functions.iri import KB_HOST_PATTERN, kb_id_from_iri, local_name
 from ..functions.text import strip_accents, try_cast
+from ..functions.typed import compare, plain_number, term_number
 from ..operators import aggregates as agg
 from ..operators import graph as gops
 from ..operators import patterns as pat
@@ -287,6 +288,19 @@ def optional_properties(spark: SparkSession, root: str) -> DataFrame:
     return people.select("person", "given", "family", "mbox")
 
 
+def typed_filter(spark: SparkSession, root: str, min_capacity: int = 800, west_of: float = -3.7) -> DataFrame:
+    """Facilities that are large or do not lie west of a meridian, with the capacity and longitude
+    by which this holds. A value that is missing or no number decides nothing: such a row stays only
+    if the other value alone makes the condition true."""
+    g = city_graph(spark, root)
+    bindings = gops.instances_of(g, FACILITY).withColumnRenamed("s", "facility")
+    for name, prop in (("capacity", ONT + "capacity"), ("long", GEO_LONG)):
+        bindings = pat.optional(bindings, g, [("?facility", prop, f"?{name}")], terms=True)
+    large = compare(term_number("capacity"), ">=", plain_number(min_capacity))
+    west = compare(term_number("long"), "<", plain_number(west_of))
+    return bindings.where(large | ~west).select("facility", "capacity", "long")
+
+
 def first_value_per_subject(spark: SparkSession, root: str) -> DataFrame:
     """One label per neighbourhood (the smallest), NULL when it has none."""
     g = city_graph(spark, root)
