@@ -162,21 +162,30 @@ def _expand(tok: Column, pmap: Column) -> Column:
     )
 
 
+def _declared(tok: Column, pmap: Column) -> Column:
+    """Whether a token names no prefix, or one that the file declares."""
+    name = F.when(tok.startswith('"'), F.regexp_extract(tok, r'(?s)"\^\^([^<"]*)$', 1)).otherwise(tok)
+    plain = name.isin("", "a", *_PUNCT) | name.startswith("<") | name.startswith("_:")
+    return plain | F.map_contains_key(pmap, F.substring_index(name, ":", 1))
+
+
 _LIT_PARTS = r'(?s)^"(.*)"(?:@([A-Za-z0-9-]+)|\^\^(.+))?$'
 
 
 def parse_turtle_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(triples, rejects) from Turtle records with columns (file, block, prefixes); prefixes
-    is a map from prefix to namespace. A rejected block is returned whole with its file."""
+    is a map from prefix to namespace. A rejected block is returned whole with its file; a block is
+    also rejected when it uses a prefix that is not declared."""
     toks = F.regexp_extract_all(F.col("block"), F.lit(TURTLE_TOKEN), 1)
     leftover = F.regexp_replace(F.col("block"), TURTLE_TOKEN, "")
     parsed = blocks.withColumn("_toks", toks).withColumn(
         "_pairs", F.when(leftover.rlike(r"^\s*$"), _walk(F.slice("_toks", 2, 1 << 30))))
     parsed = parsed.withColumn("_subj", F.col("_toks")[0])
     subj_ok = F.col("_subj").isNotNull() & ~F.col("_subj").isin(_PUNCT) & ~F.col("_subj").startswith('"')
-    good = parsed.filter(subj_ok & F.col("_pairs").isNotNull() & (F.size("_pairs") > 0))
-    rejects = parsed.filter(~(subj_ok & F.col("_pairs").isNotNull() & (F.size("_pairs") > 0))).select("file", "block")
     pm = F.col("prefixes")
+    declared = F.forall("_toks", lambda tok: _declared(tok, pm))
+    readable = F.coalesce(subj_ok & (F.size("_pairs") > 0) & declared, F.lit(False))
+    good, rejects = parsed.filter(readable), parsed.filter(~readable).select("file", "block")
     flat = good.select(
         F.when(F.col("_subj").startswith("_:"), F.col("_subj")).otherwise(_expand(F.col("_subj"), pm)).alias("s"),
         F.explode("_pairs").alias("_x"), "prefixes")
@@ -194,9 +203,8 @@ def parse_turtle_blocks(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
         .otherwise(F.lit(XSD_STRING)).alias("o_dt"),
         F.when(kind == "literal", F.lower(lang)).otherwise(F.lit("")).alias("o_lang"),
     )
-    complete = F.col("s").isNotNull() & F.col("p").isNotNull() & F.col("o").isNotNull() & F.col("o_dt").isNotNull()
     lit = F.col("o_kind") == "literal"
-    decoded = triples.filter(complete).withColumn("o", F.when(lit, unescape_literal(F.col("o"))).otherwise(F.col("o")))
+    decoded = triples.withColumn("o", F.when(lit, unescape_literal(F.col("o"))).otherwise(F.col("o")))
     return decoded.select(*TRIPLE_COLUMNS), rejects
 
 

@@ -170,3 +170,12 @@ def test_graph_load_equals_python_parse(spark, small_dir):
 
     raw = spark.read.parquet(f"{small_dir}/graph_lines.parquet").select("file", "line").collect()
     assert {tuple(r) for r in city_graph(spark, small_dir).collect()} == _python_parse([tuple(r) for r in raw])
+
+
+def test_turtle_blocks_with_undeclared_prefixes_are_rejected(spark, tmp_path):
+    head = "@prefix ex: <http://x.example/> .\n\n"
+    blocks = ['ex:a ex:p ex:b ;\n  foo:q ex:c .', 'ex:d ex:p "1"^^foo:int .', "foo:e ex:p ex:b .", 'ex:f a ex:C ;\n  ex:p "x:y"^^ex:t, "z"@en .']
+    (tmp_path / "a.ttl").write_text(head + "\n\n".join(blocks) + "\n")
+    triples, rejected = read_turtle(spark, str(tmp_path))
+    assert {r.s for r in triples.collect()} == {"http://x.example/f"} and triples.count() == 3
+    assert sorted(r.block for r in rejected.collect()) == sorted(blocks[:3])
