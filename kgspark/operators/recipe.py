@@ -51,9 +51,15 @@ def reshape_columns(df: DataFrame, drop: list[str] | None = None, rename: dict[s
     return out
 
 
-def transform_column(df: DataFrame, col: str, expr: Column, where: Column | None = None) -> DataFrame:
+def transform_column(df: DataFrame, col: str, expr: Column, where: Column | None = None,
+                     on_error: str = "blank") -> DataFrame:
     """Rewrite ``col`` with ``expr`` on the rows selected by ``where`` (all rows when None).
-    Expressions should use ``try_`` functions so that a failing cell becomes NULL."""
+    Expressions should use ``try_`` functions, so that they give NULL for a cell they fail on. With
+    ``on_error="keep"`` such a cell keeps its value instead."""
+    if on_error not in ("blank", "keep"):
+        raise ValueError(f"on_error must be 'blank' or 'keep', not {on_error!r}")
+    if on_error == "keep":
+        expr = F.coalesce(expr, F.col(col))
     new = expr if where is None else F.when(F.coalesce(where, F.lit(False)), expr).otherwise(F.col(col))
     return df.withColumn(col, new)
 

@@ -607,12 +607,23 @@ def people_completion(spark: SparkSession, root: str) -> DataFrame:
     return complete_missing(g, people_links(g), [FOAF + "givenName", FOAF + "familyName", FOAF + "mbox"])
 
 
+def smallest_kb_ids(g: DataFrame) -> DataFrame:
+    """The smallest catalogue id (``kb_id``) that each ``node`` is linked to."""
+    linked = g.filter((F.col("p") == OWL_SAMEAS) & (F.col("o_kind") == "iri")).select(
+        F.col("s").alias("node"), kb_id_from_iri(F.col("o")).alias("kb_id"))
+    return linked.filter(F.col("kb_id").isNotNull()).groupBy("node").agg(F.min("kb_id").alias("kb_id"))
+
+
 def facility_hierarchy_enrichment(spark: SparkSession, root: str) -> DataFrame:
-    """Each facility with its neighbourhood, district and municipality, their labels, and the
-    district's latest catalogue population."""
+    """:func:`facility_hierarchy` over the graph and catalogue below ``root``."""
+    return facility_hierarchy(city_graph(spark, root), read_table(spark, root, "kb_entities"))
+
+
+def facility_hierarchy(g: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each facility with its neighbourhood, district and municipality, their labels and the
+    district's population in the catalogue; missing levels are NULL."""
     from . import catalogue
 
-    g = city_graph(spark, root)
     ft = build_facility_table(g).select("facility", "neighbourhood")
     part = g.filter((F.col("p") == PART_OF)).select(F.col("s").alias("child"), F.col("o").alias("parent"))
     types = g.filter(F.col("p") == RDF_TYPE).select(F.col("s").alias("parent"), F.col("o").alias("ptype"))
@@ -625,12 +636,10 @@ def facility_hierarchy_enrichment(spark: SparkSession, root: str) -> DataFrame:
     muni = parent_of_type(ONT + "Municipality", "district", "municipality")
     es_label = g.filter((F.col("p") == RDFS_LABEL) & (F.col("o_kind") == "literal") & (F.col("o_lang") == "es")).groupBy(
         F.col("s").alias("node")).agg(F.min("o").alias("local_label"))
-    same = g.filter((F.col("p") == OWL_SAMEAS) & (F.col("o_kind") == "iri")).select(
-        F.col("s").alias("node"), kb_id_from_iri(F.col("o")).alias("kb_id")).filter(F.col("kb_id").isNotNull()).groupBy(
-        "node").agg(F.min("kb_id").alias("kb_id"))
-    kb_label = catalogue.preferred_labels_of(read_table(spark, root, "kb_entities"), "es").select(
+    same = smallest_kb_ids(g)
+    kb_label = catalogue.preferred_labels_of(entities, "es").select(
         F.col("id").alias("kb_id"), F.col("label").alias("kb_label"))
-    pop = catalogue.latest_population_of(read_table(spark, root, "kb_entities")).select(
+    pop = catalogue.latest_population_of(entities).select(
         F.col("id").alias("kb_id"), F.col("population").alias("kb_population"))
     node_info = (
         es_label.join(same, "node", "full")

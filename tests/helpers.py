@@ -4,7 +4,7 @@ import duckdb
 
 TABLES = ["stops", "routes", "service_calendar", "trips", "stop_times", "sensor_sites", "sensor_counts",
           "weather_readings", "holidays", "accidents", "kb_entities", "graph_lines", "journey_requests",
-          "cultural_events", "venues"]
+          "cultural_events", "venues", "count_deliveries"]
 
 
 def norm(v):
