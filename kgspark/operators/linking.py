@@ -39,13 +39,31 @@ def _keys(g: DataFrame, subjects: DataFrame, keys: list[str]) -> DataFrame:
     return reduce(lambda a, b: a.join(b, "s"), parts).distinct()
 
 
+def split_join(left: DataFrame, right: DataFrame, keys: list[str], spread: str, most: int = 100_000) -> DataFrame:
+    """Inner join on ``keys`` in which a key with more than ``most`` rows on the left is dealt to
+    several tasks: its left rows by the hash of column ``spread``, its right rows to each of them.
+
+    Only the frequent keys are sent to all workers: at most one for every ``most`` rows of the left.
+    """
+    tasks = F.ceil(F.col("count") / most).cast("int").alias("_tasks")
+    frequent = left.groupBy(*keys).count().where(F.col("count") > most).select(*keys, tasks)
+    shares = F.coalesce("_tasks", F.lit(1))
+    dealt = left.join(F.broadcast(frequent), keys, "left").withColumn(
+        "_task", F.pmod(F.xxhash64(spread), shares).cast("int")).drop("_tasks")
+    copied = right.join(F.broadcast(frequent), keys, "left").withColumn(
+        "_task", F.explode(F.sequence(F.lit(0), shares - 1))).drop("_tasks")
+    return dealt.join(copied, [*keys, "_task"]).drop("_task")
+
+
 def link_by_keys(g: DataFrame, left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """(left_iri, right_iri) for entities whose key properties all agree after
     normalisation; ``left`` and ``right`` hold the candidate subjects (column ``s``).
-    Entities lacking a key are skipped; several values of a key give several chances."""
+    Entities lacking a key are skipped; several values of a key give several chances. The pairs of
+    a very common name are found by several tasks."""
     lk = _keys(g, left, keys).withColumnRenamed("s", "left_iri")
     rk = _keys(g, right, keys).withColumnRenamed("s", "right_iri")
-    return lk.join(rk, [f"_k{i}" for i in range(len(keys))]).select("left_iri", "right_iri").distinct()
+    pairs = split_join(lk, rk, [f"_k{i}" for i in range(len(keys))], "left_iri")
+    return pairs.select("left_iri", "right_iri").distinct()
 
 
 def complete_missing(g: DataFrame, links: DataFrame, props: list[str]) -> DataFrame:
