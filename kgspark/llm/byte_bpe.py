@@ -33,7 +33,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_REMEMBERED = 200_000
+_REMEMBERED = 600_000
 _TEXTS = 256
 
 
