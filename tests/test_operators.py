@@ -54,6 +54,26 @@ def test_knn_equals_brute_force(spark):
     assert got == want
 
 
+def test_nearest_among_clusters_equals_brute_force(spark):
+    rnd = random.Random(9)
+    # A crowd on a few metres beside the zero meridian, a looser town, and lone points far away.
+    b = [(51.5 + rnd.uniform(0, 5e-5), rnd.uniform(0, 5e-5)) for _ in range(300)]
+    b += [(48.8 + rnd.uniform(-0.05, 0.05), 2.3 + rnd.uniform(-0.05, 0.05)) for _ in range(60)]
+    b += [(-33.0, 151.0), (-89.99, 0.0), (0.0, 180.0)]
+    a = [(51.5, -1e-5), (51.49, -0.02), (48.81, 2.31), (0.0, -179.9), (-90.0, 77.0), (90.0, 0.0), (20.0, 20.0)]
+    left = spark.createDataFrame([(i, la, lo) for i, (la, lo) in enumerate(a)], "i int, a_lat double, a_lon double")
+    right = spark.createDataFrame([(j, la, lo) for j, (la, lo) in enumerate(b)], "j int, b_lat double, b_lon double")
+    for k, most in ((1, None), (5, None), (5, 2500.0), (2, 10.0)):
+        found = knn_join(left, right, k, ["i"], ["j"], "a_lat", "a_lon", "b_lat", "b_lon", max_metres=most)
+        want = {(i, rank + 1, j) for i, p in enumerate(a)
+                for rank, j in enumerate(sorted(range(len(b)), key=lambda j: (hav(p, b[j]), j))[:k])
+                if most is None or hav(p, b[j]) <= most}
+        assert {(r.i, r.rank, r.j) for r in found.collect()} == want
+    empty = knn_join(left.limit(0), right, 1, ["i"], ["j"], "a_lat", "a_lon", "b_lat", "b_lon")
+    assert empty.count() == 0
+    assert knn_join(left, right.limit(0), 1, ["i"], ["j"], "a_lat", "a_lon", "b_lat", "b_lon").count() == 0
+
+
 def counts_rows():
     rnd = random.Random(5)
     names = ["A", "A", None, " ", "B", "B", None, "C"]
