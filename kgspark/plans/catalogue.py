@@ -53,6 +53,11 @@ def _first_value(claims, prop: str):
     return F.try_element_at(F.try_element_at(claims, F.lit(prop)), F.lit(1))["value"]
 
 
+def claim_values(prop: str):
+    """All values of one claim of a catalogue entity, in list order."""
+    return F.transform(F.try_element_at(_claims(), F.lit(prop)), lambda c: c["value"])
+
+
 def extract_claims_of(entities: DataFrame, lang: str = "es") -> DataFrame:
     """(id, inception, image, website, located_in_labels) from the JSON claims."""
     parsed = entities.select("id", _claims().alias("_c"))

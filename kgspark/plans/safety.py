@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import read_table
+from ..config import cut_lineage, read_table
 from ..functions.geo import parse_wkt_point
 from ..functions.text import trim_ws
+from ..operators.clusters import density_clusters
 from ..operators.ordering import top_k
 from ..operators.spatial import knn_join, nearest_within, radius_join
+from .recipes import severity_band_of
 
 # Risk bands of the stop score, from the highest threshold down.
 RISK_BANDS = [(80, "Very High"), (50, "High"), (30, "Medium")]
@@ -115,6 +117,22 @@ def reverse_geocode_points(spark: SparkSession, root: str, metres: float = 1000.
     return points.join(found, ["lat", "lon"], "left").select("lat", "lon", *ADDRESS_FIELDS)
 
 
+def incident_hotspots(spark: SparkSession, root: str, metres: float = 200.0, min_cases: int = 5) -> DataFrame:
+    """Places where incident cases crowd, of any shape, with their size, severity and centre.
+
+    A hotspot grows from cases with at least ``min_cases`` cases within ``metres``, themselves
+    included. Cases at its edge count as well, in each hotspot that they touch.
+    """
+    cases = cut_lineage(case_points(_t(spark, root, "accidents")))
+    found = density_clusters(cases.select(F.col("case_id").alias("id"), F.col("c_lat").alias("lat"),
+                                          F.col("c_lon").alias("lon")), metres, min_cases)
+    severe = cases.where(severity_band_of(F.col("severity")) == "high").select(F.col("case_id").alias("id"), F.lit(1).alias("severe"))
+    at_core = {c: F.avg(F.when(F.col("core"), F.col(c))).alias(c) for c in ("lat", "lon")}
+    return found.join(severe, "id", "left").groupBy(F.col("cluster").alias("hotspot_id")).agg(
+        F.count_if("core").alias("core_cases"), F.count(F.lit(1)).alias("cases"),
+        F.count("severe").alias("severe_cases"), at_core["lat"], at_core["lon"])
+
+
 # ---------------------------------------------------------------- reference SQL
 # Brute-force SQL statements of what some of the jobs above return, over views named after
 # the input tables: every pair is compared, which is the check on the grid joins.
@@ -187,3 +205,17 @@ SELECT pts.lat, pts.lon, best.address.street, best.address.housenumber, best.add
        best.address.country
 FROM pts LEFT JOIN best ON pts.lat = best.lat AND pts.lon = best.lon
 """
+
+INCIDENT_HOTSPOTS_SQL = "WITH RECURSIVE " + CASES_SQL + f""",
+near AS (SELECT a.case_id AS a, b.case_id AS b FROM cases a, cases b
+         WHERE {_hav('a.c_lat', 'a.c_lon', 'b.c_lat', 'b.c_lon')} <= 200),
+core AS (SELECT a AS id FROM near GROUP BY a HAVING count(*) >= 5),
+links AS (SELECT a, b FROM near WHERE a IN (FROM core) AND b IN (FROM core)),
+reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+spots AS (SELECT a AS id, min(b) AS hotspot_id FROM reach GROUP BY a),
+members AS (SELECT DISTINCT hotspot_id, b AS case_id FROM spots JOIN near ON id = a)
+SELECT members.hotspot_id, count(s.id) AS core_cases, count(*) AS cases, count(*) FILTER (severity >= 6) AS severe_cases,
+       avg(c_lat) FILTER (s.id IS NOT NULL) AS lat, avg(c_lon) FILTER (s.id IS NOT NULL) AS lon
+FROM members JOIN cases USING (case_id) LEFT JOIN spots s ON s.id = case_id
+GROUP BY members.hotspot_id
+"""

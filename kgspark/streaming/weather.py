@@ -13,13 +13,14 @@ would grow with every key ever seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import read_if_present
 from ..functions.dates import utc_wall_clock
 from ..plans.observations import observation_triples
+from ..plans.sensors import WEATHER_RANGES
 from ..terms import TRIPLE_COLUMNS
 
 _DAY = "_day"
@@ -125,3 +126,44 @@ def stream_dedupe_readings(spark: SparkSession, source: str, schema: T.StructTyp
     handler = merge_latest_readings(out, staging, keys, "received_at", payload)
     _run(read_reading_stream(spark, source, schema, max_files), handler, checkpoint)
     return spark.read.parquet(out).select(*[f.name for f in schema.fields])
+
+
+def hourly_figures(readings: DataFrame) -> DataFrame:
+    """(device_id, hour_start, readings, mean_temperature, min_temperature, max_temperature,
+    mean_pm25): one row per device and full UTC hour with a reading. Missing and physically
+    impossible values are left out of the figures."""
+
+    def possible(measure: str) -> Column:
+        return F.when(F.col(measure).between(*WEATHER_RANGES[measure]), F.col(measure))
+
+    seconds = F.unix_seconds("time")
+    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+    temperature = possible("air_temperature")
+    return readings.groupBy("device_id", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg(temperature).alias("mean_temperature"),
+        F.min(temperature).alias("min_temperature"), F.max(temperature).alias("max_temperature"),
+        F.avg(possible("pm25")).alias("mean_pm25"))
+
+
+def stream_hourly_weather(spark: SparkSession, source: str, schema: T.StructType, out: str, checkpoint: str,
+                          max_files: int = 1) -> DataFrame:
+    """Keep hourly figures per device up to date from a stream of readings.
+
+    Each batch is merged into the stored readings, one per device and moment, and the hours of
+    the days that it touches are computed again from them. A late or re-uploaded reading thus
+    corrects its hour, and a repeated batch changes nothing. ``out`` gets the folders
+    ``readings``, ``staging`` and ``hours``; it belongs to one ``checkpoint``.
+    """
+    payload = [f.name for f in schema.fields if f.name not in ("device_id", "time", "received_at")]
+    merge = merge_latest_readings(f"{out}/readings", f"{out}/staging", ["device_id", "time"], "received_at", payload)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, batch_id)
+        days = _days_of(batch)
+        if days:
+            touched = batch.sparkSession.read.parquet(f"{out}/readings").where(F.col(_DAY).isin(days))
+            hourly_figures(touched).withColumn(_DAY, F.to_date(utc_wall_clock("hour_start"))).write.mode(
+                "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_DAY).parquet(f"{out}/hours")
+
+    _run(read_reading_stream(spark, source, schema, max_files).where("time IS NOT NULL"), handle, checkpoint)
+    return spark.read.parquet(f"{out}/hours").drop(_DAY)

@@ -4,10 +4,11 @@ checkpoint neither loses nor repeats rows."""
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from kgspark.plans.observations import observation_triples
-from kgspark.streaming.weather import latest_per_key, stream_dedupe_readings, stream_observations
+from kgspark.streaming.weather import latest_per_key, stream_dedupe_readings, stream_hourly_weather, stream_observations
 
 
 def _write_slices(df, folder, n):
@@ -51,3 +52,27 @@ def test_stream_dedupe_equals_batch(spark, small_dir):
         want = latest_per_key(readings, ["device_id", "time"], "received_at", payload)
         assert got.count() == want.count() == readings.select("device_id", "time").distinct().count()
         assert got.exceptAll(want).count() == 0
+
+
+def test_hourly_figures_follow_late_readings(spark, small_dir):
+    readings = spark.read.parquet(f"{small_dir}/weather_readings.parquet")
+    late = F.pmod(F.hash("device_id", "time"), F.lit(3)) == 0
+    with tempfile.TemporaryDirectory() as tmp:
+        src, out, ck = (os.path.join(tmp, x) for x in ("src", "out", "ck"))
+        _write_slices(readings.where(~late), src, 2)
+        stream_hourly_weather(spark, src, readings.schema, out, ck, max_files=2)
+        # A third of all readings and all of the first ones arrive once more, after a restart.
+        _write_slices(readings, src, 2)
+        got = stream_hourly_weather(spark, src, readings.schema, out, ck, max_files=2).toPandas()
+    rows = readings.toPandas().astype({"received_at": "int64"})
+    text = rows.drop(columns=["device_id", "time", "received_at"]).astype(str).agg("|".join, axis=1)
+    rows = rows.assign(text=text).sort_values(["received_at", "text"]).drop_duplicates(["device_id", "time"], keep="last")
+    rows["hour_start"] = rows["time"].dt.floor("h")
+    rows["air_temperature"] = rows["air_temperature"].where(rows["air_temperature"].between(-10, 50))
+    rows["pm25"] = rows["pm25"].where(rows["pm25"].between(0, 500))
+    want = rows.groupby(["device_id", "hour_start"]).agg(
+        readings=("time", "size"), mean_temperature=("air_temperature", "mean"), min_temperature=("air_temperature", "min"),
+        max_temperature=("air_temperature", "max"), mean_pm25=("pm25", "mean")).reset_index()
+    keys = ["device_id", "hour_start"]
+    pd.testing.assert_frame_equal(
+        got.sort_values(keys).reset_index(drop=True), want.sort_values(keys).reset_index(drop=True), check_dtype=False)
