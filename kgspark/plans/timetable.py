@@ -280,17 +280,16 @@ def timetable_triples(stops: DataFrame, routes: DataFrame, trips: DataFrame, sto
     groups = groups.withColumn("_iri", F.concat(
         F.lit(RES + "stoptime/"), iri_encode(F.col("_tid")), F.lit("-"), F.col("stop_sequence").cast("string")))
     st_iri = F.col("_iri")
-    st_head = explode_triples(groups, [
+    about = F.array(
         iri_triple(st_iri, RDF_TYPE, F.lit(ONT + "StopTime")),
         iri_triple(st_iri, ONT + "trip", iri("trip", F.col("_tid"))),
         literal_triple(st_iri, ONT + "sequence", F.col("stop_sequence").cast("string"), XSD_INTEGER),
-    ])
-    st_stops = explode_triples(groups.select("_iri", F.explode("_sids").alias("_sid")),
-                               [iri_triple(st_iri, ONT + "stop", iri("stop", F.col("_sid")))])
-    st_arrs = explode_triples(groups.select("_iri", F.explode("_arrs").alias("_a")),
-                              [literal_triple(st_iri, ONT + "arrival", F.col("_a"))])
+    )
+    at_stops = F.transform("_sids", lambda stop: iri_triple(st_iri, ONT + "stop", iri("stop", stop)))
+    arrivals = F.transform("_arrs", lambda time: literal_triple(st_iri, ONT + "arrival", time))
+    calls = groups.select(F.inline(F.concat(about, at_stops, arrivals))).select(*TRIPLE_COLUMNS)
     small = reduce(DataFrame.unionByName, [stop_t, route_t, trip_t]).distinct()
-    return reduce(DataFrame.unionByName, [small, st_head, st_stops, st_arrs])
+    return small.unionByName(calls)
 
 
 def timetable_to_graph(spark: SparkSession, root: str) -> DataFrame:
