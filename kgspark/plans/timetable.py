@@ -273,7 +273,7 @@ def timetable_triples(stops: DataFrame, routes: DataFrame, trips: DataFrame, sto
     # distinct stops and arrivals collected, and every triple is emitted exactly once: the
     # shuffle moves compact keys and no distinct runs over the triple strings.
     st = with_clock(stop_times.filter(F.col("stop_sequence").isNotNull()), "arrival_time", "_arr")
-    st = st.select(v("trip_id").alias("_tid"), "stop_sequence", v("stop_id").alias("_sid"),
+    st = st.select(v("trip_id").alias("_tid"), "stop_sequence", iri_encode(v("stop_id")).alias("_sid"),
                    F.when(F.col("_arr") != "", F.col("_arr")).alias("_arr")).filter(F.col("_tid").isNotNull())
     groups = st.groupBy("_tid", "stop_sequence").agg(F.collect_set("_sid").alias("_sids"),
                                                      F.collect_set("_arr").alias("_arrs"))
@@ -285,7 +285,8 @@ def timetable_triples(stops: DataFrame, routes: DataFrame, trips: DataFrame, sto
         iri_triple(st_iri, ONT + "trip", iri("trip", F.col("_tid"))),
         literal_triple(st_iri, ONT + "sequence", F.col("stop_sequence").cast("string"), XSD_INTEGER),
     )
-    at_stops = F.transform("_sids", lambda stop: iri_triple(st_iri, ONT + "stop", iri("stop", stop)))
+    at_stops = F.transform("_sids", lambda stop: iri_triple(
+        st_iri, ONT + "stop", F.concat(F.lit(RES + "stop/"), stop)))
     arrivals = F.transform("_arrs", lambda time: literal_triple(st_iri, ONT + "arrival", time))
     calls = groups.select(F.inline(F.concat(about, at_stops, arrivals))).select(*TRIPLE_COLUMNS)
     small = reduce(DataFrame.unionByName, [stop_t, route_t, trip_t]).distinct()
