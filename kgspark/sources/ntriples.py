@@ -158,9 +158,13 @@ def ntriples_lines(g: DataFrame) -> DataFrame:
     return g.select(line.alias("line"))
 
 
-def write_ntriples(g: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a triple table as N-Triples text files in folder ``path``."""
-    ntriples_lines(g).write.mode(mode).text(path)
+def write_ntriples(g: DataFrame, path: str, mode: str = "overwrite", compression: str = "gzip") -> None:
+    """Write a triple table as N-Triples text files in folder ``path``.
+
+    Every line repeats long IRIs, so plain text takes about twenty times the room of the same
+    table in columns. The files are therefore compressed; Spark and RDF stores read them as they are.
+    """
+    ntriples_lines(g).write.mode(mode).option("compression", compression).text(path)
 
 
 def read_ntriples(spark, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
