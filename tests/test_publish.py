@@ -7,7 +7,7 @@ from collections import defaultdict
 from helpers import duckdb_rows, plan_text
 from kgspark.config import read_table
 from kgspark.plans.agenda import EVENT_AGENDA_SQL
-from kgspark.plans.publish import publish_graph
+from kgspark.plans.publish import predicate_census, publish_graph
 from kgspark.plans.timetable import STOP_AREA_LINKING_SQL, timetable_triples
 from kgspark.sources.ntriples import ntriples_lines, read_ntriples, write_ntriples
 from kgspark.terms import ONT, RDF_TYPE, RDFS_LABEL, RES, explode_triples, iri_triple, literal_triple
@@ -35,6 +35,18 @@ def test_published_graph(spark, small_dir, tmp_path):
     assert sum(o == f"<{ONT}StopTime>" for _, o in written[RDF_TYPE]) == len(calls)
 
 
+def test_census_groups_each_subject_once(spark):
+    number = F.col("id")
+    graph = spark.range(2000).select(
+        F.concat(F.lit(RES), (number % 50).cast("string")).alias("s"), F.concat(F.lit(ONT + "p"), (number % 130).cast("string")).alias("p"),
+        F.concat(F.lit("v"), F.floor(number / 7).cast("string")).alias("o"), F.lit("literal").alias("o_kind"),
+        F.lit("").alias("o_dt"), F.lit("").alias("o_lang")).distinct()
+    expected = graph.groupBy("p").agg(F.count("*"), F.count_distinct("s"), F.count_distinct("o"))
+    census = predicate_census(graph)
+    assert sorted(census.collect()) == sorted(expected.collect())
+    assert not re.search(r"hashpartitioning\(p#\d+, s#\d+", plan_text(census))
+
+
 def test_ntriples_files_take_little_room(spark, tmp_path):
     out = str(tmp_path / "nt")
     number = F.col("id").cast("string")
