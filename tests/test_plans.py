@@ -1,10 +1,12 @@
 """Plan checks on jobs that must scale: filters reach the scan, no cross products, no
 row-at-a-time Python, and no window over a whole table."""
 
+import re
+
 import pytest
 
 from helpers import plan_text
-from kgspark.plans import catalogue, city_graph, safety, sensors, timetable
+from kgspark.plans import catalogue, city_graph, journeys, safety, sensors, timetable
 
 
 def test_month_filter_reaches_the_scan(spark, small_dir):
@@ -18,6 +20,12 @@ def test_bbox_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "GreaterThanOrEqual(stop_lat,40.4)" in plan
 
 
+def test_pairs_of_calls_are_not_shuffled(spark, small_dir):
+    plan = plan_text(journeys.route_pair_stats(spark, small_dir))
+    assert "hashpartitioning(trip_id" in plan
+    assert not re.search(r"hashpartitioning\(trip_id#\d+, \w+_stop_id", plan)
+
+
 @pytest.mark.parametrize("job", [
     safety.stop_accident_radius_join, sensors.device_site_links, sensors.counts_weather_asof,
     timetable.next_arrivals, timetable.lines_per_stop, catalogue.accidents_per_district,
