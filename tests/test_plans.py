@@ -26,6 +26,11 @@ def test_pairs_of_calls_are_not_shuffled(spark, small_dir):
     assert not re.search(r"hashpartitioning\(trip_id#\d+, \w+_stop_id", plan)
 
 
+def test_only_the_next_arrivals_are_matched_with_requests(spark, small_dir):
+    plan = plan_text(journeys.requested_arrivals(spark, small_dir))
+    assert not re.search(r"windowspecdefinition\(stop_id", plan)
+
+
 @pytest.mark.parametrize("job", [
     safety.stop_accident_radius_join, sensors.device_site_links, sensors.counts_weather_asof,
     timetable.next_arrivals, timetable.lines_per_stop, catalogue.accidents_per_district,
