@@ -31,6 +31,11 @@ def test_only_the_next_arrivals_are_matched_with_requests(spark, small_dir):
     assert not re.search(r"windowspecdefinition\(stop_id", plan)
 
 
+def test_time_matching_reads_no_frame_again_for_every_row(spark, small_dir):
+    plan = plan_text(sensors.counts_weather_asof(spark, small_dir))
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 @pytest.mark.parametrize("job", [
     safety.stop_accident_radius_join, sensors.device_site_links, sensors.counts_weather_asof,
     timetable.next_arrivals, timetable.lines_per_stop, catalogue.accidents_per_district,
