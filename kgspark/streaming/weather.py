@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import read_if_present
+from ..config import cut_lineage, read_if_present
 from ..functions.dates import utc_wall_clock
-from ..plans.observations import observation_triples
+from ..plans.observations import observation_iri, observation_of, observation_triple_set
 from ..plans.sensors import WEATHER_RANGES
-from ..terms import TRIPLE_COLUMNS
+from ..terms import SOSA, TRIPLE_COLUMNS
 
 _DAY = "_day"
 _BATCH = "_batch"
@@ -50,23 +50,40 @@ def read_reading_stream(spark: SparkSession, source: str, schema: T.StructType,
     )
 
 
+def _triples_by_day(readings: DataFrame) -> DataFrame:
+    """Distinct triples with their day. A day's readings are brought together first, so that its
+    triples are written to few files."""
+    return observation_triple_set(readings.repartition(_DAY), keep=[_DAY])
+
+
 def merge_new_triples(out: str):
     """A ``foreachBatch`` handler that appends a batch's triples not yet in ``out``.
 
     Triples of one reading share its UTC day, so a repeated reading can only collide with
-    triples in the same day partitions; only those partitions of earlier batches are read.
+    triples in the same day partitions; only those partitions of earlier batches are read. Every
+    observation names its sensor, which tells the readings that come again. Only their triples are
+    compared with stored ones, and the few stored ones of the same observations.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        triples = observation_triples(batch, keep=[_DAY]).distinct()
-        days = _days_of(batch)
+        readings = batch.where("device_id IS NOT NULL AND time IS NOT NULL")
+        days = _days_of(readings)
         if not days:
             return
         stored = read_if_present(spark, out)
-        if stored is not None:
+        if stored is None:
+            triples = _triples_by_day(readings)
+        else:
             earlier = stored.filter(F.col(_DAY).isin(days) & (F.col(_BATCH) != batch_id)).select(*TRIPLE_COLUMNS, _DAY)
-            triples = triples.join(earlier, [*TRIPLE_COLUMNS, _DAY], "left_anti")
+            known = earlier.where(F.col("p") == SOSA + "madeBySensor").select(F.col("s").alias("_seen"))
+            marked = readings.withColumn("_obs", observation_iri(F.col("device_id"), F.col("time"))).join(
+                known, F.col("_obs") == F.col("_seen"), "left")
+            again = cut_lineage(marked.where("_seen IS NOT NULL"))
+            compared = earlier.withColumn("_obs", observation_of(F.col("s"))).join(
+                again.select("_obs").distinct(), "_obs", "left_semi").drop("_obs")
+            triples = _triples_by_day(marked.where("_seen IS NULL")).unionByName(
+                _triples_by_day(again).join(compared, [*TRIPLE_COLUMNS, _DAY], "left_anti"))
         triples.withColumn(_BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_DAY, _BATCH).parquet(out)
 
     return handle

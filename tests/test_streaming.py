@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from kgspark.plans.observations import observation_triples
-from kgspark.streaming.weather import latest_per_key, stream_dedupe_readings, stream_hourly_weather, stream_observations
+from kgspark.plans.recipes import WEATHER_MEASURES
+from kgspark.streaming.weather import latest_per_key, merge_new_triples, stream_dedupe_readings, stream_hourly_weather, stream_observations
 
 
 def _write_slices(df, folder, n):
@@ -41,6 +42,25 @@ def test_stream_observations_restart(spark, small_dir):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_triples_of_a_day_are_written_to_one_file(spark, tmp_path):
+    out = str(tmp_path / "out")
+    day = F.date_add(F.lit("2024-03-01").cast("date"), (F.col("id") % 5).cast("int"))
+    readings = spark.range(500).select(
+        F.concat(F.lit("W"), F.col("id").cast("string")).alias("device_id"), day.cast("timestamp").alias("time"), day.alias("_day"),
+        *[F.col("id").cast("double").alias(m) for m in WEATHER_MEASURES])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        merge = merge_new_triples(out)
+        merge(readings, 0)
+        merge(readings.limit(20), 1)
+    finally:
+        spark.conf.unset(setting)
+    files = [f for _, _, names in os.walk(out) for f in names if f.startswith("part-")]
+    assert len(files) == 5
+    assert spark.read.parquet(out).count() == 500 * (3 + 4 * len(WEATHER_MEASURES))
+
+
 def test_stream_dedupe_equals_batch(spark, small_dir):
     readings = spark.read.parquet(f"{small_dir}/weather_readings.parquet")
     with tempfile.TemporaryDirectory() as tmp:
