@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import cut_lineage
 from ..functions.text import fold
 
 
@@ -21,23 +22,34 @@ def similarity(a: Column, b: Column) -> Column:
     return F.when(d == 0, F.lit(100.0)).otherwise(100.0 * (1.0 - d / longer))
 
 
-def reconcile(values: DataFrame, candidates: DataFrame, k: int = 3, chunk_rows: int = 5000) -> DataFrame:
+def reconcile(values: DataFrame, candidates: DataFrame, k: int = 3, chunk_rows: int = 250) -> DataFrame:
     """The ``k`` best candidates of every value by :func:`similarity` on folded text.
 
     ``values`` has a ``value`` column; ``candidates`` has ``id`` and ``name``. Every value is
     scored against every candidate (nothing is blocked or sampled), so the work is the
-    product of the two sizes; both are catalogues of bounded size. Candidates are cut into
-    chunks of about ``chunk_rows`` rows and every value meets each chunk through an
-    equi-join on the chunk number, so the pairs are spread over many tasks and never
-    gathered; the per-value top ``k`` is reduced before the shuffle by the window-group
-    limit. Ties go to the smaller id. Returns (value, rank, id, name, score).
+    product of the two sizes; both are catalogues of bounded size. Candidates of equal folded
+    names score alike, so such a name is compared once and stands for its ``k`` smallest ids.
+    Both sides are cut into chunks of about ``chunk_rows`` rows and every two chunks meet in a
+    partition of their own: the chunks are small but their pairs are not, so they must not be
+    put together by size. The per-value top ``k`` is reduced before the shuffle by the
+    window-group limit. Ties go to the smaller id. Returns (value, rank, id, name, score).
     """
-    cand = candidates.select("id", "name", fold(F.col("name")).alias("_cf"))
-    n = max(1, -(-cand.count() // chunk_rows))
-    cand = cand.withColumn("_chunk", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
-    vals = values.select("value", fold(F.col("value")).alias("_vf")).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    scored = vals.join(cand, "_chunk").select("value", "id", "name", similarity(F.col("_vf"), F.col("_cf")).alias("score"))
+    same_name = Window.partitionBy("_cf").orderBy("id")
+    names = cut_lineage(
+        candidates.select("id", "name", fold(F.col("name")).alias("_cf"))
+        .withColumn("_n", F.row_number().over(same_name)).where(F.col("_n") <= k)
+        .groupBy("_cf").agg(F.collect_list(F.struct("id", "name")).alias("_same")))
+    vals = cut_lineage(values.select("value", fold(F.col("value")).alias("_vf")))
+    n, m = (max(1, -(-side.count() // chunk_rows)) for side in (names, vals))
+
+    def dealt(side: DataFrame, text: str, own: str, own_n: int, other: str, other_n: int) -> DataFrame:
+        """A side in chunks ``own``, each copied for every chunk of the other side."""
+        return side.withColumn(own, F.pmod(F.xxhash64(text), F.lit(own_n)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(other_n - 1)))).repartition(n * m, "_nc", "_vc")
+
+    pairs = dealt(vals, "value", "_vc", m, "_nc", n).join(dealt(names, "_cf", "_nc", n, "_vc", m), ["_nc", "_vc"])
+    scored = pairs.select("value", similarity(F.col("_vf"), F.col("_cf")).alias("score"), "_same").select(
+        "value", "score", F.inline("_same"))
     w = Window.partitionBy("value").orderBy(F.col("score").desc(), F.col("id").asc())
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
         "value", "rank", "id", "name", "score")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from helpers import plan_text
 from kgspark.operators.reconcile import close_matches, reconcile
 
 
@@ -43,3 +45,14 @@ def test_close_matches_of_empty_tables(spark):
     none = spark.createDataFrame([], "id string, name string")
     assert close_matches(v, none).isEmpty()
     assert close_matches(v.limit(0), spark.createDataFrame([("1", "a")], none.schema)).isEmpty()
+
+
+def test_pairs_are_compared_by_many_tasks(spark):
+    words = spark.range(60).select(F.concat(F.lit("Calle "), F.col("id").cast("string")).alias("value"))
+    names = spark.range(240).select(F.concat(F.lit("Q"), F.col("id").cast("string")).alias("id"),
+                                    F.concat(F.lit("Calle "), (F.col("id") % 80).cast("string")).alias("name"))
+    best = reconcile(words, names, k=2, chunk_rows=20)
+    assert "REPARTITION_BY_NUM" in plan_text(best)
+    rows = best.collect()
+    assert len(rows) == 120 and all(r.score == 100 for r in rows)
+    assert {(r.value, r.rank, r.id) for r in rows if r.value == "Calle 7"} == {("Calle 7", 1, "Q167"), ("Calle 7", 2, "Q7")}
