@@ -31,8 +31,9 @@ def test_only_the_next_arrivals_are_matched_with_requests(spark, small_dir):
     assert not re.search(r"windowspecdefinition\(stop_id", plan)
 
 
-def test_time_matching_reads_no_frame_again_for_every_row(spark, small_dir):
-    plan = plan_text(sensors.counts_weather_asof(spark, small_dir))
+@pytest.mark.parametrize("job", [sensors.counts_weather_asof, sensors.daily_count_temperature_correlation])
+def test_time_matching_reads_no_frame_again_for_every_row(spark, small_dir, job):
+    plan = plan_text(job(spark, small_dir))
     assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
 
 
