@@ -31,6 +31,15 @@ def test_only_the_next_arrivals_are_matched_with_requests(spark, small_dir):
     assert not re.search(r"windowspecdefinition\(stop_id", plan)
 
 
+def test_journeys_change_only_where_a_ride_leads_on_to_the_goal(spark):
+    # An interchange X that reaches every stop, made up for the test.
+    served = [("X", f"S{i}") for i in range(50)] + [("A", "X"), ("S1", "G"), ("S2", "G"), ("A", "B")]
+    wishes = spark.createDataFrame([("X", "G"), ("A", "S7"), ("A", "B"), ("B", "A")], "start string, goal string")
+    found = journeys._changes(wishes, spark.createDataFrame(served, "board string, leave string"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("A", "B", "B"), ("A", "S7", "X"), ("X", "G", "S1"), ("X", "G", "S2")]
+
+
 @pytest.mark.parametrize("job", [sensors.counts_weather_asof, sensors.daily_count_temperature_correlation])
 def test_time_matching_reads_no_frame_again_for_every_row(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
