@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kgspark.config import cut_lineage
+from kgspark.config import store_round
 
 
 def _contract(neighbours: DataFrame) -> DataFrame:
@@ -23,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round first links the larger neighbours of every node to the smallest node nearby,
     then does the same with the smaller ones. Both keep components whole and turn each into
     a star within a number of rounds that grows with the logarithm of its size. A round is
-    checkpointed in the shared folder, and the loop ends when the links no longer change.
+    stored in the shared folder, and the loop ends when the links no longer change.
     """
-    edges = cut_lineage(links.where("a <> b").select("a", "b").distinct())
+    edges = store_round(links.where("a <> b").select("a", "b").distinct())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("b").alias("a"), F.col("low").alias("b")
         )
         small = _contract(large.where("a <> b").distinct())
-        edges = cut_lineage(small.where("a <> b").distinct())
+        edges = store_round(small.where("a <> b").distinct())
         now = edges.agg(
             F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
         ).first()

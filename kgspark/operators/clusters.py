@@ -17,8 +17,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import cut_lineage
+from ..config import cut_lineage, store_round
 from ..functions.geo import EARTH_RADIUS_M, haversine_m
+from ..llm.components import connected_components
 from .spatial import radius_join
 
 
@@ -34,22 +35,10 @@ def _cell(metres: float):
 
 def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, root): the smallest node that each node is linked with, directly or through others.
-
-    ``links`` (a, b) are read in both directions. In each round a node takes the smallest root
-    among its neighbours and then that root's own root, so that paths shrink by half or more.
-    """
-    both = cut_lineage(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    roots = nodes.select("node", F.col("node").alias("root"))
-    while True:
-        near = both.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
-        hooked = cut_lineage(roots.join(near, F.col("node") == F.col("a"), "left").select(
-            "node", F.col("root").alias("before"), F.least("root", "near").alias("root")))
-        above = hooked.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        moved = cut_lineage(hooked.join(above, "root").select(
-            "node", F.col("above").alias("root"), (F.col("above") != F.col("before")).alias("moved")))
-        roots = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return roots
+    ``links`` (a, b) are read in both directions."""
+    found = connected_components(links)
+    return store_round(nodes.select("node").join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("root")))
 
 
 def _core_points(points: DataFrame, metres: float, min_points: int) -> DataFrame:

@@ -3,7 +3,8 @@
 import math
 import random
 
-from kgspark.operators.clusters import density_clusters
+from kgspark.llm import components
+from kgspark.operators.clusters import connected, density_clusters
 from test_operators import hav
 
 
@@ -39,3 +40,16 @@ def test_density_clusters_equal_brute_force(spark):
         assert len(got) == len(set(got))
         assert set(got) == brute_force(points, 100.0, min_points)
     assert density_clusters(df.limit(0), 100.0, 3).count() == 0
+
+
+def test_long_chains_are_linked_in_few_rounds_with_true_sizes(spark, monkeypatch):
+    rounds = []
+    store = components.store_round
+    monkeypatch.setattr(components, "store_round", lambda df: rounds.append(store(df)) or rounds[-1])
+    names = random.Random(5).sample(range(10, 1000), 600)
+    chain = spark.createDataFrame(list(zip(names, names[1:])), "a long, b long")
+    nodes = spark.createDataFrame([(n,) for n in [*names, 1]], "node long")
+    found = {r.node: r.root for r in connected(nodes, chain).collect()}
+    assert found == {n: min(names) for n in names} | {1: 1}
+    assert len(rounds) <= 16
+    assert rounds[-1]._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1e6
