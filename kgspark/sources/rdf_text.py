@@ -305,6 +305,13 @@ def _attr(attrs: Column, name: str) -> Column:
     return F.when(attrs.rlike(rx), F.regexp_extract(attrs, rx, 1))
 
 
+def _declared_namespace(attrs: Column, prefix: Column) -> Column:
+    """The namespace that a tag's attributes declare for ``prefix``, or NULL."""
+    start = F.concat(F.lit("xmlns:"), prefix, F.lit('="'))
+    after = F.call_function("substring_index", attrs, start, F.lit(-1))
+    return F.when(attrs.contains(start), F.substring_index(after, '"', 1))
+
+
 def _xml_unescape(c: Column) -> Column:
     out = F.replace(c, F.lit("&lt;"), F.lit("<"))
     out = F.replace(out, F.lit("&gt;"), F.lit(">"))
@@ -322,41 +329,45 @@ def _expand_entities(text: Column, entities: Column) -> Column:
 def read_rdfxml(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Distinct triples of flat RDF/XML documents: ``rdf:Description`` records whose
     properties are empty elements with ``rdf:resource`` or ``rdf:nodeID``, or text elements
-    with ``xml:lang`` or ``rdf:datatype``. DTD entities and namespace prefixes (at the root
-    or on the property element) are expanded. Each file is one document."""
-    docs = spark.read.text(paths, wholetext=True).select(F.input_file_name().alias("file"), "value")
-    ents = F.map_from_arrays(F.regexp_extract_all("value", F.lit(_ENTITY), 1), F.regexp_extract_all("value", F.lit(_ENTITY), 2))
-    docs = docs.withColumn("_ents", ents)
-    root_ns = F.map_from_arrays(F.regexp_extract_all("value", F.lit(_XMLNS), 1),
-                                F.regexp_extract_all("value", F.lit(_XMLNS), 2))
-    descs = docs.select("file", "_ents", root_ns.alias("_ns"),
-                        F.explode(F.regexp_extract_all("value", F.lit(_DESC), 0)).alias("d"))
-    head = F.regexp_extract("d", r"^<rdf:Description\b([^>]*?)/?>", 1)
-    about = _attr(head, "rdf:about")
-    node = _attr(head, "rdf:nodeID")
-    subj = F.coalesce(_xml_unescape(_expand_entities(about, F.col("_ents"))), F.concat(F.lit("_:"), node))
+    with ``xml:lang`` or ``rdf:datatype``. DTD entities and namespace prefixes (at the root, on
+    the record or on the property element) are expanded.
+
+    Text is cut where a record ends, so tasks share large files and hold one record at a time. The
+    heads of the files, with their entities and prefixes, are read first and sent to all tasks."""
+    texts = spark.read.option("lineSep", "rdf:Description>").text(paths).select(F.input_file_name().alias("file"), "value")
+    heads = texts.where(F.col("value").contains("<!DOCTYPE") | F.col("value").contains("<rdf:RDF")).select(
+        "file", F.regexp_extract("value", r"<rdf:RDF\b[^>]*>", 0).alias("root"),
+        F.substring_index("value", "<rdf:RDF", 1).alias("dtd"))
+    heads = heads.select(
+        "file",
+        F.map_from_arrays(F.regexp_extract_all("dtd", F.lit(_ENTITY), 1), F.regexp_extract_all("dtd", F.lit(_ENTITY), 2)).alias("_ents"),
+        F.map_from_arrays(F.regexp_extract_all("root", F.lit(_XMLNS), 1), F.regexp_extract_all("root", F.lit(_XMLNS), 2)).alias("_ns"))
+    # What does not end in a closing tag is an opening tag without attributes or the end of a file.
+    descs = texts.where(F.col("value").endswith("</")).select("file", F.explode(F.regexp_extract_all(
+        F.concat("value", F.lit("rdf:Description>")), F.lit(_DESC), 0)).alias("d"))
     inner = F.regexp_replace(F.regexp_replace("d", r"^<rdf:Description\b[^>]*>", ""), r"</rdf:Description>$", "")
-    props = descs.select("file", "_ents", "_ns", subj.alias("s"),
+    props = descs.select("file", F.regexp_extract("d", r"^<rdf:Description\b([^>]*?)/?>", 1).alias("head"),
                          F.explode(F.regexp_extract_all(inner, F.lit(_PROP), 0)).alias("e"))
-    name = F.regexp_extract("e", _PROP, 1)
-    attrs = F.regexp_extract("e", _PROP, 2)
-    text = F.regexp_extract("e", _PROP, 3)
+    none = F.create_map().cast("map<string,string>")
+    props = props.join(F.broadcast(heads), "file", "left").withColumns(
+        {"_ents": F.coalesce("_ents", none), "_ns": F.coalesce("_ns", none)})
+    # Each part is a column of its own, so that no expression is matched again for every use.
+    props = props.withColumns({f"_{i}": F.regexp_extract("e", _PROP, i) for i in (1, 2, 3)})
+    head, name, attrs, text, ents = (F.col(c) for c in ("head", "_1", "_2", "_3", "_ents"))
+    props = props.withColumns({
+        "_about": _attr(head, "rdf:about"), "_node": _attr(head, "rdf:nodeID"), "_resource": _attr(attrs, "rdf:resource"),
+        "_nid": _attr(attrs, "rdf:nodeID"), "_dt": _attr(attrs, "rdf:datatype"), "_lang": _attr(attrs, "xml:lang")})
+    subj = F.coalesce(_xml_unescape(_expand_entities(F.col("_about"), ents)), F.concat(F.lit("_:"), F.col("_node")))
     pfx = F.substring_index(name, ":", 1)
-    own_ns = F.regexp_extract(attrs, r"xmlns:[\w.-]+=\"([^\"]*)\"", 1)
-    ns_uri = F.when(attrs.contains(F.concat(F.lit("xmlns:"), pfx, F.lit("="))), own_ns).otherwise(
-        F.try_element_at(F.col("_ns"), pfx))
-    p = F.concat(_xml_unescape(_expand_entities(ns_uri, F.col("_ents"))), F.substring_index(name, ":", -1))
-    res = _attr(attrs, "rdf:resource")
-    nid = _attr(attrs, "rdf:nodeID")
-    dt = _attr(attrs, "rdf:datatype")
-    lang = _attr(attrs, "xml:lang")
-    ents = F.col("_ents")
+    ns_uri = F.coalesce(_declared_namespace(attrs, pfx), _declared_namespace(head, pfx), F.try_element_at(F.col("_ns"), pfx))
+    p = F.concat(_xml_unescape(_expand_entities(ns_uri, ents)), F.substring_index(name, ":", -1))
+    res, nid, dt, lang = (F.col(c) for c in ("_resource", "_nid", "_dt", "_lang"))
     kind = F.when(res.isNotNull(), "iri").when(nid.isNotNull(), "bnode").otherwise("literal")
     o = (F.when(res.isNotNull(), _xml_unescape(_expand_entities(res, ents)))
          .when(nid.isNotNull(), F.concat(F.lit("_:"), nid))
          .otherwise(_xml_unescape(text)))
     triples = props.select(
-        "s", p.alias("p"), o.alias("o"), kind.alias("o_kind"),
+        subj.alias("s"), p.alias("p"), o.alias("o"), kind.alias("o_kind"),
         F.when(kind != "literal", F.lit("")).when(lang.isNotNull(), F.lit(""))
         .when(dt.isNotNull(), _xml_unescape(_expand_entities(dt, ents))).otherwise(F.lit(XSD_STRING)).alias("o_dt"),
         F.when((kind == "literal") & lang.isNotNull(), F.lower(lang)).otherwise(F.lit("")).alias("o_lang"),

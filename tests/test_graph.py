@@ -179,3 +179,22 @@ def test_turtle_blocks_with_undeclared_prefixes_are_rejected(spark, tmp_path):
     triples, rejected = read_turtle(spark, str(tmp_path))
     assert {r.s for r in triples.collect()} == {"http://x.example/f"} and triples.count() == 3
     assert sorted(r.block for r in rejected.collect()) == sorted(blocks[:3])
+
+
+def test_rdfxml_records_of_one_file_are_read_by_several_tasks(spark, tmp_path):
+    # Records made up for the test; each declares a prefix of its own on a property.
+    records = "".join(
+        f'<rdf:Description rdf:about="&ex;s{i}">\n  <ns0:p xmlns:ns0="http://n{i % 3}.example/">v{i}</ns0:p>\n'
+        f'  <ex:q rdf:resource="&ex;o{i}"/>\n</rdf:Description>\n' for i in range(400))
+    head = ('<?xml version="1.0"?>\n<!DOCTYPE rdf:RDF [\n  <!ENTITY ex "http://ex.example/">\n]>\n'
+            '<rdf:RDF xmlns:rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#" xmlns:ex="http://ex.example/">\n')
+    (tmp_path / "one.rdf").write_text(head + records + '<rdf:Description rdf:about="&ex;cut"><ex:q>x</ex:q>')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        got = {(r.s, r.p, r.o) for r in read_rdfxml(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    ex = "http://ex.example/"
+    assert got == {(f"{ex}s{i}", f"http://n{i % 3}.example/p", f"v{i}") for i in range(400)} | {
+        (f"{ex}s{i}", f"{ex}q", f"{ex}o{i}") for i in range(400)}
