@@ -234,11 +234,8 @@ def _xml_escape(c: Column) -> Column:
     return F.replace(out, F.lit('"'), F.lit("&quot;"))
 
 
-def _split_iri(c: Column) -> tuple[Column, Column]:
-    """(namespace, local name) at the last ``#`` or ``/``."""
-    local = F.regexp_extract(c, r"([A-Za-z_][A-Za-z0-9_.-]*)$", 1)
-    ns = F.substring(c, F.lit(1), F.length(c) - F.length(local))
-    return ns, local
+# The local name of an IRI, which no name character comes before.
+_LOCAL_END = r"(?<![A-Za-z0-9_.-])[0-9.-]*([A-Za-z_][A-Za-z0-9_.-]*)$"
 
 
 def rdfxml_records(g: DataFrame, prefixes: dict[str, str] = DEFAULT_PREFIXES, entities: bool = False) -> DataFrame:
@@ -254,13 +251,15 @@ def rdfxml_records(g: DataFrame, prefixes: dict[str, str] = DEFAULT_PREFIXES, en
                 out = F.when(c.startswith(uri), F.concat(F.lit(f"&{pfx};"), rest)).otherwise(out)
         return out
 
-    ns, local = _split_iri(F.col("p"))
-    qname = None
-    for pfx, uri in _ordered_prefixes(prefixes):
-        hit = F.concat(F.lit(pfx + ":"), local)
-        qname = F.when(ns == uri, hit) if qname is None else qname.when(ns == uri, hit)
-    decl = F.when(qname.isNull(), F.concat(F.lit(' xmlns:ns0="'), _xml_escape(ns), F.lit('"'))).otherwise(F.lit(""))
-    name = F.coalesce(qname, F.concat(F.lit("ns0:"), local))
+    # The parts of a predicate are columns of their own, so that it is taken apart once for each triple.
+    g = g.withColumn("_local", F.regexp_extract("p", _LOCAL_END, 1))
+    g = g.withColumn("_ns", F.substring("p", F.lit(1), F.length("p") - F.length("_local")))
+    qname = F.lit(None).cast("string")
+    for pfx, uri in reversed(_ordered_prefixes(prefixes)):
+        qname = F.when(F.col("_ns") == uri, F.concat(F.lit(pfx + ":"), F.col("_local"))).otherwise(qname)
+    g = g.withColumn("_qname", qname)
+    decl = F.when(F.col("_qname").isNull(), F.concat(F.lit(' xmlns:ns0="'), _xml_escape(F.col("_ns")), F.lit('"'))).otherwise(F.lit(""))
+    name = F.coalesce("_qname", F.concat(F.lit("ns0:"), F.col("_local")))
     o, kind, dt, lang = F.col("o"), F.col("o_kind"), F.col("o_dt"), F.col("o_lang")
     attrs = (
         F.when(kind == "iri", F.concat(F.lit(' rdf:resource="'), attr_iri(o), F.lit('"')))

@@ -7,6 +7,8 @@ import pytest
 
 from helpers import plan_text
 from kgspark.plans import catalogue, city_graph, journeys, safety, sensors, timetable
+from kgspark.sources.rdf_text import rdfxml_records
+from kgspark.terms import TRIPLE_COLUMNS
 
 
 def test_month_filter_reaches_the_scan(spark, small_dir):
@@ -40,6 +42,12 @@ def test_journeys_change_only_where_a_ride_leads_on_to_the_goal(spark):
         ("A", "B", "B"), ("A", "S7", "X"), ("X", "G", "S1"), ("X", "G", "S2")]
 
 
+def test_predicates_are_taken_apart_once_for_rdfxml(spark):
+    g = spark.range(3).selectExpr(*[f"concat('http://x.example/', id) AS {c}" for c in TRIPLE_COLUMNS])
+    plan = rdfxml_records(g)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 1
+
+
 @pytest.mark.parametrize("job", [sensors.counts_weather_asof, sensors.daily_count_temperature_correlation])
 def test_time_matching_reads_no_frame_again_for_every_row(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
