@@ -8,6 +8,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from helpers import plan_text
 from kgspark.operators import ordering
 from kgspark.operators.spatial import knn_join, radius_join
 from kgspark.operators.stats import asof_join, exact_median
@@ -129,6 +130,23 @@ def test_asof_join_equals_brute_force(spark):
     assert got == want
 
 
+def test_asof_join_on_full_hours_equals_the_general_search(spark):
+    rnd = random.Random(11)
+    base = pd.Timestamp("2024-03-01")
+    hours = [(i, k, (base + pd.Timedelta(hours=rnd.randint(0, 60))).to_pydatetime()) for i, k in enumerate("abc" * 30)]
+    times = [(base + pd.Timedelta(minutes=10 * rnd.randint(-3, 360))).to_pydatetime() for _ in range(200)]
+    left = spark.createDataFrame(hours, "i int, k string, t timestamp_ntz")
+    right = spark.createDataFrame([(j, "abd"[j % 3], t, j % 4) for j, t in enumerate(times)],
+                                  "j int, k string, t timestamp_ntz, v int")
+    for by in ([], ["k"]):
+        r = right if by else right.drop("k")
+        for tolerance in (600, 1800, 5400):
+            general, hourly = (asof_join(left, r, "t", tolerance, by, ["v", "j"], every_s=step) for step in (None, 3600))
+            assert general.columns == hourly.columns
+            assert sorted(general.collect()) == sorted(hourly.collect())
+    assert "Window" not in plan_text(hourly)
+
+
 def test_exact_median(spark):
     rows = [("a", 1), ("a", 5), ("a", 3), ("a", 100), ("b", 7), ("b", None), ("c", 2), ("c", 2), ("c", 9)]
     df = spark.createDataFrame(rows, "k string, v long")
