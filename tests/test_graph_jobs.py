@@ -406,3 +406,21 @@ def test_merge_sources_and_coordinates(spark, small_dir):
         lat = r.p == geo + "lat"
         want = repair(r.raw, 2 if lat else 1, 90.0 if lat else 180.0)
         assert (want is None and r.value is None) or abs(want - r.value) < 1e-9
+
+
+def test_merging_a_batch_shuffles_no_stored_triple(spark, tmp_path):
+    def lines(file, numbers):
+        return spark.createDataFrame([(file, n, f'<http://e/{n}> <http://e/p> "{n}" .') for n in numbers],
+                                     "file string, line_no long, line string")
+
+    store, batches = str(tmp_path / "store"), str(tmp_path / "log")
+    assert cg.merge_batch(spark, lines("a", range(50)), store, batches, "a")
+    assert cg.merge_batch(spark, lines("b", range(40, 60)), store, batches, "b")
+    assert not cg.merge_batch(spark, lines("b", range(99)), store, batches, "b")
+    # A stop after the triples were written and before the batch was noted.
+    assert cg.merge_batch(spark, lines("b", range(40, 60)), store, str(tmp_path / "lost_log"), "b")
+    stored = spark.read.parquet(store)
+    assert sorted(r.s for r in stored.collect()) == sorted(f"http://e/{n}" for n in range(60))
+    assert {r.batch: r["count"] for r in stored.groupBy("batch").count().collect()} == {"a": 50, "b": 10}
+    files = {f.name.split("_")[-1].split(".")[0] for f in (tmp_path / "store" / "batch=a").glob("*.parquet")}
+    assert len(files) > 1  # dealt to buckets by their terms
