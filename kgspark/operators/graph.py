@@ -184,10 +184,11 @@ def infer(g: DataFrame) -> DataFrame:
         r5 = nonlit.join(rng, nonlit["p"] == rng["ip"]).select(*type_triple(F.col("o"), F.col("c")))
         return _union([r1, r2, r3, r4, r5])
 
-    # The axioms are few; materialise them once so no round derives them from G again.
-    sub, subp, inv, dom, rng = (cut_lineage(x) for x in (sub, subp, inv, dom, rng))
+    # The axioms are few; materialise them once so no round derives them from G again. Triples are
+    # never shuffled to them: a task would get all triples of a predicate or class.
+    sub, subp, inv, dom, rng = (F.broadcast(cut_lineage(x)) for x in (sub, subp, inv, dom, rng))
     types = g.sparkSession.createDataFrame([(RDF_TYPE,)], "q string")
-    derivable = _union([types, subp.select("q"), inv.select("q")])
+    derivable = F.broadcast(_union([types, subp.select("q"), inv.select("q")]).distinct())
     stated = cut_lineage(g.join(derivable, g["p"] == derivable["q"], "left_semi"))
     found: list[DataFrame] = []
     delta = g
