@@ -6,9 +6,11 @@ import re
 import pytest
 
 from helpers import plan_text
+from kgspark.config import cut_lineage
+from kgspark.operators import graph as gops
 from kgspark.plans import catalogue, city_graph, journeys, safety, sensors, timetable
 from kgspark.sources.rdf_text import rdfxml_records
-from kgspark.terms import TRIPLE_COLUMNS
+from kgspark.terms import RDF_TYPE, RDFS_SUBCLASS, TRIPLE_COLUMNS
 
 
 def test_month_filter_reaches_the_scan(spark, small_dir):
@@ -70,3 +72,17 @@ def test_no_cross_product_or_python_rows(spark, small_dir, job):
         if "Exchange SinglePartition" in line:
             below = lines[i + 1]
             assert "keys=[]" in below or "_pid" in below, below
+
+
+def test_triples_are_not_shuffled_to_the_axioms(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(gops, "cut_lineage", lambda df: plans.append(plan_text(df)) or cut_lineage(df))
+    g = spark.createDataFrame([("ex:x", RDF_TYPE, "ex:B", "iri", "", ""), ("ex:B", RDFS_SUBCLASS, "ex:A", "iri", "", "")],
+                              ", ".join(f"{c} string" for c in TRIPLE_COLUMNS))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert gops.infer(g).count() == 3
+        assert not re.search(r"hashpartitioning\([po]#\d+, \d", "\n".join(plans))
+        assert not re.search(r"hashpartitioning\((cls|a)#\d+, \d", plan_text(city_graph.check_axioms(spark, small_dir)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
