@@ -12,6 +12,7 @@ from helpers import plan_text
 from kgspark.operators import ordering
 from kgspark.operators.spatial import knn_join, radius_join
 from kgspark.operators.stats import asof_join, exact_median
+from kgspark.plans import sensors
 
 R = 6371000.0
 
@@ -153,3 +154,13 @@ def test_exact_median(spark):
     got = {r.k: r.median for r in exact_median(df, ["k"], "v").collect()}
     assert got == {"a": 4.0, "b": 7.0, "c": 2.0}
     assert exact_median(df, [], "v").first().median == 4.0
+
+
+def test_device_positions_read_each_text_once(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(sensors, "exact_median", lambda *args: searched.append(args) or exact_median(*args))
+    readings = spark.createDataFrame(
+        [("a", "40.1, -3.5"), ("a", "40.3, -3.9"), ("a", "40.2, -3.1"), ("a", "nowhere"), ("b", None)],
+        "device_id string, lat_long string")
+    assert [tuple(r) for r in sensors.device_positions(readings).collect()] == [("a", 40.2, -3.5)]
+    assert len(searched) == 1
